@@ -61,3 +61,11 @@ def attach_match(df: DataFrame, column: str, dim: DataFrame, dim_name_col: str,
             .withColumn(f"{prefix}_matches", F.coalesce("matches", F.lit(0)))
             .withColumn(f"{prefix}_id", F.col("match_id"))
             .drop("_name", "matches", "match_id"))
+
+
+def fold_sql(expr: str) -> str:
+    """DuckDB text of the same comparison key, for reference SQL in tests:
+    lower case with accents removed (``ø`` has no decomposition, so it is
+    mapped to ``o`` explicitly)."""
+    return (f"lower(strip_accents(replace(replace({expr}, 'ø', 'o'), "
+            f"'Ø', 'O')))")

@@ -15,10 +15,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import names_equal
+from paylens.functions.collation import fold_sql, names_equal
 from paylens.functions.numeric import percent_of, sum_or_zero
 from paylens.functions.text import percent_text, rupees_crore, rupees_lakh
-from paylens.operators.roster import ELIGIBLE_ROLES
+from paylens.operators.roster import DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES
 from paylens.sources.tables import HRTables
 
 # Grant rates of the database estimate, as fractions of payroll.
@@ -198,12 +198,106 @@ def benefit_scenarios_by_location(eligible: DataFrame,
                     .alias("stock_annual_cost")))
 
 
-BENEFIT_COST_SQL = """
+BENEFIT_COST_SQL = f"""
 SELECT r.role_name, count(*) AS num_employees,
        CAST(sum(e.current_comp_inr) AS DECIMAL(25,2)) AS total_current_comp,
        CAST(round(sum(e.current_comp_inr) * 0.10, 2) AS DECIMAL(25,2))
          AS projected_additional_cost
 FROM employees e JOIN job_roles r USING (role_id)
-WHERE e.active AND r.role_name IN ('Manager', 'Senior Associate')
+WHERE e.active AND {fold_sql('r.role_name')} IN
+      ({fold_sql("'Manager'")}, {fold_sql("'Senior Associate'")})
 GROUP BY r.role_name
 """
+
+
+_ELIGIBLE_SQL = f"""
+SELECT * FROM ({DASHBOARD_COHORT_SQL}) c
+WHERE role IN ('Manager', 'Senior Associate')
+"""
+
+_PCT_SQL = ("CASE role WHEN 'Manager' THEN 10.0 "
+            "WHEN 'Senior Associate' THEN 10.0 ELSE 0.0 END")
+
+BENEFIT_PERCENT_SQL = f"""
+SELECT name, role, location, current_comp_inr::DOUBLE AS current_comp_inr,
+       current_comp_inr::DOUBLE * (1 + ({_PCT_SQL}) / 100)
+         AS revised_compensation
+FROM ({_ELIGIBLE_SQL}) e
+"""
+
+_STOCK_SQL = f"""
+SELECT name, role, location, current_comp_inr::DOUBLE AS current_comp_inr,
+       current_comp_inr::DOUBLE
+         + current_comp_inr::DOUBLE * ({_PCT_SQL}) / 100
+         AS revised_compensation
+FROM ({_ELIGIBLE_SQL}) e
+"""
+
+BENEFIT_FIXED_SQL = f"""
+SELECT name, role, location, current_comp_inr::DOUBLE AS current_comp_inr,
+       current_comp_inr::DOUBLE + CASE role WHEN 'Manager' THEN 100000.0
+         WHEN 'Senior Associate' THEN 100000.0 ELSE 0.0 END
+         AS revised_compensation
+FROM ({_ELIGIBLE_SQL}) e
+"""
+
+BENEFIT_AVERAGES_SQL = f"""
+WITH a AS (SELECT count(*) AS n, avg(current_comp_inr) AS cur,
+                  avg(revised_compensation) AS rev
+           FROM ({BENEFIT_PERCENT_SQL}) r)
+SELECT 'Current Average' AS Type, cur AS Compensation FROM a WHERE n > 0
+UNION ALL SELECT 'Revised Average', rev FROM a WHERE n > 0
+"""
+
+FINANCIAL_IMPACT_SQL = f"""
+WITH a AS (SELECT count(*) AS num_employees,
+                  coalesce(sum(current_comp_inr), 0) AS total_current,
+                  coalesce(sum(revised_compensation), 0) AS total_updated
+           FROM ({_STOCK_SQL}) r),
+b AS (SELECT *, total_updated - total_current AS additional_cost FROM a
+      WHERE num_employees > 0)
+SELECT num_employees, total_current, additional_cost, total_updated,
+       CASE WHEN total_current = 0 THEN 0.0
+            ELSE additional_cost / total_current * 100 END
+         AS percent_increase,
+       additional_cost / 2.0 AS annual_pl_impact,
+       total_current / 600000000.0 * 100 AS current_comp_pct_of_revenue,
+       (total_current + additional_cost / 2.0) / 600000000.0 * 100
+         AS updated_comp_pct_of_revenue
+FROM b
+"""
+
+BENEFIT_SCENARIOS_BY_LOCATION_SQL = f"""
+SELECT location, count(*) AS employees,
+       coalesce(sum(current_comp_inr::DOUBLE), 0) AS total_current,
+       coalesce(sum(current_comp_inr::DOUBLE * ({_PCT_SQL})), 0) / 100
+         AS bonus_cost,
+       coalesce(sum(current_comp_inr::DOUBLE * ({_PCT_SQL})), 0) / 100 / 2.0
+         AS stock_annual_cost
+FROM ({_ELIGIBLE_SQL}) e GROUP BY location
+"""
+
+
+def _report_sql(impact_sql: str, value_col: str) -> str:
+    def money(expr, scale, unit):
+        return f"'₹' || printf('%.2f', {expr} / {scale}) || ' {unit}'"
+    rows = [
+        ("No. of Employees", "CAST(num_employees AS VARCHAR)"),
+        ("Total Current Compensation", money("total_current", "1e7", "Cr")),
+        ("Additional Cost", money("additional_cost", "1e5", "L")),
+        ("Total Updated Compensation", money("total_updated", "1e7", "Cr")),
+        ("% Increase in Cost", "printf('%.1f', percent_increase) || '%'"),
+        ("Annual P & L Impact", money("annual_pl_impact", "1e5", "L")),
+        ("Current Compensation Cost (% of Revenue)",
+         "printf('%.2f', current_comp_pct_of_revenue) || '%'"),
+        ("Updated Compensation Cost (% of Revenue)",
+         "printf('%.2f', updated_comp_pct_of_revenue) || '%'"),
+    ]
+    parts = [f"SELECT CAST({i} AS INTEGER) AS position, '{label}' AS Metric, "
+             f"{expr} AS {value_col} FROM f"
+             for i, (label, expr) in enumerate(rows, start=1)]
+    return f"WITH f AS ({impact_sql})\n" + "\nUNION ALL ".join(parts)
+
+
+FINANCIAL_REPORT_SQL = _report_sql(FINANCIAL_IMPACT_SQL,
+                                   "Stock_Option_Scenario")

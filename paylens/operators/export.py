@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paylens.functions.text import guard_band, status_label
+from paylens.operators.raises import RAISE_COHORT_SQL
 
 EXPORT_COLUMNS = ["Name", "Role", "Location", "Experience",
                   "Current_Compensation", "Updated_Compensation", "Status"]
@@ -71,3 +72,29 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.schema(schema).options(**options).csv(path)
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
                         for c in EXPORT_COLUMNS])
+
+
+def export_rows_sql(raised_sql: str) -> str:
+    """Reference SQL of ``export_rows`` over a raised cohort."""
+    return f"""
+SELECT name AS Name, role AS Role, location AS Location,
+       CASE WHEN contains(years_of_experience, '-')
+            THEN '''' || years_of_experience ELSE years_of_experience END
+         AS Experience,
+       current_comp_inr AS Current_Compensation,
+       CAST(updated_compensation AS DECIMAL(17,2)) AS Updated_Compensation,
+       CASE WHEN active THEN 'Active' WHEN NOT active THEN 'Inactive' END
+         AS Status
+FROM ({raised_sql}) r
+"""
+
+
+def export_text_sql(rows_sql: str) -> str:
+    """Reference SQL of the report rows as written CSV text."""
+    fields = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '') AS {c}"
+                       for c in EXPORT_COLUMNS)
+    return f"SELECT {fields} FROM ({rows_sql}) x"
+
+
+EXPORT_ROWS_SQL = export_rows_sql(RAISE_COHORT_SQL)
+EXPORT_ROSTER_CSV_SQL = export_text_sql(EXPORT_ROWS_SQL)

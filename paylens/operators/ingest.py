@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import attach_match, folded
+from paylens.functions.collation import attach_match, fold_sql, folded
 from paylens.functions.parsing import (parse_flag, parse_iso_date,
                                        parse_money, parse_rating)
 from paylens.operators.ids import assign_dense_ids
@@ -216,3 +216,212 @@ def unknown_dimension_names(raw_employees: DataFrame,
                 F.lit(source).alias("source_table"),
                 F.lit(column).alias("column_name"), "value", "occurrences"))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Reference SQL of the loads (DuckDB), used by tests.
+
+_NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _absent_sql(col: str) -> str:
+    return f"({col} IS NULL OR upper({col}) = 'NULL')"
+
+
+def _money_sql(col: str) -> tuple[str, str]:
+    num = (f"(CASE WHEN regexp_full_match(trim({col}), '{_NUMBER_RE}') "
+           f"THEN TRY_CAST(trim({col}) AS DECIMAL(38,2)) END)")
+    fits = f"(abs({num}) < 10000000000000)"
+    value = (f"CASE WHEN NOT {_absent_sql(col)} AND {fits} "
+             f"THEN CAST({num} AS DECIMAL(15,2)) END")
+    ok = f"({_absent_sql(col)} OR coalesce({fits}, false))"
+    return value, ok
+
+
+def _match_sql(alias: str, col: str, dim: str, dim_col: str,
+               dim_id: str) -> str:
+    return f"""
+{alias} AS (
+  SELECT r.seq, count(d.{dim_id}) AS n, min(d.{dim_id}) AS id
+  FROM raw r LEFT JOIN {dim} d
+    ON {fold_sql('r.' + col)} = {fold_sql('d.' + dim_col)}
+  GROUP BY r.seq)"""
+
+
+_PAY_VALUE, _PAY_OK = _money_sql("r.current_comp_inr")
+_DATE_OK = ("(" + _absent_sql("r.last_working_day") + " OR ("
+            "regexp_full_match(r.last_working_day, "
+            "'[0-9]{4}-[0-9]{2}-[0-9]{2}') AND "
+            "TRY_CAST(r.last_working_day AS DATE) IS NOT NULL))")
+_FLAG = "lower(trim(r.active))"
+
+EMPLOYEE_CHECKS_SQL = f"""
+WITH raw AS (SELECT DISTINCT seq, name, role_name, location_name,
+                    years_of_experience, active, current_comp_inr,
+                    last_working_day FROM raw_employees),
+{_match_sql('rm', 'role_name', 'job_roles', 'role_name', 'role_id')},
+{_match_sql('lm', 'location_name', 'locations', 'location_name',
+            'location_id')}
+SELECT r.seq, r.name, CAST(rm.id AS INTEGER) AS role_id,
+       CAST(lm.id AS INTEGER) AS location_id, r.years_of_experience,
+       CASE WHEN {_absent_sql('r.active')} THEN NULL
+            WHEN {_FLAG} IN ('1', 'true') THEN true
+            WHEN {_FLAG} IN ('0', 'false') THEN false END AS active,
+       {_PAY_VALUE} AS current_comp_inr,
+       CASE WHEN NOT {_absent_sql('r.last_working_day')} AND {_DATE_OK}
+            THEN TRY_CAST(r.last_working_day AS DATE) END AS last_working_day,
+       r.name IS NULL AS null_name,
+       coalesce(length(r.name) > 255, false) AS long_name,
+       rm.n <> 1 AS unknown_role,
+       lm.n <> 1 AS unknown_location,
+       coalesce(length(r.years_of_experience) > 10, false) AS long_band,
+       NOT ({_absent_sql('r.active')}
+            OR {_FLAG} IN ('1', '0', 'true', 'false')) AS bad_active,
+       NOT {_PAY_OK} AS bad_pay,
+       NOT {_DATE_OK} AS bad_date
+FROM raw r JOIN rm USING (seq) JOIN lm USING (seq)
+"""
+
+_EMPLOYEE_REASONS = ("null_name", "long_name", "unknown_role",
+                     "unknown_location", "long_band", "bad_active",
+                     "bad_pay", "bad_date")
+
+
+def _accepted_where(reasons) -> str:
+    return " AND ".join(f"NOT {r}" for r in reasons)
+
+
+def _rejects_sql(checks_sql: str, reasons) -> str:
+    parts = [f"SELECT seq, '{r}' AS reason FROM c WHERE {r}"
+             for r in reasons]
+    return f"WITH c AS ({checks_sql})\n" + "\nUNION ALL ".join(parts)
+
+
+LOAD_EMPLOYEES_SQL = f"""
+SELECT row_number() OVER (ORDER BY seq) AS employee_id, seq, name, role_id,
+       location_id, years_of_experience, active, current_comp_inr,
+       last_working_day
+FROM ({EMPLOYEE_CHECKS_SQL}) c WHERE {_accepted_where(_EMPLOYEE_REASONS)}
+"""
+
+LOAD_EMPLOYEES_REJECTS_SQL = _rejects_sql(EMPLOYEE_CHECKS_SQL,
+                                          _EMPLOYEE_REASONS)
+
+
+def _rating_sql(col: str) -> tuple[str, str]:
+    num = (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]+') "
+           f"THEN TRY_CAST(trim({col}) AS INTEGER) END)")
+    ok = f"({_absent_sql(col)} OR coalesce({num} BETWEEN 1 AND 5, false))"
+    value = (f"CASE WHEN NOT {_absent_sql(col)} AND {num} BETWEEN 1 AND 5 "
+             f"THEN {num} END")
+    return value, ok
+
+
+_SELF_VALUE, _SELF_OK = _rating_sql("r.self_rating_l3q")
+_MGR_VALUE, _MGR_OK = _rating_sql("r.manager_rating_l3q")
+
+RATING_CHECKS_SQL = f"""
+WITH raw AS (SELECT DISTINCT seq, name, self_rating_l3q, manager_rating_l3q
+             FROM raw_ratings),
+en AS (SELECT {fold_sql('name')} AS k, count(*) AS n,
+              min(employee_id) AS id FROM employees GROUP BY 1)
+SELECT r.seq, en.id AS employee_id, {_SELF_VALUE} AS self_rating_l3q,
+       {_MGR_VALUE} AS manager_rating_l3q,
+       r.name IS NULL AS null_name,
+       r.name IS NOT NULL AND coalesce(en.n, 0) = 0 AS no_match,
+       coalesce(en.n, 0) >= 2 AS ambiguous_name,
+       NOT {_SELF_OK} AS bad_self_rating,
+       NOT {_MGR_OK} AS bad_manager_rating
+FROM raw r LEFT JOIN en ON {fold_sql('r.name')} = en.k
+"""
+
+_RATING_REASONS = ("null_name", "no_match", "ambiguous_name",
+                   "bad_self_rating", "bad_manager_rating")
+
+LOAD_RATINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY seq) AS rating_id, seq, employee_id,
+       self_rating_l3q, manager_rating_l3q
+FROM ({RATING_CHECKS_SQL}) c WHERE {_accepted_where(_RATING_REASONS)}
+"""
+
+LOAD_RATINGS_REJECTS_SQL = _rejects_sql(RATING_CHECKS_SQL, _RATING_REASONS)
+
+_AMOUNT_VALUE, _AMOUNT_OK = _money_sql("r.average_compensation_inr")
+
+BENCHMARK_CHECKS_SQL = f"""
+WITH raw AS (SELECT DISTINCT seq, role_name, location_name,
+                    average_compensation_inr FROM raw_benchmarks),
+{_match_sql('rm', 'role_name', 'job_roles', 'role_name', 'role_id')},
+{_match_sql('lm', 'location_name', 'locations', 'location_name',
+            'location_id')}
+SELECT r.seq, CAST(rm.id AS INTEGER) AS role_id,
+       CAST(lm.id AS INTEGER) AS location_id,
+       {_AMOUNT_VALUE} AS average_compensation_inr,
+       rm.n <> 1 AS unknown_role, lm.n <> 1 AS unknown_location,
+       NOT {_AMOUNT_OK} AS bad_amount
+FROM raw r JOIN rm USING (seq) JOIN lm USING (seq)
+"""
+
+_BENCHMARK_REASONS = ("unknown_role", "unknown_location", "bad_amount")
+
+LOAD_BENCHMARKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY seq) AS INTEGER) AS benchmark_id,
+       seq, role_id, location_id, average_compensation_inr
+FROM ({BENCHMARK_CHECKS_SQL}) c WHERE {_accepted_where(_BENCHMARK_REASONS)}
+"""
+
+LOAD_BENCHMARKS_REJECTS_SQL = _rejects_sql(BENCHMARK_CHECKS_SQL,
+                                           _BENCHMARK_REASONS)
+
+APPEND_NEW_HIRES_SQL = f"""
+WITH n AS ({LOAD_EMPLOYEES_SQL}),
+m AS (SELECT max(employee_id) AS top FROM employees)
+SELECT employee_id, name, role_id, location_id, years_of_experience, active,
+       current_comp_inr, last_working_day FROM employees
+UNION ALL
+SELECT m.top + n.employee_id, n.name, n.role_id, n.location_id,
+       n.years_of_experience, n.active, n.current_comp_inr,
+       n.last_working_day
+FROM n, m
+"""
+
+APPEND_NEW_RATINGS_SQL = f"""
+WITH n AS ({LOAD_RATINGS_SQL}),
+m AS (SELECT max(rating_id) AS top FROM employee_ratings)
+SELECT rating_id, employee_id, self_rating_l3q, manager_rating_l3q
+FROM employee_ratings
+UNION ALL
+SELECT m.top + n.rating_id, n.employee_id, n.self_rating_l3q,
+       n.manager_rating_l3q
+FROM n, m
+"""
+
+BUILD_LOCATION_DIMENSION_SQL = f"""
+WITH s AS (SELECT location_name, min(seq) AS first_seq, count(*) AS raw_rows
+           FROM raw_employees WHERE location_name IS NOT NULL GROUP BY 1),
+g AS (SELECT {fold_sql('location_name')} AS k,
+             arg_min(location_name, first_seq) AS location_name,
+             min(first_seq) AS first_seq, sum(raw_rows) AS raw_rows
+      FROM s GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INTEGER)
+         AS location_id,
+       location_name, first_seq, CAST(raw_rows AS BIGINT) AS raw_rows
+FROM g
+"""
+
+
+def _unknown_sql(source: str, column: str, dim: str, dim_col: str) -> str:
+    return f"""
+SELECT '{source}' AS source_table, '{column}' AS column_name,
+       {column} AS value, count(DISTINCT seq) AS occurrences
+FROM {source} r
+WHERE {column} IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM {dim} d
+  WHERE {fold_sql('d.' + dim_col)} = {fold_sql('r.' + column)})
+GROUP BY {column}"""
+
+
+UNKNOWN_DIMENSION_NAMES_SQL = "\nUNION ALL".join(
+    _unknown_sql(s, c, d, c)
+    for s in ("raw_employees", "raw_benchmarks")
+    for c, d in (("role_name", "job_roles"),
+                 ("location_name", "locations")))

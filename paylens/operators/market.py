@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import count_where, exact_mean
 from paylens.functions.text import millions, millions_label
-from paylens.operators.roster import ELIGIBLE_ROLES, roster
+from paylens.operators.roster import (DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES,
+                                     roster)
 from paylens.sources.tables import HRTables
 
 QUANTILE_ACCURACY = 10000
@@ -214,3 +215,30 @@ def approx_pay_quantiles(hr: HRTables,
             .select("role_name", "location_name", "n",
                     F.col("_q")[0].cast("decimal(15,2)").alias("median_pay"),
                     F.col("_q")[1].cast("decimal(15,2)").alias("p90_pay")))
+
+
+COHORT_VS_INDUSTRY_SQL = f"""
+WITH c AS (
+  SELECT role, location,
+         sum(current_comp_inr)::DOUBLE / count(current_comp_inr)
+           AS employee_avg_comp
+  FROM ({DASHBOARD_COHORT_SQL}) x GROUP BY 1, 2),
+g AS ({INDUSTRY_GAP_SQL})
+SELECT c.role, c.location, c.employee_avg_comp, g.average_internal_comp,
+       g.average_industry_comp AS industry_avg_compensation, g.difference
+FROM c JOIN g ON g.role_name = c.role AND g.location_name = c.location
+WHERE g.role_name IN ('Manager', 'Senior Associate')
+"""
+
+BENCHMARK_LONG_SQL = f"""
+WITH w AS ({COHORT_VS_INDUSTRY_SQL}),
+l AS (
+  SELECT role, location, 'Internal' AS Source,
+         employee_avg_comp AS Average_Compensation FROM w
+  UNION ALL
+  SELECT role, location, 'Industry Benchmark',
+         industry_avg_compensation::DOUBLE FROM w),
+m AS (SELECT *, round_even(Average_Compensation / 1e6 * 100, 0) / 100
+                  AS Comp_M FROM l)
+SELECT *, printf('%.2f', Comp_M) || 'M' AS Display_Label FROM m
+"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import folded
+from paylens.functions.collation import fold_sql, folded
 from paylens.sources.schemas import MAX_LENGTHS
 from paylens.sources.tables import HRTables
 
@@ -239,3 +239,34 @@ FROM employees
 WHERE (NOT active AND last_working_day IS NULL)
    OR (active AND last_working_day IS NOT NULL)
 """
+
+
+def _unique_sql(table: str, column: str, key: str, by_name: bool) -> str:
+    value = fold_sql(column) if by_name else column
+    return f"""
+SELECT '{table}' AS table_name, 'unique' AS rule, '{column}' AS column_name,
+       CAST({key} AS VARCHAR) AS row_key
+FROM {table}
+WHERE {column} IS NOT NULL AND {value} IN (
+  SELECT {value} FROM {table} WHERE {column} IS NOT NULL
+  GROUP BY 1 HAVING count(*) > 1)"""
+
+
+_FIRST_COLUMN = {"job_roles": "role_id", "locations": "location_id",
+                 "employees": "employee_id", "employee_ratings": "rating_id",
+                 "industry_benchmarks": "benchmark_id"}
+
+CHECK_UNIQUE_SQL = "\nUNION ALL".join(
+    [_unique_sql(t, c, _FIRST_COLUMN[t], False)
+     for t, cols in UNIQUE_IDS.items() for c in cols]
+    + [_unique_sql(t, c, _FIRST_COLUMN[t], True)
+       for t, cols in UNIQUE_NAMES.items() for c in cols])
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT table_name, rule, column_name, count(*) AS violations
+FROM ({CHECK_COLUMNS_SQL}
+      UNION ALL {CHECK_UNIQUE_SQL}
+      UNION ALL {CHECK_FOREIGN_KEYS_SQL}
+      UNION ALL {CHECK_RATING_RANGE_SQL}) f
+GROUP BY 1, 2, 3
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import (sum_or_zero, uplift_double,
                                        uplift_exact)
-from paylens.operators.roster import roster
+from paylens.operators.roster import DASHBOARD_COHORT_SQL, roster
 from paylens.sources.tables import HRTables
 
 DEFAULT_LOCATION_PERCENTS = {"Harbor Point": 10, "Kestrel Bay": 5}
@@ -228,3 +228,59 @@ SELECT percent, location_name, count(*) AS employees,
             AS additional_cost
 FROM g GROUP BY 1, 2
 """
+
+
+def _raised_sql(factor_sql: str, cohort_sql: str) -> str:
+    return f"""
+SELECT c.*, c.current_comp_inr::DOUBLE AS current_compensation,
+       round_even(c.current_comp_inr::DOUBLE * ({factor_sql}) * 100, 0) / 100
+         AS updated_compensation
+FROM ({cohort_sql}) c
+"""
+
+
+RAISE_COHORT_SQL = _raised_sql("(1 + 10 / 100)", DASHBOARD_COHORT_SQL)
+
+RAISE_BY_LOCATION_SQL = _raised_sql(
+    "CASE c.location WHEN 'Harbor Point' THEN 1 + 10 / 100 "
+    "WHEN 'Kestrel Bay' THEN 1 + 5 / 100 ELSE 1 + 0 / 100 END",
+    DASHBOARD_COHORT_SQL)
+
+RAISE_BY_EMPLOYEE_SQL = _raised_sql(
+    "CASE WHEN starts_with(c.name, 'Ka') THEN 1 + 12 / 100 "
+    "WHEN starts_with(c.name, 'Ri') THEN 1 + 5 / 100 ELSE 1 + 0 / 100 END",
+    DASHBOARD_COHORT_SQL)
+
+PAY_KPIS_SQL = f"""
+SELECT count(*) AS total_employees,
+       coalesce(sum(current_compensation), 0) AS total_current,
+       coalesce(sum(updated_compensation), 0) AS total_updated,
+       avg(current_compensation) AS avg_current,
+       avg(updated_compensation) AS avg_updated,
+       avg(updated_compensation) - avg(current_compensation) AS diff_avg,
+       coalesce(sum(updated_compensation), 0)
+         - coalesce(sum(current_compensation), 0) AS diff_total
+FROM ({RAISE_COHORT_SQL}) r
+"""
+
+LOCATION_PAY_SQL = f"""
+SELECT location, avg(current_compensation) AS current_avg,
+       avg(updated_compensation) AS updated_avg
+FROM ({RAISE_COHORT_SQL}) r GROUP BY location
+"""
+
+LOCATION_PAY_LONG_SQL = f"""
+SELECT location, 'current_avg' AS Type, current_avg AS Average_Compensation
+FROM ({LOCATION_PAY_SQL}) w
+UNION ALL
+SELECT location, 'updated_avg', updated_avg FROM ({LOCATION_PAY_SQL}) w
+"""
+
+RAISE_COST_BY_LOCATION_SQL = f"""
+SELECT location, count(*) AS employees,
+       coalesce(sum(current_compensation), 0) AS total_current,
+       coalesce(sum(updated_compensation), 0) AS total_updated,
+       coalesce(sum(updated_compensation), 0)
+         - coalesce(sum(current_compensation), 0) AS additional_cost
+FROM ({RAISE_BY_LOCATION_SQL}) r GROUP BY location
+"""

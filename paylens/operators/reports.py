@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import folded
+from paylens.functions.collation import fold_sql, folded
 from paylens.functions.numeric import count_where, exact_mean, sum_or_zero
 from paylens.functions.text import STANDARD_BANDS, band_rank, status_label
-from paylens.operators.roster import roster
+from paylens.operators.roster import (DASHBOARD_COHORT_SQL, dashboard_cohort_sql,
+                                     roster)
 from paylens.sources.tables import HRTables
 
 
@@ -261,3 +262,46 @@ WHERE years_of_experience IS NOT NULL
   AND years_of_experience NOT IN ({_BAND_LIST_SQL})
 GROUP BY 1
 """
+
+
+AVG_PAY_BY_ROLE_SQL = f"""
+SELECT r.role_name,
+       sum(e.current_comp_inr)::DOUBLE / count(e.current_comp_inr)
+         AS average_compensation
+FROM employees e JOIN job_roles r USING (role_id)
+JOIN locations l USING (location_id)
+WHERE {fold_sql('l.location_name')} = {fold_sql("'Harbor Point'")}
+GROUP BY r.role_name
+"""
+
+
+def _sorted_names_sql(table: str, name: str, key: str) -> str:
+    return f"""
+SELECT {name}, CAST(row_number() OVER (
+         ORDER BY {fold_sql(name)}, {name}, {key}) AS INTEGER) AS position
+FROM {table}
+"""
+
+
+LIST_ROLES_SQL = _sorted_names_sql("job_roles", "role_name", "role_id")
+LIST_LOCATIONS_SQL = _sorted_names_sql("locations", "location_name",
+                                       "location_id")
+
+BAND_STATUS_PROFILE_SQL = f"""
+SELECT years_of_experience, active, count(*) AS employee_count,
+       sum(current_comp_inr)::DOUBLE / count(current_comp_inr)
+         AS avg_compensation,
+       CASE WHEN active THEN 'Active' ELSE 'Inactive' END AS Status
+FROM ({dashboard_cohort_sql("all")}) c
+WHERE years_of_experience IS NOT NULL AND active IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BAND_PROFILE_SQL = f"""
+SELECT years_of_experience, count(*) AS employee_count,
+       sum(current_comp_inr)::DOUBLE / count(current_comp_inr)
+         AS avg_compensation
+FROM ({DASHBOARD_COHORT_SQL}) c
+WHERE years_of_experience IS NOT NULL
+GROUP BY 1
+"""

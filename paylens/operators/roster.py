@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import names_equal
+from paylens.functions.collation import fold_sql, names_equal
 from paylens.functions.text import yes_no_greater
 from paylens.sources.tables import HRTables
 
@@ -153,3 +153,63 @@ def dashboard_cohort(hr: HRTables, status: str | None = "active",
                                       locations), band)
     return (merge_ratings_by_name(left, rating_gap(hr))
             .select(*ROSTER_COLUMNS, *RATING_COLUMNS))
+
+
+ROSTER_SQL = """
+SELECT e.*, r.role_name, l.location_name
+FROM employees e JOIN job_roles r USING (role_id)
+JOIN locations l USING (location_id)
+"""
+
+RATING_GAP_SQL = """
+SELECT x.employee_id, e.name, x.self_rating_l3q, x.manager_rating_l3q,
+       CASE WHEN x.self_rating_l3q > x.manager_rating_l3q THEN 'Yes'
+            ELSE 'No' END AS self_greater_than_manager
+FROM employee_ratings x JOIN employees e USING (employee_id)
+"""
+
+FILTER_EMPLOYEES_SQL = f"""
+SELECT name, role_name AS role, location_name AS location,
+       years_of_experience, current_comp_inr, active, last_working_day
+FROM ({ROSTER_SQL}) ro
+WHERE {fold_sql('location_name')} = {fold_sql("'Harbor Point'")} AND active
+"""
+
+ROSTER_WITH_RATINGS_SQL = f"""
+WITH g AS ({RATING_GAP_SQL}),
+ro AS (SELECT name, role_name AS role, location_name AS location,
+              years_of_experience, current_comp_inr, active,
+              last_working_day FROM ({ROSTER_SQL}) x)
+SELECT ro.*, g.self_rating_l3q, g.manager_rating_l3q,
+       g.self_greater_than_manager
+FROM ro LEFT JOIN g ON ro.name = g.name
+"""
+
+ROSTER_WITH_RATINGS_BY_ID_SQL = f"""
+SELECT ro.employee_id, ro.name, ro.role_name AS role,
+       ro.location_name AS location, ro.years_of_experience,
+       ro.current_comp_inr, ro.active, ro.last_working_day,
+       x.self_rating_l3q, x.manager_rating_l3q,
+       CASE WHEN x.employee_id IS NULL THEN NULL
+            WHEN x.self_rating_l3q > x.manager_rating_l3q THEN 'Yes'
+            ELSE 'No' END AS self_greater_than_manager
+FROM ({ROSTER_SQL}) ro LEFT JOIN employee_ratings x USING (employee_id)
+"""
+
+
+def dashboard_cohort_sql(status: str = "active",
+                         roles: Sequence[str] = ELIGIBLE_ROLES) -> str:
+    """Reference SQL of ``dashboard_cohort`` for a status and role list."""
+    conds = []
+    if status == "active":
+        conds.append("active")
+    elif status == "inactive":
+        conds.append("NOT active")
+    if roles:
+        listed = ", ".join("'" + r.replace("'", "''") + "'" for r in roles)
+        conds.append(f"role IN ({listed})")
+    where = " AND ".join(conds) or "TRUE"
+    return f"SELECT * FROM ({ROSTER_WITH_RATINGS_SQL}) c WHERE {where}"
+
+
+DASHBOARD_COHORT_SQL = dashboard_cohort_sql()

@@ -43,15 +43,16 @@ def build_session(app_name: str = "paylens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` (or the folder already set on the
-    SparkContext). Raises when neither is set: a job must not fall back to a
-    folder that only one machine can see.
+    Reads ``spark.checkpoint.dir`` (the stable root named by the cluster),
+    falling back to the folder already set on the SparkContext. Raises when
+    neither is set: a job must not fall back to a folder that only one
+    machine can see.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    folder = folder or context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
@@ -91,3 +92,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return hadoop_path.getFileSystem(conf).exists(hadoop_path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = hadoop_path.getFileSystem(conf)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is; a single file as a
+    glob that matches exactly that file (file streams list folders)."""
+    if is_directory(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
