@@ -369,8 +369,11 @@ def unknown_dimension_names(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 def _stream_paths(spark, folder, job, out_dir):
+    """Output folder and stream checkpoint of a stream job. The checkpoint
+    is keyed by the output folder, so progress always describes the table
+    it was written with."""
     out = _out(spark, job, folder, out_dir)
-    ckpt = f"{checkpoint_root(spark)}/paylens/{source_tag(folder)}/{job}"
+    ckpt = f"{checkpoint_root(spark)}/paylens-streams/{source_tag(out)}"
     return out, ckpt
 
 
@@ -386,8 +389,7 @@ def stream_load_employees(spark: SparkSession, folder: str,
         ckpt, available_now=True)
     query.awaitTermination()
     return loaders.loaded_table(spark, f"{out}/employees",
-                                ["employee_id", "seq",
-                                 *ingest.EMPLOYEE_COLUMNS[1:]])
+                                loaders.LOADED_EMPLOYEES)
 
 
 def stream_load_ratings(spark: SparkSession, folder: str,
@@ -402,8 +404,7 @@ def stream_load_ratings(spark: SparkSession, folder: str,
         available_now=True)
     query.awaitTermination()
     return loaders.loaded_table(spark, f"{out}/employee_ratings",
-                                ["rating_id", "seq",
-                                 *ingest.RATING_COLUMNS[1:]])
+                                loaders.LOADED_RATINGS)
 
 
 # Refresh plans -------------------------------------------------------------
