@@ -47,15 +47,24 @@ def resolve_names(values: DataFrame, value_col: str, dim: DataFrame,
                  F.min("_dim_id").alias("match_id")))
 
 
+# Largest resolved-spelling table that is broadcast; beyond it the lookup
+# is a shuffle join.
+MAX_BROADCAST_SPELLINGS = 1_000_000
+
+
 def attach_match(df: DataFrame, column: str, dim: DataFrame, dim_name_col: str,
                  dim_id_col: str, prefix: str) -> DataFrame:
     """Add ``<prefix>_matches`` and ``<prefix>_id`` for ``df[column]``.
 
-    A null or unknown name gets 0 matches and a null id. The resolved-name
-    table is small (one row per distinct spelling), so adaptive execution
-    broadcasts it from its runtime size.
+    A null or unknown name gets 0 matches and a null id. The resolved
+    spellings are materialized once in the checkpoint folder and counted;
+    when there are at most ``MAX_BROADCAST_SPELLINGS`` of them they are
+    broadcast, so the big table is joined without being shuffled.
     """
     hits = resolve_names(df, column, dim, dim_name_col, dim_id_col)
+    hits = hits.checkpoint(eager=True)
+    if hits.count() <= MAX_BROADCAST_SPELLINGS:
+        hits = F.broadcast(hits)
     joined = df.join(hits, df[column] == hits["_name"], "left")
     return (joined
             .withColumn(f"{prefix}_matches", F.coalesce("matches", F.lit(0)))

@@ -36,9 +36,19 @@ BENCHMARK_COLUMNS = ["benchmark_id", "role_id", "location_id",
                      "average_compensation_inr"]
 
 
-def once_per_seq(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``; repeated deliveries are exact copies."""
-    return raw.dropDuplicates(["seq"])
+RAW_EMPLOYEE_FIELDS = ["seq", "name", "role_name", "location_name",
+                       "years_of_experience", "active", "current_comp_inr",
+                       "last_working_day"]
+RAW_RATING_FIELDS = ["seq", "name", "self_rating_l3q", "manager_rating_l3q"]
+RAW_BENCHMARK_FIELDS = ["seq", "role_name", "location_name",
+                        "average_compensation_inr"]
+
+
+def once_per_seq(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per ``seq``. Repeated deliveries are exact copies, so a
+    distinct over the loaded fields removes them with a hash aggregation
+    that already drops copies inside each task before the shuffle."""
+    return raw.select(*fields).distinct()
 
 
 def _reasons(*pairs) -> F.Column:
@@ -49,7 +59,7 @@ def _reasons(*pairs) -> F.Column:
 def check_employee_rows(raw: DataFrame, roles: DataFrame,
                         locations: DataFrame) -> DataFrame:
     """Typed employee columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw)
+    df = once_per_seq(raw, RAW_EMPLOYEE_FIELDS)
     df = attach_match(df, "role_name", roles, "role_name", "role_id", "role")
     df = attach_match(df, "location_name", locations, "location_name",
                       "location_id", "location")
@@ -75,7 +85,7 @@ def check_employee_rows(raw: DataFrame, roles: DataFrame,
 
 def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
     """Typed rating columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw)
+    df = once_per_seq(raw, RAW_RATING_FIELDS)
     by_name = (employees.groupBy(folded("name").alias("_k"))
                .agg(F.count(F.lit(1)).alias("_hits"),
                     F.min("employee_id").alias("_employee_id")))
@@ -99,7 +109,7 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
 def check_benchmark_rows(raw: DataFrame, roles: DataFrame,
                          locations: DataFrame) -> DataFrame:
     """Typed benchmark columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw)
+    df = once_per_seq(raw, RAW_BENCHMARK_FIELDS)
     df = attach_match(df, "role_name", roles, "role_name", "role_id", "role")
     df = attach_match(df, "location_name", locations, "location_name",
                       "location_id", "location")
