@@ -170,22 +170,39 @@ def raise_cost_by_location(raised: DataFrame) -> DataFrame:
 def raise_cost_grid(hr: HRTables, percents=GRID_PERCENTS) -> DataFrame:
     """Cost of uniform raises from 0% to 50% per location for active staff.
 
-    Each active row is priced at every percent (rounding is per row, so it
-    cannot be factored out of the sum); partial aggregation folds the
-    expanded rows inside each task before the shuffle.
+    Rounding is per row, so each percent needs its own sum. Pay is taken as
+    exact integer cents (``DECIMAL(15,2)`` stays below 2^53 cents, so the
+    double round trip is exact) and every whole percent is priced in integer
+    arithmetic: ``cents * (100 + p)`` rounded half away from zero to cents.
+    One aggregation carries a sum per percent, so rows are not multiplied;
+    sums are exact decimals and the percents become rows only after the
+    aggregation, on one row per location.
     """
+    steps = [int(p) for p in percents]
+    if any(p != q or abs(p) > 999 for p, q in zip(steps, percents)):
+        raise ValueError("grid percents must be whole numbers within 999")
+    cents = F.rint(F.col("current_comp_inr").cast("double") * 100).cast("long")
     active = roster(hr).where(F.col("active")).select(
-        "location_name", "current_comp_inr")
-    grid = active.withColumn(
-        "percent", F.explode(F.array(*[F.lit(int(p)) for p in percents])))
-    factor = F.lit(1) + F.col("percent").cast("decimal(5,2)") / F.lit(100)
-    updated = F.round(F.col("current_comp_inr") * factor, 2).cast(
-        "decimal(17,2)")
-    return (grid.groupBy("percent", "location_name")
-            .agg(F.count(F.lit(1)).alias("employees"),
-                 sum_or_zero("current_comp_inr", "decimal(25,2)")
-                 .alias("total_current"),
-                 sum_or_zero(updated, "decimal(27,2)").alias("total_updated"))
+        "location_name", cents.alias("_cents"))
+    sums = []
+    for p in steps:
+        x = f"(_cents * {100 + p})"
+        raised = F.expr(f"CASE WHEN {x} < 0 THEN -((50 - {x}) div 100) "
+                        f"ELSE ({x} + 50) div 100 END")
+        sums.append(F.sum(raised.cast("decimal(18,0)")).alias(f"_u{p}"))
+    per_location = (active.groupBy("location_name")
+                    .agg(F.count(F.lit(1)).alias("employees"),
+                         F.sum(F.col("_cents").cast("decimal(18,0)"))
+                         .alias("_c"), *sums))
+    grid = F.array(*[F.struct(F.lit(p).alias("percent"),
+                              F.col(f"_u{p}").alias("_u")) for p in steps])
+    current = (F.coalesce(F.col("_c"), F.lit(0)) / 100).cast("decimal(25,2)")
+    updated = (F.coalesce(F.col("_u"), F.lit(0)) / 100).cast("decimal(27,2)")
+    return (per_location
+            .select("location_name", "employees", "_c", F.inline(grid))
+            .select("percent", "location_name", "employees",
+                    current.alias("total_current"),
+                    updated.alias("total_updated"))
             .withColumn("additional_cost",
                         (F.col("total_updated") - F.col("total_current"))
                         .cast("decimal(27,2)")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paylens.operators import benefits, export, market, raises, reports
 from paylens.operators.roster import ELIGIBLE_ROLES, dashboard_cohort
-from paylens.plans.storage import table_counts, write_table
+from paylens.plans.storage import table_counts, write_table, write_tables
 from paylens.sources.tables import HRTables
 
 
@@ -74,9 +74,9 @@ def dashboard_refresh(hr: HRTables, out: str,
         "export_rows": export.export_rows(raised, p.percent != 0),
     }
     paths = {"cohort": f"{out}/cohort", "raised": f"{out}/raised"}
-    for name, df in outputs.items():
-        paths[name] = f"{out}/{name}"
-        write_table(df, paths[name])
+    report_paths = {name: f"{out}/{name}" for name in outputs}
+    write_tables(outputs, report_paths)
+    paths.update(report_paths)
     export.write_csv(hr.spark.read.parquet(paths["export_rows"]),
                      f"{out}/export_csv")
     return table_counts(hr.spark, paths)

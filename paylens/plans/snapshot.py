@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import market, quality, ratings, reports
 from paylens.plans import loads
-from paylens.plans.storage import table_counts, write_table
+from paylens.plans.storage import table_counts, write_table, write_tables
 from paylens.sources.tables import HRTables
 
 REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
@@ -63,7 +63,8 @@ def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
     loads.data_quality(merged, f"{out}/quality")
     paths["dq_findings"] = f"{out}/quality/dq_findings"
     paths["dq_summary"] = f"{out}/quality/dq_summary"
-    for name, build in REPORTS.items():
-        paths[name] = f"{out}/reports/{name}"
-        write_table(build(merged), paths[name])
+    report_paths = {name: f"{out}/reports/{name}" for name in REPORTS}
+    write_tables({name: build(merged) for name, build in REPORTS.items()},
+                 report_paths)
+    paths.update(report_paths)
     return table_counts(hr.spark, paths)

@@ -7,6 +7,7 @@ of any executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -32,3 +33,19 @@ def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
               .select(F.lit(name).alias("output"), "rows")
               for name, path in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def write_tables(outputs: dict[str, DataFrame], paths: dict[str, str],
+                 parallel: int = 4) -> None:
+    """Write independent outputs as concurrent Spark jobs.
+
+    Small report tables each leave most of a cluster idle; submitting a few
+    at once keeps executors busy. Only job submission happens on the driver;
+    the rows never leave the executors.
+    """
+    def write(name: str) -> None:
+        outputs[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(write, name) for name in outputs]:
+            done.result()
