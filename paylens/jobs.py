@@ -2,9 +2,10 @@
 
 ``folder`` holds the HR tables as ``<table>.parquet``. Each job reads what it
 needs, applies the operators with their standard parameters and returns a
-lazy DataFrame. Jobs that maintain tables also write them, under
-``spark.sql.warehouse.dir`` (or ``out_dir`` when given), and return what they
-wrote, read back.
+lazy DataFrame. Jobs that maintain tables also write them and return what
+they wrote, read back: into ``out_dir`` when given, where a rerun resumes
+from the tables already there (appends and stream loads add nothing twice),
+or else into a new run folder under ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import (benefits, export, ingest, market, quality,
                                raises, ratings, reports, roster)
 from paylens.plans import dashboard, loads, snapshot
-from paylens.session import checkpoint_root, job_output_dir, source_tag
+from paylens.session import (checkpoint_root, job_output_dir, new_run_id,
+                             source_tag)
 from paylens.sources.tables import read_hr, table_path
 from paylens.streaming import loaders
 
 
 def _out(spark: SparkSession, job: str, folder: str,
          out_dir: str | None) -> str:
-    return job_output_dir(spark, job, folder, out_dir)
+    """``out_dir`` when given (reruns then resume the tables there);
+    otherwise a new run folder, so every call starts from the inputs."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    return f"{job_output_dir(spark, job, folder)}/run-{new_run_id()}"
 
 
 # Roster and cohort -------------------------------------------------------
