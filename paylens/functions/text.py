@@ -24,10 +24,20 @@ def fixed(col: str | Column, places: int) -> Column:
     return F.call_function("format_number", _c(col), F.lit(pattern))
 
 
+def relabel(col: str | Column, mapping: dict) -> Column:
+    """Map values to labels; values not in ``mapping`` become null."""
+    c = _c(col)
+    out = None
+    for value, label in mapping.items():
+        cond = c == F.lit(value)
+        out = (F.when(cond, F.lit(label)) if out is None
+               else out.when(cond, F.lit(label)))
+    return out if out is not None else F.lit(None).cast("string")
+
+
 def status_label(active: str | Column) -> Column:
     """'Active' for true, 'Inactive' for false, null for null."""
-    a = _c(active)
-    return F.when(a, F.lit("Active")).when(~a, F.lit("Inactive"))
+    return relabel(active, {True: "Active", False: "Inactive"})
 
 
 def yes_no_greater(left: str | Column, right: str | Column) -> Column:
@@ -42,12 +52,6 @@ def guard_band(col: str | Column) -> Column:
     return F.when(c.contains("-"), F.concat(F.lit("'"), c)).otherwise(c)
 
 
-def band_rank(col: str | Column) -> Column:
-    """Place of a band label in the standard list; 0 when unlisted or null."""
-    bands = F.array(*[F.lit(b) for b in STANDARD_BANDS])
-    return F.coalesce(F.array_position(bands, _c(col)), F.lit(0)).cast("int")
-
-
 def rupees_crore(col: str | Column) -> Column:
     """'₹1.23 Cr' from rupees (one crore is 10^7)."""
     return F.concat(F.lit("₹"), fixed(_c(col) / 1e7, 2), F.lit(" Cr"))

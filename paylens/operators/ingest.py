@@ -182,27 +182,38 @@ def load_benchmarks_rejects(raw: DataFrame, roles: DataFrame,
     return rejected(check_benchmark_rows(raw, roles, locations))
 
 
-def build_location_dimension(raw_employees: DataFrame) -> DataFrame:
-    """A location dimension from raw location names.
-
-    Spellings equal ignoring case and accents form one location, named as
-    on its earliest raw row and numbered by that row's ``seq``. Exact
-    spellings are counted first (hash aggregation), so the collated grouping
-    only sees distinct spellings.
+def build_dimension(raw: DataFrame, name_col: str, id_col: str,
+                    order_col: str = "seq") -> DataFrame:
+    """A dimension from raw names: spellings equal ignoring case and accents
+    form one row, named as on its earliest raw row and numbered by that
+    row's ``order_col``. Returns ``id_col``, ``name_col``, ``first_seq``
+    and ``raw_rows``.
+
+    Exact spellings are counted first (hash aggregation), so the collated
+    grouping only sees distinct spellings.
     """
-    spellings = (raw_employees.where(F.col("location_name").isNotNull())
-                 .groupBy("location_name")
-                 .agg(F.min("seq").alias("first_seq"),
+    spellings = (raw.where(F.col(name_col).isNotNull())
+                 .groupBy(name_col)
+                 .agg(F.min(order_col).alias("first_seq"),
                       F.count(F.lit(1)).alias("raw_rows")))
-    groups = (spellings.groupBy(folded("location_name").alias("_k"))
-              .agg(F.min_by("location_name", "first_seq")
-                   .alias("location_name"),
+    groups = (spellings.groupBy(folded(name_col).alias("_k"))
+              .agg(F.min_by(name_col, "first_seq").alias(name_col),
                    F.min("first_seq").alias("first_seq"),
                    F.sum("raw_rows").alias("raw_rows"))
               .drop("_k"))
-    numbered = assign_dense_ids(groups, "first_seq", "location_id")
-    return numbered.select(F.col("location_id").cast("int"), "location_name",
-                           "first_seq", "raw_rows")
+    numbered = assign_dense_ids(groups, "first_seq", id_col)
+    return numbered.select(F.col(id_col).cast("int"), name_col, "first_seq",
+                           "raw_rows")
+
+
+def build_location_dimension(raw_employees: DataFrame) -> DataFrame:
+    """The location dimension implied by raw employee rows."""
+    return build_dimension(raw_employees, "location_name", "location_id")
+
+
+def build_role_dimension(raw_employees: DataFrame) -> DataFrame:
+    """The role dimension implied by raw employee rows."""
+    return build_dimension(raw_employees, "role_name", "role_id")
 
 
 def unknown_dimension_names(raw_employees: DataFrame,

@@ -72,18 +72,17 @@ GROUP BY r.role_name, l.location_name, b.average_compensation_inr
 """
 
 
-def cohort_vs_industry(cohort: DataFrame, gap: DataFrame,
-                       roles: Sequence[str] = ELIGIBLE_ROLES,
-                       locations: Sequence[str] = ()) -> DataFrame:
-    """The cohort's mean pay per role and location beside the active-staff
-    mean and the benchmark of ``industry_gap`` (not recomputed).
+def role_location_pay(cohort: DataFrame) -> DataFrame:
+    """Mean pay (before any raise) per role and location of a cohort."""
+    return (cohort.groupBy("role", "location")
+            .agg(exact_mean("current_comp_inr").alias("employee_avg_comp")))
 
-    ``roles`` and ``locations`` are the cohort's filter lists; an empty list
-    keeps every benchmark row for that column.
-    """
-    cohort_pay = (cohort.groupBy("role", "location")
-                  .agg(exact_mean("current_comp_inr")
-                       .alias("employee_avg_comp")))
+
+def filter_benchmarks(gap: DataFrame, roles: Sequence[str] = (),
+                      locations: Sequence[str] = ()) -> DataFrame:
+    """``industry_gap`` rows under the cohort's names (``role``,
+    ``location``, ``industry_avg_compensation``), kept when their role and
+    location are listed; an empty list keeps every row."""
     market = gap.select(F.col("role_name").alias("role"),
                         F.col("location_name").alias("location"),
                         "average_internal_comp",
@@ -94,7 +93,22 @@ def cohort_vs_industry(cohort: DataFrame, gap: DataFrame,
         market = market.where(F.col("role").isin(list(roles)))
     if locations:
         market = market.where(F.col("location").isin(list(locations)))
-    return (cohort_pay.join(market, ["role", "location"], "inner")
+    return market
+
+
+def cohort_vs_industry(cohort: DataFrame, gap: DataFrame,
+                       roles: Sequence[str] = ELIGIBLE_ROLES,
+                       locations: Sequence[str] = ()) -> DataFrame:
+    """The cohort's mean pay per role and location beside the active-staff
+    mean and the benchmark of ``industry_gap`` (not recomputed).
+
+    ``roles`` and ``locations`` are the cohort's filter lists. The cohort is
+    aggregated before the join, so both sides have at most one row per pair
+    and benchmark amount.
+    """
+    market = filter_benchmarks(gap, roles, locations)
+    return (role_location_pay(cohort)
+            .join(market, ["role", "location"], "inner")
             .select("role", "location", "employee_avg_comp",
                     "average_internal_comp", "industry_avg_compensation",
                     "difference"))

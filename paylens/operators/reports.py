@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, folded
 from paylens.functions.numeric import count_where, exact_mean, sum_or_zero
-from paylens.functions.text import STANDARD_BANDS, band_rank, status_label
+from paylens.functions.text import STANDARD_BANDS, status_label
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, dashboard_cohort_sql,
                                      roster)
 from paylens.sources.tables import HRTables
@@ -26,22 +26,43 @@ def turnover_rates(hr: HRTables, role: str | None = None,
     ``turnover_percentage`` is ``100 * inactive / total`` rounded half away
     from zero to two places, computed in integers so that no intermediate
     rounding can move a tie. Unknown status counts in the total only.
-    ``position`` orders by turnover descending, then role and location.
+    ``role`` and ``location`` then narrow the report (exact names), and
+    ``position`` orders it by turnover descending, then role and location.
     """
+    return order_turnover(filter_turnover(turnover_by_pair(hr), role,
+                                          location))
+
+
+def turnover_by_pair(hr: HRTables) -> DataFrame:
+    """Totals, leavers and turnover percentage per role and location."""
     grouped = (roster(hr).groupBy("role_name", "location_name")
                .agg(F.count(F.lit(1)).alias("total_employees"),
                     count_where(~F.col("active")).alias("inactive_employees")))
     cents = F.expr("(inactive_employees * 20000 + total_employees)"
                    " div (2 * total_employees)")
     pct = (cents.cast("decimal(7,0)") / F.lit(100)).cast("decimal(5,2)")
-    out = grouped.withColumn("turnover_percentage", pct)
+    return grouped.withColumn("turnover_percentage", pct)
+
+
+def filter_turnover(turnover: DataFrame, role: str | None = None,
+                    location: str | None = None) -> DataFrame:
+    """Keep one role and/or one location (exact names) of a turnover
+    report; None keeps all."""
     if role is not None:
-        out = out.where(F.col("role_name") == F.lit(role))
+        turnover = turnover.where(F.col("role_name") == F.lit(role))
     if location is not None:
-        out = out.where(F.col("location_name") == F.lit(location))
+        turnover = turnover.where(F.col("location_name") == F.lit(location))
+    return turnover
+
+
+def order_turnover(turnover: DataFrame) -> DataFrame:
+    """Number turnover rows: highest turnover first, ties by role, then
+    location, in code-point order. The input has one row per role and
+    location, so the numbering window sees a bounded number of rows."""
     order = Window.orderBy(F.desc("turnover_percentage"), "role_name",
                            "location_name")
-    return out.withColumn("position", F.row_number().over(order).cast("int"))
+    return turnover.withColumn("position",
+                               F.row_number().over(order).cast("int"))
 
 
 TURNOVER_RATES_SQL = """
@@ -62,18 +83,25 @@ FROM p
 """
 
 
+def order_bands(df: DataFrame, column: str = "experience_band",
+                bands=STANDARD_BANDS) -> DataFrame:
+    """Add ``position`` by place in ``bands``; unlisted labels and null come
+    first (null before any label), then labels in code-point order. Meant
+    for aggregated rows, one per label."""
+    ranks = F.array(*[F.lit(b) for b in bands])
+    rank = F.coalesce(F.array_position(ranks, F.col(column)), F.lit(0))
+    order = Window.orderBy(rank, F.col(column).asc_nulls_first())
+    return df.withColumn("position", F.row_number().over(order).cast("int"))
+
+
 def experience_bands(hr: HRTables) -> DataFrame:
     """Head count per experience band over all employees, in the standard
     band order; unlisted and missing bands come first, missing before any
     label, then labels in code-point order."""
-    counts = (hr.employees.groupBy("years_of_experience")
+    counts = (hr.employees.groupBy(F.col("years_of_experience")
+                                   .alias("experience_band"))
               .agg(F.count(F.lit(1)).alias("employee_count")))
-    order = Window.orderBy(band_rank("years_of_experience"),
-                           F.col("years_of_experience").asc_nulls_first())
-    return counts.select(
-        F.col("years_of_experience").alias("experience_band"),
-        "employee_count",
-        F.row_number().over(order).cast("int").alias("position"))
+    return order_bands(counts)
 
 
 _BAND_LIST_SQL = ", ".join(f"'{b}'" for b in STANDARD_BANDS)
@@ -184,6 +212,12 @@ GROUP BY 1, 2
 """
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-null values of one column present in ``df``."""
+    return (df.select(column).where(F.col(column).isNotNull()).distinct()
+            .orderBy(column))
+
+
 def distinct_filter_values(hr: HRTables) -> DataFrame:
     """Distinct roles, locations, bands and names present in the roster, for
     filter menus. One scan, one aggregation."""

@@ -153,3 +153,30 @@ def test_export_rows_without_scenario(hr):
     rows = export.export_rows(raises.raise_cohort(seven_rows(hr), 0),
                               scenario=False).collect()
     assert all(r.Updated_Compensation is None for r in rows)
+
+
+def test_turnover_filter_keeps_positions_dense(hr):
+    rows = reports.turnover_rates(hr, None, "North").orderBy(
+        "position").collect()
+    assert [(r.role_name, r.position) for r in rows] == [
+        ("Analyst", 1), ("Manager", 2)]
+
+
+def test_distinct_values_sorted_without_nulls(hr):
+    values = [r.years_of_experience for r in reports.distinct_values(
+        hr.employees, "years_of_experience").collect()]
+    assert values == ["0-1", "1-2", "10+", "5-10", "5-6"]
+
+
+def test_filter_benchmarks_renames_and_filters(hr):
+    rows = market.filter_benchmarks(market.industry_gap(hr), ["Manager"],
+                                    ["North"]).collect()
+    assert [(r.role, r.location, r.industry_avg_compensation)
+            for r in rows] == [("Manager", "North", Decimal("2500000.00"))]
+
+
+def test_role_location_pay(hr):
+    rows = {(r.role, r.location): r.employee_avg_comp
+            for r in market.role_location_pay(seven_rows(hr)).collect()}
+    assert rows[("Analyst", "North")] == pytest.approx(200.25)
+    assert rows[("Senior Associate", "South")] == pytest.approx(1000000.0)

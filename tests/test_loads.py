@@ -154,3 +154,13 @@ def test_unknown_dimension_names(spark):
     assert got == {("raw_employees", "role_name", "Boss", 2),
                    ("raw_benchmarks", "role_name", "Boss", 1),
                    ("raw_benchmarks", "location_name", "North ", 1)}
+
+
+def test_role_dimension_from_raw_rows(spark):
+    raw = spark.createDataFrame([
+        raw_employee(2, role="analyst"), raw_employee(1, role="Manager"),
+        raw_employee(3, role="ANALYST"), raw_employee(4, role=None)],
+        SCHEMAS["raw_employees"])
+    rows = ingest.build_role_dimension(raw).orderBy("role_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "Manager", 1, 1),
+                                        (2, "analyst", 2, 2)]
