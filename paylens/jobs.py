@@ -100,6 +100,10 @@ def unlisted_bands(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unlisted_bands(read_hr(spark, folder))
 
 
+def turnover_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.turnover_by_band(read_hr(spark, folder))
+
+
 def band_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     hr = read_hr(spark, folder)
     return reports.band_status_profile(roster.dashboard_cohort(hr, "all"))
@@ -195,6 +199,10 @@ def compa_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return market.compa_ratio(read_hr(spark, folder))
 
 
+def compa_ratio_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return market.compa_ratio_by_rating(read_hr(spark, folder))
+
+
 def benchmark_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return market.benchmark_coverage(read_hr(spark, folder))
 

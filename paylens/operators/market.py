@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import count_where, exact_mean
 from paylens.functions.text import millions, millions_label
+from paylens.operators.ratings import latest_rating_per_employee
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES,
                                      roster)
 from paylens.sources.tables import HRTables
@@ -256,3 +257,30 @@ m AS (SELECT *, round_even(Average_Compensation / 1e6 * 100, 0) / 100
                   AS Comp_M FROM l)
 SELECT *, printf('%.2f', Comp_M) || 'M' AS Display_Label FROM m
 """
+
+
+def compa_ratio_by_rating(hr: HRTables) -> DataFrame:
+    """Whether pay against the market follows performance: per manager
+    rating (each employee's latest rating; null for unrated employees),
+    employees with a compa-ratio, their mean compa-ratio and how many are
+    paid below market."""
+    latest = latest_rating_per_employee(hr).select("employee_id",
+                                                   "manager_rating_l3q")
+    rows = compa_ratio(hr).join(latest, "employee_id", "left")
+    return (rows.groupBy("manager_rating_l3q")
+            .agg(F.count(F.lit(1)).alias("employees"),
+                 F.avg("compa_ratio").alias("avg_compa_ratio"),
+                 count_where(F.col("below_market")).alias("below_market")))
+
+
+COMPA_RATIO_BY_RATING_SQL = f"""
+WITH c AS ({COMPA_RATIO_SQL}),
+x AS (SELECT employee_id, manager_rating_l3q FROM employee_ratings
+      QUALIFY row_number() OVER (PARTITION BY employee_id
+                                 ORDER BY rating_id DESC) = 1)
+SELECT x.manager_rating_l3q, count(*) AS employees,
+       avg(c.compa_ratio) AS avg_compa_ratio,
+       count(*) FILTER (WHERE c.below_market) AS below_market
+FROM c LEFT JOIN x USING (employee_id)
+GROUP BY 1
+"""

@@ -339,3 +339,34 @@ FROM ({DASHBOARD_COHORT_SQL}) c
 WHERE years_of_experience IS NOT NULL
 GROUP BY 1
 """
+
+
+def turnover_by_band(hr: HRTables) -> DataFrame:
+    """Head count, leavers and turnover percentage per experience band over
+    the roster, in the standard band order (unlisted and missing bands
+    first). Percentages round half away from zero, computed in integers."""
+    grouped = (roster(hr)
+               .groupBy(F.col("years_of_experience").alias("experience_band"))
+               .agg(F.count(F.lit(1)).alias("total_employees"),
+                    count_where(~F.col("active")).alias("inactive_employees")))
+    cents = F.expr("(inactive_employees * 20000 + total_employees)"
+                   " div (2 * total_employees)")
+    pct = (cents.cast("decimal(7,0)") / F.lit(100)).cast("decimal(5,2)")
+    return order_bands(grouped.withColumn("turnover_percentage", pct))
+
+
+TURNOVER_BY_BAND_SQL = f"""
+WITH g AS (
+  SELECT e.years_of_experience AS experience_band, count(*) AS total_employees,
+         count(*) FILTER (WHERE e.active = false) AS inactive_employees
+  FROM employees e JOIN job_roles r USING (role_id)
+  JOIN locations l USING (location_id)
+  GROUP BY 1)
+SELECT *, CAST(CAST((inactive_employees * 20000 + total_employees)
+                    // (2 * total_employees) AS DECIMAL(7,0)) / 100
+               AS DECIMAL(5,2)) AS turnover_percentage,
+       CAST(row_number() OVER (
+         ORDER BY coalesce(list_position([{_BAND_LIST_SQL}], experience_band), 0),
+                  experience_band ASC NULLS FIRST) AS INTEGER) AS position
+FROM g
+"""

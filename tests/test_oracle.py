@@ -32,6 +32,7 @@ CASES = [
     ("list_roles", jobs.list_roles, reports.LIST_ROLES_SQL),
     ("list_locations", jobs.list_locations, reports.LIST_LOCATIONS_SQL),
     ("unlisted_bands", jobs.unlisted_bands, reports.UNLISTED_BANDS_SQL),
+    ("turnover_by_band", jobs.turnover_by_band, reports.TURNOVER_BY_BAND_SQL),
     ("band_status_profile", jobs.band_status_profile,
      reports.BAND_STATUS_PROFILE_SQL),
     ("band_profile", jobs.band_profile, reports.BAND_PROFILE_SQL),
@@ -57,6 +58,8 @@ CASES = [
      market.COHORT_VS_INDUSTRY_SQL),
     ("benchmark_long", jobs.benchmark_long, market.BENCHMARK_LONG_SQL),
     ("compa_ratio", jobs.compa_ratio, market.COMPA_RATIO_SQL),
+    ("compa_ratio_by_rating", jobs.compa_ratio_by_rating,
+     market.COMPA_RATIO_BY_RATING_SQL),
     ("benchmark_coverage", jobs.benchmark_coverage,
      market.BENCHMARK_COVERAGE_SQL),
     ("benefit_cost", jobs.benefit_cost, benefits.BENEFIT_COST_SQL),
