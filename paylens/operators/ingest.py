@@ -17,8 +17,6 @@ row per name, with its match count), so no raw row can multiply.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,23 +218,32 @@ def unknown_dimension_names(raw_employees: DataFrame,
                             raw_benchmarks: DataFrame, roles: DataFrame,
                             locations: DataFrame) -> DataFrame:
     """Raw role and location spellings that match no dimension row, with
-    the number of distinct ``seq`` holding each."""
-    frames = []
-    for source, raw in (("raw_employees", raw_employees),
-                        ("raw_benchmarks", raw_benchmarks)):
-        for column, dim, dim_col in (("role_name", roles, "role_name"),
-                                     ("location_name", locations,
-                                      "location_name")):
-            counts = (raw.where(F.col(column).isNotNull())
-                      .groupBy(F.col(column).alias("value"))
-                      .agg(F.count_distinct("seq").alias("occurrences")))
-            known = dim.select(F.col(dim_col).alias("_dim"))
-            unknown = counts.join(known, folded("value") == folded("_dim"),
-                                  "left_anti")
-            frames.append(unknown.select(
-                F.lit(source).alias("source_table"),
-                F.lit(column).alias("column_name"), "value", "occurrences"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    the number of distinct ``seq`` holding each.
+
+    Each raw table is read once: its role and location names are unpivoted
+    into (column, value) pairs, counted per exact spelling, and only the
+    distinct spellings meet the dimension names under the collation.
+    """
+    def pairs(raw: DataFrame, source: str) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                   F.col(c).alias("value"))
+                          for c in ("role_name", "location_name")])
+        return raw.select(F.lit(source).alias("source_table"), "seq",
+                          F.inline(cells))
+
+    counts = (pairs(raw_employees, "raw_employees")
+              .unionByName(pairs(raw_benchmarks, "raw_benchmarks"))
+              .where(F.col("value").isNotNull())
+              .groupBy("source_table", "column_name", "value")
+              .agg(F.count_distinct("seq").alias("occurrences")))
+    known = (roles.select(F.lit("role_name").alias("_column"),
+                          F.col("role_name").alias("_name"))
+             .unionByName(locations.select(
+                 F.lit("location_name").alias("_column"),
+                 F.col("location_name").alias("_name"))))
+    match = ((F.col("column_name") == F.col("_column"))
+             & (folded("value") == folded("_name")))
+    return counts.join(known, match, "left_anti")
 
 
 # Reference SQL of the loads (DuckDB), used by tests.
