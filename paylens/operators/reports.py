@@ -1,9 +1,10 @@
 """Head-count and pay reports over the roster.
 
 Every report is one aggregation with partial (map-side) aggregation, so a hot
-role or location is combined inside each task before the shuffle. Ordered
-reports number their rows with a window over the *aggregated* rows, whose
-count is bounded by the dimension sizes or by the distinct band labels.
+role or location is combined inside each task before the shuffle. Reports
+keyed by role and location number their rows with a window over the
+aggregated rows, at most one per role and location pair; band reports, whose
+free-text labels are unbounded, use range-partitioned numbering.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from paylens.functions.collation import fold_sql, folded
 from paylens.functions.numeric import count_where, exact_mean, sum_or_zero
 from paylens.functions.text import STANDARD_BANDS, status_label
+from paylens.operators.ids import assign_dense_ids
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, dashboard_cohort_sql,
                                      roster)
 from paylens.sources.tables import HRTables
@@ -86,12 +88,19 @@ FROM p
 def order_bands(df: DataFrame, column: str = "experience_band",
                 bands=STANDARD_BANDS) -> DataFrame:
     """Add ``position`` by place in ``bands``; unlisted labels and null come
-    first (null before any label), then labels in code-point order. Meant
-    for aggregated rows, one per label."""
+    first (null before any label), then labels in code-point order.
+
+    Labels are free text, so their number is not bounded; positions come
+    from range-partitioned numbering rather than a one-task window.
+    """
     ranks = F.array(*[F.lit(b) for b in bands])
     rank = F.coalesce(F.array_position(ranks, F.col(column)), F.lit(0))
-    order = Window.orderBy(rank, F.col(column).asc_nulls_first())
-    return df.withColumn("position", F.row_number().over(order).cast("int"))
+    numbered = assign_dense_ids(df.withColumn("_rank", rank),
+                                [F.col("_rank").asc(),
+                                 F.col(column).asc_nulls_first()],
+                                "position")
+    return numbered.withColumn("position",
+                               F.col("position").cast("int")).drop("_rank")
 
 
 def experience_bands(hr: HRTables) -> DataFrame:
