@@ -49,7 +49,7 @@ def resolve_names(values: DataFrame, value_col: str, dim: DataFrame,
 
 # Largest resolved-spelling table that is broadcast; beyond it the lookup
 # is a shuffle join.
-MAX_BROADCAST_SPELLINGS = 1_000_000
+MAX_BROADCAST_SPELLINGS = 250_000
 
 
 def attach_match(df: DataFrame, column: str, dim: DataFrame, dim_name_col: str,

@@ -77,10 +77,18 @@ def rating_gap(hr: HRTables) -> DataFrame:
                     .alias("self_greater_than_manager")))
 
 
+def with_ratings(left: DataFrame, gap: DataFrame,
+                 on: str = "name") -> DataFrame:
+    """Left join of ``rating_gap`` columns on ``on`` (``name``, as the
+    dashboard does, or ``employee_id``); unmatched rows keep nulls. On names,
+    every namesake receives every namesake's ratings."""
+    right = gap.select(on, *RATING_COLUMNS)
+    return left.join(right, on, "left")
+
+
 def merge_ratings_by_name(left: DataFrame, gap: DataFrame) -> DataFrame:
     """Left join of rating columns on exact name; unrated rows keep nulls."""
-    right = gap.select("name", *RATING_COLUMNS)
-    return left.join(right, "name", "left")
+    return with_ratings(left, gap, "name")
 
 
 def roster_with_ratings(hr: HRTables) -> DataFrame:

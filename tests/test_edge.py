@@ -180,3 +180,9 @@ def test_role_location_pay(hr):
             for r in market.role_location_pay(seven_rows(hr)).collect()}
     assert rows[("Analyst", "North")] == pytest.approx(200.25)
     assert rows[("Senior Associate", "South")] == pytest.approx(1000000.0)
+
+
+def test_with_ratings_by_id_keeps_one_row_per_rating(hr):
+    left = roster.roster(hr).select("employee_id", "name")
+    merged = roster.with_ratings(left, roster.rating_gap(hr), "employee_id")
+    assert merged.count() == 7
