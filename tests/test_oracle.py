@@ -3,6 +3,8 @@ DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from paylens import jobs
@@ -117,3 +119,17 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, small_dir, name, job, sql):
     assert_same_rows(job(spark, small_dir), small_dir, sql)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job,
+                                                 sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
