@@ -52,24 +52,57 @@ def resolve_names(values: DataFrame, value_col: str, dim: DataFrame,
 MAX_BROADCAST_SPELLINGS = 250_000
 
 
+def attach_matches(df: DataFrame, lookups) -> DataFrame:
+    """Resolve several name columns of ``df`` against their dimensions.
+
+    ``lookups`` is a list of ``(column, dim, dim_name_col, dim_id_col,
+    prefix)``. For each, ``<prefix>_matches`` (dimension rows with an equal
+    name, ignoring case and accents) and ``<prefix>_id`` (the smallest such
+    id) are added; a null or unknown name gets 0 matches and a null id.
+
+    All lookups share one pass over ``df``: the distinct spellings of every
+    column are resolved together, materialized once in the checkpoint folder
+    and counted. When there are at most ``MAX_BROADCAST_SPELLINGS`` of them
+    they are broadcast, so the big table is joined without being shuffled.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("_lookup"),
+                               F.col(column).alias("_name"))
+                      for i, (column, *_rest) in enumerate(lookups)])
+    names = (df.select(F.inline(cells)).where(F.col("_name").isNotNull())
+             .distinct())
+    dims = None
+    for i, (_column, dim, name_col, id_col, _prefix) in enumerate(lookups):
+        part = dim.select(F.lit(i).alias("_dim_lookup"),
+                          F.col(name_col).alias("_dim_name"),
+                          F.col(id_col).cast("long").alias("_dim_id"))
+        dims = part if dims is None else dims.unionByName(part)
+    same = ((F.col("_lookup") == F.col("_dim_lookup"))
+            & names_equal("_name", "_dim_name"))
+    hits = (names.join(dims, same, "left")
+            .groupBy("_lookup", "_name")
+            .agg(F.count("_dim_id").alias("_matches"),
+                 F.min("_dim_id").alias("_match_id"))
+            .checkpoint(eager=True))
+    small = hits.count() <= MAX_BROADCAST_SPELLINGS
+    out = df
+    for i, (column, _dim, _name_col, _id_col, prefix) in enumerate(lookups):
+        found = hits.where(F.col("_lookup") == i).select(
+            F.col("_name").alias("_hit"), "_matches", "_match_id")
+        if small:
+            found = F.broadcast(found)
+        out = (out.join(found, out[column] == found["_hit"], "left")
+               .withColumn(f"{prefix}_matches",
+                           F.coalesce("_matches", F.lit(0)))
+               .withColumn(f"{prefix}_id", F.col("_match_id"))
+               .drop("_hit", "_matches", "_match_id"))
+    return out
+
+
 def attach_match(df: DataFrame, column: str, dim: DataFrame, dim_name_col: str,
                  dim_id_col: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>_matches`` and ``<prefix>_id`` for ``df[column]``.
-
-    A null or unknown name gets 0 matches and a null id. The resolved
-    spellings are materialized once in the checkpoint folder and counted;
-    when there are at most ``MAX_BROADCAST_SPELLINGS`` of them they are
-    broadcast, so the big table is joined without being shuffled.
-    """
-    hits = resolve_names(df, column, dim, dim_name_col, dim_id_col)
-    hits = hits.checkpoint(eager=True)
-    if hits.count() <= MAX_BROADCAST_SPELLINGS:
-        hits = F.broadcast(hits)
-    joined = df.join(hits, df[column] == hits["_name"], "left")
-    return (joined
-            .withColumn(f"{prefix}_matches", F.coalesce("matches", F.lit(0)))
-            .withColumn(f"{prefix}_id", F.col("match_id"))
-            .drop("_name", "matches", "match_id"))
+    """``attach_matches`` for a single name column."""
+    return attach_matches(df, [(column, dim, dim_name_col, dim_id_col,
+                                prefix)])
 
 
 def fold_sql(expr: str) -> str:

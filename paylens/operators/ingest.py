@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.collation import attach_match, fold_sql, folded
+from paylens.functions.collation import attach_matches, fold_sql, folded
 from paylens.functions.parsing import (parse_flag, parse_iso_date,
                                        parse_money, parse_rating)
 from paylens.operators.ids import assign_dense_ids
@@ -49,6 +49,12 @@ def once_per_seq(raw: DataFrame, fields: list[str]) -> DataFrame:
     return raw.select(*fields).distinct()
 
 
+def _dimension_lookups(roles: DataFrame, locations: DataFrame):
+    return [("role_name", roles, "role_name", "role_id", "role"),
+            ("location_name", locations, "location_name", "location_id",
+             "location")]
+
+
 def _reasons(*pairs) -> F.Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(reason))
                                      for reason, cond in pairs]))
@@ -57,10 +63,8 @@ def _reasons(*pairs) -> F.Column:
 def check_employee_rows(raw: DataFrame, roles: DataFrame,
                         locations: DataFrame) -> DataFrame:
     """Typed employee columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw, RAW_EMPLOYEE_FIELDS)
-    df = attach_match(df, "role_name", roles, "role_name", "role_id", "role")
-    df = attach_match(df, "location_name", locations, "location_name",
-                      "location_id", "location")
+    df = attach_matches(once_per_seq(raw, RAW_EMPLOYEE_FIELDS),
+                        _dimension_lookups(roles, locations))
     active, active_ok = parse_flag("active")
     pay, pay_ok = parse_money("current_comp_inr")
     exit_day, date_ok = parse_iso_date("last_working_day")
@@ -107,10 +111,8 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
 def check_benchmark_rows(raw: DataFrame, roles: DataFrame,
                          locations: DataFrame) -> DataFrame:
     """Typed benchmark columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw, RAW_BENCHMARK_FIELDS)
-    df = attach_match(df, "role_name", roles, "role_name", "role_id", "role")
-    df = attach_match(df, "location_name", locations, "location_name",
-                      "location_id", "location")
+    df = attach_matches(once_per_seq(raw, RAW_BENCHMARK_FIELDS),
+                        _dimension_lookups(roles, locations))
     amount, amount_ok = parse_money("average_compensation_inr")
     reasons = _reasons(
         ("unknown_role", F.col("role_matches") != 1),
