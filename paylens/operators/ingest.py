@@ -3,11 +3,12 @@
 Raw rows arrive as text, possibly twice (same ``seq``), naming roles,
 locations and employees instead of giving ids. A load:
 
-1. keeps one row per ``seq``;
-2. resolves names ignoring case and accents; a name matching no row or
+1. resolves names ignoring case and accents; a name matching no row or
    several rows is refused;
+2. range-partitions the rows by ``seq`` and keeps one row per ``seq``;
 3. validates and types every field (see ``paylens.functions.parsing``);
-4. numbers accepted rows densely by ``seq``;
+4. numbers accepted rows densely by ``seq`` in that same order, so the
+   numbering needs no further shuffle;
 5. lists refused rows with every reason that applies.
 
 Dimension names are resolved on distinct spellings only. Employee names are
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from paylens.functions.collation import attach_matches, fold_sql, folded
 from paylens.functions.parsing import (parse_flag, parse_iso_date,
                                        parse_money, parse_rating)
-from paylens.operators.ids import assign_dense_ids
+from paylens.operators.ids import assign_dense_ids, number_in_order
 
 EMPLOYEE_COLUMNS = ["employee_id", "name", "role_id", "location_id",
                     "years_of_experience", "active", "current_comp_inr",
@@ -49,6 +50,17 @@ def once_per_seq(raw: DataFrame, fields: list[str]) -> DataFrame:
     return raw.select(*fields).distinct()
 
 
+def in_seq_order(df: DataFrame) -> DataFrame:
+    """One row per ``seq``, range-partitioned and sorted by ``seq``.
+
+    Copies share their ``seq``, so the range partitioning already puts them
+    in one task and removing them adds no shuffle. The order is what dense
+    numbering needs, so accepted rows are numbered without another shuffle.
+    """
+    return (df.repartitionByRange(F.col("seq")).distinct()
+            .sortWithinPartitions("seq"))
+
+
 def _dimension_lookups(roles: DataFrame, locations: DataFrame):
     return [("role_name", roles, "role_name", "role_id", "role"),
             ("location_name", locations, "location_name", "location_id",
@@ -63,8 +75,8 @@ def _reasons(*pairs) -> F.Column:
 def check_employee_rows(raw: DataFrame, roles: DataFrame,
                         locations: DataFrame) -> DataFrame:
     """Typed employee columns plus ``reasons`` (empty when accepted)."""
-    df = attach_matches(once_per_seq(raw, RAW_EMPLOYEE_FIELDS),
-                        _dimension_lookups(roles, locations))
+    df = in_seq_order(attach_matches(raw.select(*RAW_EMPLOYEE_FIELDS),
+                                     _dimension_lookups(roles, locations)))
     active, active_ok = parse_flag("active")
     pay, pay_ok = parse_money("current_comp_inr")
     exit_day, date_ok = parse_iso_date("last_working_day")
@@ -91,7 +103,8 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
     by_name = (employees.groupBy(folded("name").alias("_k"))
                .agg(F.count(F.lit(1)).alias("_hits"),
                     F.min("employee_id").alias("_employee_id")))
-    df = df.join(by_name, folded(df["name"]) == by_name["_k"], "left")
+    df = in_seq_order(df.join(by_name, folded(df["name"]) == by_name["_k"],
+                              "left").drop("_k"))
     hits = F.coalesce(F.col("_hits"), F.lit(0))
     self_r, self_ok = parse_rating("self_rating_l3q")
     mgr_r, mgr_ok = parse_rating("manager_rating_l3q")
@@ -111,8 +124,8 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
 def check_benchmark_rows(raw: DataFrame, roles: DataFrame,
                          locations: DataFrame) -> DataFrame:
     """Typed benchmark columns plus ``reasons`` (empty when accepted)."""
-    df = attach_matches(once_per_seq(raw, RAW_BENCHMARK_FIELDS),
-                        _dimension_lookups(roles, locations))
+    df = in_seq_order(attach_matches(raw.select(*RAW_BENCHMARK_FIELDS),
+                                     _dimension_lookups(roles, locations)))
     amount, amount_ok = parse_money("average_compensation_inr")
     reasons = _reasons(
         ("unknown_role", F.col("role_matches") != 1),
@@ -133,18 +146,29 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.select("seq", F.explode("reasons").alias("reason"))
 
 
-def number_employees(rows: DataFrame, start=0) -> DataFrame:
-    return assign_dense_ids(rows, "seq", "employee_id", start).select(
+def _number(rows: DataFrame, id_col: str, start, in_order: bool):
+    if in_order:
+        return number_in_order(rows, id_col, start)
+    return assign_dense_ids(rows, "seq", id_col, start)
+
+
+def number_employees(rows: DataFrame, start=0,
+                     in_order: bool = False) -> DataFrame:
+    """Employee ids ``start + 1 ...`` by ``seq``. ``in_order`` says the rows
+    still have the partitioning and order of ``check_employee_rows``."""
+    return _number(rows, "employee_id", start, in_order).select(
         "employee_id", "seq", *EMPLOYEE_COLUMNS[1:])
 
 
-def number_ratings(rows: DataFrame, start=0) -> DataFrame:
-    return assign_dense_ids(rows, "seq", "rating_id", start).select(
+def number_ratings(rows: DataFrame, start=0,
+                   in_order: bool = False) -> DataFrame:
+    return _number(rows, "rating_id", start, in_order).select(
         "rating_id", "seq", *RATING_COLUMNS[1:])
 
 
-def number_benchmarks(rows: DataFrame, start=0) -> DataFrame:
-    numbered = assign_dense_ids(rows, "seq", "benchmark_id", start)
+def number_benchmarks(rows: DataFrame, start=0,
+                      in_order: bool = False) -> DataFrame:
+    numbered = _number(rows, "benchmark_id", start, in_order)
     return numbered.select(F.col("benchmark_id").cast("int"), "seq",
                            *BENCHMARK_COLUMNS[1:])
 
@@ -152,8 +176,8 @@ def number_benchmarks(rows: DataFrame, start=0) -> DataFrame:
 def load_employees(raw: DataFrame, roles: DataFrame,
                    locations: DataFrame) -> DataFrame:
     """Accepted employee rows with ids 1..n by ``seq``."""
-    return number_employees(accepted(check_employee_rows(raw, roles,
-                                                         locations)))
+    checked = check_employee_rows(raw, roles, locations)
+    return number_employees(accepted(checked), in_order=True)
 
 
 def load_employees_rejects(raw: DataFrame, roles: DataFrame,
@@ -163,7 +187,8 @@ def load_employees_rejects(raw: DataFrame, roles: DataFrame,
 
 def load_ratings(raw: DataFrame, employees: DataFrame) -> DataFrame:
     """Accepted rating rows with ids 1..n by ``seq``."""
-    return number_ratings(accepted(check_rating_rows(raw, employees)))
+    return number_ratings(accepted(check_rating_rows(raw, employees)),
+                          in_order=True)
 
 
 def load_ratings_rejects(raw: DataFrame, employees: DataFrame) -> DataFrame:
@@ -173,8 +198,8 @@ def load_ratings_rejects(raw: DataFrame, employees: DataFrame) -> DataFrame:
 def load_benchmarks(raw: DataFrame, roles: DataFrame,
                     locations: DataFrame) -> DataFrame:
     """Accepted benchmark rows with ids 1..n by ``seq``."""
-    return number_benchmarks(accepted(check_benchmark_rows(raw, roles,
-                                                           locations)))
+    checked = check_benchmark_rows(raw, roles, locations)
+    return number_benchmarks(accepted(checked), in_order=True)
 
 
 def load_benchmarks_rejects(raw: DataFrame, roles: DataFrame,

@@ -22,7 +22,8 @@ def load_employees(hr: HRTables, out: str) -> DataFrame:
     checked = ingest.check_employee_rows(hr.raw_employees, hr.job_roles,
                                          hr.locations).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/employees_quarantine")
-    return write_table(ingest.number_employees(ingest.accepted(checked)),
+    return write_table(ingest.number_employees(ingest.accepted(checked),
+                                               in_order=True),
                        f"{out}/employees")
 
 
@@ -31,7 +32,8 @@ def load_ratings(hr: HRTables, out: str) -> DataFrame:
     checked = ingest.check_rating_rows(hr.raw_ratings, hr.employees
                                        ).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/ratings_quarantine")
-    return write_table(ingest.number_ratings(ingest.accepted(checked)),
+    return write_table(ingest.number_ratings(ingest.accepted(checked),
+                                             in_order=True),
                        f"{out}/employee_ratings")
 
 
@@ -40,7 +42,8 @@ def load_benchmarks(hr: HRTables, out: str) -> DataFrame:
     checked = ingest.check_benchmark_rows(hr.raw_benchmarks, hr.job_roles,
                                           hr.locations).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/benchmarks_quarantine")
-    return write_table(ingest.number_benchmarks(ingest.accepted(checked)),
+    return write_table(ingest.number_benchmarks(ingest.accepted(checked),
+                                                in_order=True),
                        f"{out}/industry_benchmarks")
 
 

@@ -164,3 +164,22 @@ def test_role_dimension_from_raw_rows(spark):
     rows = ingest.build_role_dimension(raw).orderBy("role_id").collect()
     assert [tuple(r) for r in rows] == [(1, "Manager", 1, 1),
                                         (2, "analyst", 2, 2)]
+
+
+def test_load_numbering_across_many_partitions(spark):
+    rows = [raw_employee(s, name=f"N{s}", pay=str(s)) for s in
+            list(range(1000, 0, -1)) + [7, 70, 700]]    # three copies
+    raw = spark.createDataFrame(rows, SCHEMAS["raw_employees"]).repartition(7)
+    hr = edge_tables(spark)
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled",
+            "spark.sql.shuffle.partitions")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "false")
+    spark.conf.set(keys[1], "13")
+    try:
+        loaded = ingest.load_employees(raw, hr.job_roles, hr.locations)
+        got = sorted((r.seq, r.employee_id) for r in loaded.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == [(s, s) for s in range(1, 1001)]
