@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,14 @@ def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
     """Run the nightly refresh under ``out``; return ``(output, rows)`` per
     written table."""
     tables = f"{out}/tables"
-    employees = loads.append_new_hires(hr, tables)
-    rating_rows = loads.append_new_ratings(hr, tables)
-    fresh_market = loads.load_benchmarks(hr, f"{out}/market_load")
+    # The three loads read only the inputs (ratings resolve against the
+    # existing roster), so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        hires = pool.submit(loads.append_new_hires, hr, tables)
+        rated = pool.submit(loads.append_new_ratings, hr, tables)
+        market = pool.submit(loads.load_benchmarks, hr, f"{out}/market_load")
+        employees, rating_rows = hires.result(), rated.result()
+        fresh_market = market.result()
     has_market = fresh_market.select("benchmark_id").limit(1).count() > 0
     benchmarks = (fresh_market.select(*[c for c in fresh_market.columns
                                         if c != "seq"])
