@@ -71,7 +71,8 @@ def dashboard_refresh(hr: HRTables, out: str,
         "financial_impact": impact,
         "financial_report": benefits.financial_report(impact,
                                                       p.benefit_kind),
-        "export_rows": export.export_rows(raised, p.percent != 0),
+        "export_rows": export.export_rows(
+            raised, p.location_percents is not None or p.percent != 0),
     }
     paths = {"cohort": f"{out}/cohort", "raised": f"{out}/raised"}
     report_paths = {name: f"{out}/{name}" for name in outputs}
