@@ -48,7 +48,7 @@ def load_benchmarks(hr: HRTables, out: str) -> DataFrame:
 
 
 def _append(spark: SparkSession, existing: DataFrame, columns: list[str],
-            id_col: str, checked: DataFrame, number, table: str,
+            id_col: str, raw: DataFrame, check, number, table: str,
             quarantine: str) -> DataFrame:
     if not path_exists(spark, table):
         (existing.select(*columns)
@@ -58,9 +58,11 @@ def _append(spark: SparkSession, existing: DataFrame, columns: list[str],
     current = spark.read.parquet(table)
     loaded = (current.where(F.col("source_seq").isNotNull())
               .select(F.col("source_seq").alias("seq")))
-    fresh = checked.join(loaded, "seq", "left_anti").checkpoint(eager=True)
+    # Skip loaded rows first, so the checked rows keep their seq order and
+    # are numbered without another shuffle.
+    fresh = check(raw.join(loaded, "seq", "left_anti")).checkpoint(eager=True)
     start = current.agg(F.max(id_col)).first()[0] or 0
-    new_rows = number(ingest.accepted(fresh), start)
+    new_rows = number(ingest.accepted(fresh), start, True)
     (new_rows.select(*columns, F.col("seq").alias("source_seq"),
                      F.lit(batch_label()).alias("load_batch"))
      .write.partitionBy("load_batch").mode("append").parquet(table))
@@ -71,20 +73,22 @@ def _append(spark: SparkSession, existing: DataFrame, columns: list[str],
 def append_new_hires(hr: HRTables, out: str) -> DataFrame:
     """Existing employees plus accepted raw rows as new employees, ids
     continuing from the largest existing id."""
-    checked = ingest.check_employee_rows(hr.raw_employees, hr.job_roles,
-                                         hr.locations)
     return _append(hr.spark, hr.employees, ingest.EMPLOYEE_COLUMNS,
-                   "employee_id", checked, ingest.number_employees,
-                   f"{out}/employees", f"{out}/employees_quarantine")
+                   "employee_id", hr.raw_employees,
+                   lambda raw: ingest.check_employee_rows(
+                       raw, hr.job_roles, hr.locations),
+                   ingest.number_employees, f"{out}/employees",
+                   f"{out}/employees_quarantine")
 
 
 def append_new_ratings(hr: HRTables, out: str) -> DataFrame:
     """Existing ratings plus accepted raw rating rows, names resolved
     against the existing employees."""
-    checked = ingest.check_rating_rows(hr.raw_ratings, hr.employees)
     return _append(hr.spark, hr.employee_ratings, ingest.RATING_COLUMNS,
-                   "rating_id", checked, ingest.number_ratings,
-                   f"{out}/employee_ratings", f"{out}/ratings_quarantine")
+                   "rating_id", hr.raw_ratings,
+                   lambda raw: ingest.check_rating_rows(raw, hr.employees),
+                   ingest.number_ratings, f"{out}/employee_ratings",
+                   f"{out}/ratings_quarantine")
 
 
 def build_location_dimension(hr: HRTables, out: str) -> DataFrame:
