@@ -11,9 +11,10 @@ locations and employees instead of giving ids. A load:
    numbering needs no further shuffle;
 5. lists refused rows with every reason that applies.
 
-Dimension names are resolved on distinct spellings only. Employee names are
-matched against an aggregate of the roster keyed by the collated name (one
-row per name, with its match count), so no raw row can multiply.
+Names are resolved on their distinct spellings only: each spelling is
+matched against the dimension (or the roster, for ratings) under the
+collation and counted, then attached to the raw rows with an exact-text
+join, so no raw row can multiply.
 """
 
 from __future__ import annotations
@@ -43,13 +44,6 @@ RAW_BENCHMARK_FIELDS = ["seq", "role_name", "location_name",
                         "average_compensation_inr"]
 
 
-def once_per_seq(raw: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per ``seq``. Repeated deliveries are exact copies, so a
-    distinct over the loaded fields removes them with a hash aggregation
-    that already drops copies inside each task before the shuffle."""
-    return raw.select(*fields).distinct()
-
-
 def in_seq_order(df: DataFrame) -> DataFrame:
     """One row per ``seq``, range-partitioned and sorted by ``seq``.
 
@@ -99,13 +93,9 @@ def check_employee_rows(raw: DataFrame, roles: DataFrame,
 
 def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
     """Typed rating columns plus ``reasons`` (empty when accepted)."""
-    df = once_per_seq(raw, RAW_RATING_FIELDS)
-    by_name = (employees.groupBy(folded("name").alias("_k"))
-               .agg(F.count(F.lit(1)).alias("_hits"),
-                    F.min("employee_id").alias("_employee_id")))
-    df = in_seq_order(df.join(by_name, folded(df["name"]) == by_name["_k"],
-                              "left").drop("_k"))
-    hits = F.coalesce(F.col("_hits"), F.lit(0))
+    lookup = [("name", employees, "name", "employee_id", "employee")]
+    df = in_seq_order(attach_matches(raw.select(*RAW_RATING_FIELDS), lookup))
+    hits = F.col("employee_matches")
     self_r, self_ok = parse_rating("self_rating_l3q")
     mgr_r, mgr_ok = parse_rating("manager_rating_l3q")
     name = F.col("name")
@@ -115,7 +105,7 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
         ("ambiguous_name", hits >= 2),
         ("bad_self_rating", ~self_ok),
         ("bad_manager_rating", ~mgr_ok))
-    return df.select("seq", F.col("_employee_id").alias("employee_id"),
+    return df.select("seq", "employee_id",
                      self_r.alias("self_rating_l3q"),
                      mgr_r.alias("manager_rating_l3q"),
                      reasons.alias("reasons"))
