@@ -58,13 +58,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _rule_rows(df: DataFrame, table: str,
-               checks: list[tuple[str, str, F.Column]]) -> DataFrame:
-    """One pass over ``df``: a finding per (row, failed check)."""
+               checks: list[tuple[str, str, F.Column]],
+               key_col: str | None = None) -> DataFrame:
+    """One pass over ``df``: a finding per (row, failed check). The row key
+    is ``key_col`` when given, else the first column as text."""
     found = F.array_compact(F.array(*[
         F.when(cond, F.struct(F.lit(rule).alias("rule"),
                               F.lit(column).alias("column_name")))
         for rule, column, cond in checks]))
-    return (df.select(_key(df).alias("row_key"), F.explode(found).alias("f"))
+    key = F.col(key_col) if key_col else _key(df)
+    return (df.select(key.alias("row_key"), F.explode(found).alias("f"))
             .select(F.lit(table).alias("table_name"), "f.rule",
                     "f.column_name", "row_key"))
 
@@ -103,20 +106,52 @@ def check_unique(hr: HRTables) -> DataFrame:
     return _union(frames)
 
 
+def _orphans(df: DataFrame, child: str, column: str, parent: str,
+             key: str, hr: HRTables) -> DataFrame:
+    """Rows of ``df`` whose non-null ``column`` has no parent: an anti-join,
+    which needs no distinct over a large parent."""
+    parents = hr.table(parent).select(F.col(key).alias("_p"))
+    return (df.select(_key(df).alias("row_key"), F.col(column).alias("_c"))
+            .where(F.col("_c").isNotNull())
+            .join(parents, F.col("_c") == F.col("_p"), "left_anti")
+            .select(F.lit(child).alias("table_name"),
+                    F.lit("foreign_key").alias("rule"),
+                    F.lit(column).alias("column_name"), "row_key"))
+
+
 def check_foreign_keys(hr: HRTables) -> DataFrame:
-    """Child rows whose non-null reference finds no parent row."""
+    """Child rows whose non-null reference finds no parent row.
+
+    Each child table is read once. A single reference is an anti-join; with
+    several, each is a left join to the parent's distinct keys (small
+    dimensions, broadcast by size) and the unmatched references become
+    finding rows in one projection.
+    """
     frames = []
-    for child, column, parent, key in FOREIGN_KEYS:
+    children = dict.fromkeys(child for child, *_ in FOREIGN_KEYS)
+    for child in children:
+        refs = [(c, p, k) for t, c, p, k in FOREIGN_KEYS if t == child]
         df = hr.table(child)
-        parents = hr.table(parent).select(F.col(key).alias("_p"))
-        orphans = (df.select(_key(df).alias("row_key"),
-                             F.col(column).alias("_c"))
-                   .where(F.col("_c").isNotNull())
-                   .join(parents, F.col("_c") == F.col("_p"), "left_anti"))
-        frames.append(orphans.select(
-            F.lit(child).alias("table_name"),
-            F.lit("foreign_key").alias("rule"),
-            F.lit(column).alias("column_name"), "row_key"))
+        if len(refs) == 1:
+            frames.append(_orphans(df, child, *refs[0], hr))
+            continue
+        rows = df.select(_key(df).alias("row_key"),
+                         *[F.col(c) for c, _, _ in refs])
+        checks = []
+        for i, (column, parent, key) in enumerate(refs):
+            marker = f"_found{i}"
+            parents = (hr.table(parent).select(F.col(key).alias(f"_p{i}"))
+                       .distinct().withColumn(marker, F.lit(True)))
+            rows = rows.join(parents, F.col(column) == F.col(f"_p{i}"),
+                             "left")
+            checks.append(("foreign_key", column,
+                           F.col(column).isNotNull()
+                           & F.col(marker).isNull()))
+        frames.append(_rule_rows(rows.select("row_key", *[
+            cond.alias(f"_bad{i}") for i, (_, _, cond) in enumerate(checks)]),
+            child, [(rule, column, F.col(f"_bad{i}"))
+                    for i, (rule, column, _) in enumerate(checks)],
+            key_col="row_key"))
     return _union(frames)
 
 
