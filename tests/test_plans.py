@@ -46,3 +46,18 @@ def test_active_filter_and_pruning_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(active), EqualTo(active,true)" in text
     summary = plan_text(jobs.status_summary(spark, small_dir))
     assert "ReadSchema: struct<active:boolean>" in summary
+
+
+def test_employee_load_shuffles_raw_rows_once(spark, small_dir):
+    from paylens.operators import ingest
+    from paylens.sources.tables import read_hr
+    hr = read_hr(spark, small_dir)
+    checked = ingest.check_employee_rows(hr.raw_employees, hr.job_roles,
+                                         hr.locations)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        checked.explain()
+    physical = out.getvalue()
+    assert physical.count("Exchange rangepartitioning(seq") == 1
+    assert "Exchange hashpartitioning" not in physical
+    assert physical.count("BroadcastHashJoin") == 2
