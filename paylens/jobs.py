@@ -80,6 +80,11 @@ def payroll_by_role_location(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payroll_by_role_location(read_hr(spark, folder))
 
 
+def pay_range_by_role_location(spark: SparkSession,
+                               folder: str) -> DataFrame:
+    return reports.pay_range_by_role_location(read_hr(spark, folder))
+
+
 def exits_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exits_by_month(read_hr(spark, folder))
 

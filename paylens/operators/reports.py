@@ -379,3 +379,33 @@ SELECT *, CAST(CAST((inactive_employees * 20000 + total_employees)
                   experience_band ASC NULLS FIRST) AS INTEGER) AS position
 FROM g
 """
+
+
+def pay_range_by_role_location(hr: HRTables) -> DataFrame:
+    """Pay range of active staff per role and location, for setting pay
+    bands: head count, lowest, highest and mean pay, and the spread (highest
+    over lowest; null when the lowest is 0 or there is no pay)."""
+    pay = F.col("current_comp_inr")
+    grouped = (roster(hr).where(F.col("active"))
+               .groupBy("role_name", "location_name")
+               .agg(F.count(F.lit(1)).alias("employees"),
+                    F.min(pay).alias("min_pay"), F.max(pay).alias("max_pay"),
+                    exact_mean(pay).alias("avg_pay")))
+    spread = F.when(F.col("min_pay") != 0,
+                    F.col("max_pay").cast("double")
+                    / F.col("min_pay").cast("double"))
+    return grouped.withColumn("spread", spread)
+
+
+PAY_RANGE_BY_ROLE_LOCATION_SQL = """
+SELECT r.role_name, l.location_name, count(*) AS employees,
+       min(e.current_comp_inr) AS min_pay, max(e.current_comp_inr) AS max_pay,
+       sum(e.current_comp_inr)::DOUBLE / count(e.current_comp_inr) AS avg_pay,
+       CASE WHEN min(e.current_comp_inr) <> 0
+            THEN max(e.current_comp_inr)::DOUBLE
+                 / min(e.current_comp_inr)::DOUBLE END AS spread
+FROM employees e JOIN job_roles r USING (role_id)
+JOIN locations l USING (location_id)
+WHERE e.active
+GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
     "status_summary": reports.status_summary,
     "band_by_role_location": reports.band_by_role_location,
     "payroll_by_role_location": reports.payroll_by_role_location,
+    "pay_range_by_role_location": reports.pay_range_by_role_location,
     "exits_by_month": reports.exits_by_month,
     "unlisted_bands": reports.unlisted_bands,
     "industry_gap": market.industry_gap,

@@ -28,6 +28,8 @@ CASES = [
      reports.BAND_BY_ROLE_LOCATION_SQL),
     ("payroll_by_role_location", jobs.payroll_by_role_location,
      reports.PAYROLL_BY_ROLE_LOCATION_SQL),
+    ("pay_range_by_role_location", jobs.pay_range_by_role_location,
+     reports.PAY_RANGE_BY_ROLE_LOCATION_SQL),
     ("exits_by_month", jobs.exits_by_month, reports.EXITS_BY_MONTH_SQL),
     ("distinct_filter_values", jobs.distinct_filter_values,
      reports.DISTINCT_FILTER_VALUES_SQL),
