@@ -5,7 +5,8 @@ locations and employees instead of giving ids. A load:
 
 1. resolves names ignoring case and accents; a name matching no row or
    several rows is refused;
-2. range-partitions the rows by ``seq`` and keeps one row per ``seq``;
+2. keeps one row per ``seq`` (copies are dropped before any shuffle) and
+   range-partitions the rows by ``seq``;
 3. validates and types every field (see ``paylens.functions.parsing``);
 4. numbers accepted rows densely by ``seq`` in that same order, so the
    numbering needs no further shuffle;
@@ -47,11 +48,13 @@ RAW_BENCHMARK_FIELDS = ["seq", "role_name", "location_name",
 def in_seq_order(df: DataFrame) -> DataFrame:
     """One row per ``seq``, range-partitioned and sorted by ``seq``.
 
-    Copies share their ``seq``, so the range partitioning already puts them
-    in one task and removing them adds no shuffle. The order is what dense
-    numbering needs, so accepted rows are numbered without another shuffle.
+    Copies are exact, so a hash ``distinct`` removes them; its partial
+    aggregation already drops copies inside each map task, so even a ``seq``
+    delivered millions of times reaches the shuffle a few times at most.
+    The unique rows are then range-partitioned by ``seq``: that order is
+    what dense numbering needs, so accepted rows are numbered in place.
     """
-    return (df.repartitionByRange(F.col("seq")).distinct()
+    return (df.distinct().repartitionByRange(F.col("seq"))
             .sortWithinPartitions("seq"))
 
 

@@ -183,3 +183,14 @@ def test_load_numbering_across_many_partitions(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert got == [(s, s) for s in range(1, 1001)]
+
+
+def test_hot_group_of_copies_loads_once(spark):
+    hot = [raw_employee(5, name="N5")] * 3000         # one row, many copies
+    rows = hot + [raw_employee(s, name=f"N{s}") for s in range(1, 11)]
+    raw = spark.createDataFrame(rows, SCHEMAS["raw_employees"]).repartition(6)
+    hr = edge_tables(spark)
+    loaded = ingest.load_employees(raw, hr.job_roles, hr.locations)
+    got = sorted((r.seq, r.employee_id, r.name) for r in loaded.collect())
+    assert len(got) == 10
+    assert got == [(s, s, f"N{s}") for s in range(1, 11)]

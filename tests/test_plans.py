@@ -48,7 +48,7 @@ def test_active_filter_and_pruning_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<active:boolean>" in summary
 
 
-def test_employee_load_shuffles_raw_rows_once(spark, small_dir):
+def test_employee_load_drops_copies_before_shuffling(spark, small_dir):
     from paylens.operators import ingest
     from paylens.sources.tables import read_hr
     hr = read_hr(spark, small_dir)
@@ -59,5 +59,8 @@ def test_employee_load_shuffles_raw_rows_once(spark, small_dir):
         checked.explain()
     physical = out.getvalue()
     assert physical.count("Exchange rangepartitioning(seq") == 1
-    assert "Exchange hashpartitioning" not in physical
+    assert physical.count("Exchange hashpartitioning") == 1
+    # copies are dropped by a partial aggregation before that shuffle
+    hash_at = physical.index("Exchange hashpartitioning")
+    assert "HashAggregate" in physical[hash_at:]
     assert physical.count("BroadcastHashJoin") == 2
