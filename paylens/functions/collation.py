@@ -72,15 +72,18 @@ def attach_matches(df: DataFrame, lookups) -> DataFrame:
              .distinct())
     dims = None
     for i, (_column, dim, name_col, id_col, _prefix) in enumerate(lookups):
-        part = dim.select(F.lit(i).alias("_dim_lookup"),
-                          F.col(name_col).alias("_dim_name"),
-                          F.col(id_col).cast("long").alias("_dim_id"))
+        # One row per exact spelling first: namesakes in a large lookup
+        # table (employees) are combined map-side before any shuffle.
+        part = (dim.groupBy(F.col(name_col).alias("_dim_name"))
+                .agg(F.count(id_col).alias("_dim_rows"),
+                     F.min(F.col(id_col).cast("long")).alias("_dim_id"))
+                .withColumn("_dim_lookup", F.lit(i)))
         dims = part if dims is None else dims.unionByName(part)
     same = ((F.col("_lookup") == F.col("_dim_lookup"))
             & names_equal("_name", "_dim_name"))
     hits = (names.join(dims, same, "left")
             .groupBy("_lookup", "_name")
-            .agg(F.count("_dim_id").alias("_matches"),
+            .agg(F.coalesce(F.sum("_dim_rows"), F.lit(0)).alias("_matches"),
                  F.min("_dim_id").alias("_match_id"))
             .checkpoint(eager=True))
     small = hits.count() <= MAX_BROADCAST_SPELLINGS
