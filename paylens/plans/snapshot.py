@@ -67,11 +67,17 @@ def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
     paths = {"employees": f"{tables}/employees",
              "employee_ratings": f"{tables}/employee_ratings",
              "industry_benchmarks": f"{tables}/industry_benchmarks"}
-    loads.data_quality(merged, f"{out}/quality")
     paths["dq_findings"] = f"{out}/quality/dq_findings"
     paths["dq_summary"] = f"{out}/quality/dq_summary"
     report_paths = {name: f"{out}/reports/{name}" for name in REPORTS}
-    write_tables({name: build(merged) for name, build in REPORTS.items()},
-                 report_paths)
+    # Validation and the report rebuild only read the merged tables.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(loads.data_quality, merged, f"{out}/quality")
+        rebuilt = pool.submit(
+            write_tables,
+            {name: build(merged) for name, build in REPORTS.items()},
+            report_paths)
+        checked.result()
+        rebuilt.result()
     paths.update(report_paths)
     return table_counts(hr.spark, paths)
