@@ -39,82 +39,109 @@ def filter_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with its employee's name and a Yes/No flag for self above
+    manager."""
     return roster.rating_gap(read_hr(spark, folder))
 
 
 def roster_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row with ratings merged by exact name, as the dashboard
+    does."""
     return roster.roster_with_ratings(read_hr(spark, folder))
 
 
 def roster_with_ratings_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row with its own ratings, merged by employee id."""
     return roster.roster_with_ratings_by_id(read_hr(spark, folder))
 
 
 def dashboard_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard cohort: active Managers and Senior Associates with ratings
+    by name."""
     return roster.dashboard_cohort(read_hr(spark, folder))
 
 
 # Reports -----------------------------------------------------------------
 
 def turnover_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count, leavers and turnover percentage per role and location,
+    numbered."""
     return reports.turnover_rates(read_hr(spark, folder))
 
 
 def experience_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count per experience band in the standard band order."""
     return reports.experience_bands(read_hr(spark, folder))
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count per active status, unknown status as its own Inactive row."""
     return reports.status_summary(read_hr(spark, folder))
 
 
 def avg_pay_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean pay per role in Harbor Point (case and accents ignored), any
+    status."""
     return reports.avg_pay_by_role(read_hr(spark, folder))
 
 
 def band_by_role_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count and active count per role, location and band."""
     return reports.band_by_role_location(read_hr(spark, folder))
 
 
 def payroll_by_role_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Head counts, payroll totals, mean and missing pay per role
+    and location."""
     return reports.payroll_by_role_location(read_hr(spark, folder))
 
 
 def pay_range_by_role_location(spark: SparkSession,
                                folder: str) -> DataFrame:
+    """Lowest, highest and mean active pay and their spread per role and
+    location."""
     return reports.pay_range_by_role_location(read_hr(spark, folder))
 
 
 def exits_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded exits per calendar month and location id."""
     return reports.exits_by_month(read_hr(spark, folder))
 
 
 def distinct_filter_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct roles, locations, bands and names on the roster, for filter
+    menus."""
     return reports.distinct_filter_values(read_hr(spark, folder))
 
 
 def list_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every role name with its sorted position."""
     return reports.list_roles(read_hr(spark, folder))
 
 
 def list_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location name with its sorted position."""
     return reports.list_locations(read_hr(spark, folder))
 
 
 def unlisted_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Band labels outside the standard list, with head counts."""
     return reports.unlisted_bands(read_hr(spark, folder))
 
 
 def turnover_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count, leavers and turnover percentage per experience band."""
     return reports.turnover_by_band(read_hr(spark, folder))
 
 
 def band_status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count and mean pay per band and status of the all-status cohort."""
     hr = read_hr(spark, folder)
     return reports.band_status_profile(roster.dashboard_cohort(hr, "all"))
 
 
 def band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count and mean pay per band of the active cohort."""
     hr = read_hr(spark, folder)
     return reports.band_profile(roster.dashboard_cohort(hr, "active"))
 
@@ -122,10 +149,13 @@ def band_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Raises ------------------------------------------------------------------
 
 def raise_active(spark: SparkSession, folder: str) -> DataFrame:
+    """A 10% raise for active staff in exact decimals."""
     return raises.raise_active(read_hr(spark, folder), 10)
 
 
 def raise_one(spark: SparkSession, folder: str) -> DataFrame:
+    """A 10% raise for the smallest employee id, any status, in
+    exact decimals."""
     return raises.raise_one(read_hr(spark, folder), None, 10)
 
 
@@ -135,44 +165,55 @@ def _raised(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raise_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """A 10% raise on the dashboard cohort in doubles rounded to cents."""
     return _raised(spark, folder)
 
 
 def raise_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Harbor Point +10% and Kestrel Bay +5% on the dashboard cohort."""
     cohort = roster.dashboard_cohort(read_hr(spark, folder))
     return raises.raise_by_location(cohort)
 
 
 def raise_by_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-name raises (names starting Ka +12%, Ri +5%) on the dashboard
+    cohort."""
     cohort = roster.dashboard_cohort(read_hr(spark, folder))
     return raises.raise_by_employee(cohort)
 
 
 def pay_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and means of current and raised pay for the cohort at +10%."""
     return raises.pay_kpis(_raised(spark, folder))
 
 
 def location_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current and raised pay per location for the cohort at +10%."""
     return raises.location_pay(_raised(spark, folder))
 
 
 def location_pay_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-location current and raised means in long form."""
     return raises.location_pay_long(raises.location_pay(_raised(spark,
                                                                 folder)))
 
 
 def raise_cost_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll, raised payroll and added cost per location, per-location
+    raises."""
     cohort = roster.dashboard_cohort(read_hr(spark, folder))
     return raises.raise_cost_by_location(raises.raise_by_location(cohort))
 
 
 def raise_cost_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of 0% to 50% raises for active staff per location."""
     return raises.raise_cost_grid(read_hr(spark, folder))
 
 
 # Export ------------------------------------------------------------------
 
 def export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The downloadable report rows of the cohort at +10%."""
     return export.export_rows(_raised(spark, folder), True)
 
 
@@ -187,38 +228,47 @@ def export_roster_csv(spark: SparkSession, folder: str,
 # Market ------------------------------------------------------------------
 
 def industry_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean active pay beside each benchmark amount per role and location."""
     return market.industry_gap(read_hr(spark, folder))
 
 
 def cohort_vs_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort mean pay beside the active mean and the benchmark."""
     hr = read_hr(spark, folder)
     return market.cohort_vs_industry(roster.dashboard_cohort(hr),
                                      market.industry_gap(hr))
 
 
 def benchmark_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort and market pay in long form with million-rupee labels."""
     return market.benchmark_long(cohort_vs_industry(spark, folder))
 
 
 def compa_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active employee's pay over the single market amount of
+    their pair."""
     return market.compa_ratio(read_hr(spark, folder))
 
 
 def compa_ratio_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean compa-ratio and below-market count per manager rating."""
     return market.compa_ratio_by_rating(read_hr(spark, folder))
 
 
 def benchmark_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark rows, distinct amounts and status per staffed pair."""
     return market.benchmark_coverage(read_hr(spark, folder))
 
 
 def approx_pay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile active pay per pair."""
     return market.approx_pay_quantiles(read_hr(spark, folder))
 
 
 # Benefits ----------------------------------------------------------------
 
 def benefit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Added cost of a 10% bonus for active Managers and Senior Associates."""
     return benefits.benefit_cost(read_hr(spark, folder), "bonus")
 
 
@@ -228,14 +278,17 @@ def _eligible(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benefit_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Revised pay of eligible cohort rows under a 10% bonus."""
     return benefits.benefit_percent(_eligible(spark, folder), "bonus")
 
 
 def benefit_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Revised pay of eligible cohort rows under a fixed 100,000 grant."""
     return benefits.benefit_fixed(_eligible(spark, folder))
 
 
 def benefit_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current and revised pay under the 10% bonus, as two rows."""
     return benefits.benefit_averages(benefit_percent(spark, folder))
 
 
@@ -245,15 +298,18 @@ def _stock_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def financial_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight measures of a 10% stock grant vesting over two years."""
     return _stock_impact(spark, folder)
 
 
 def financial_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock grant's measures as formatted report rows."""
     return benefits.financial_report(_stock_impact(spark, folder), "stock")
 
 
 def benefit_scenarios_by_location(spark: SparkSession,
                                   folder: str) -> DataFrame:
+    """Bonus and yearly stock cost per location for the eligible rows."""
     return benefits.benefit_scenarios_by_location(_eligible(spark, folder),
                                                   None, 2)
 
@@ -261,23 +317,28 @@ def benefit_scenarios_by_location(spark: SparkSession,
 # Ratings -----------------------------------------------------------------
 
 def latest_rating_per_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest rating row per employee."""
     return ratings.latest_rating_per_employee(read_hr(spark, folder))
 
 
 def repeat_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees rated more than once, with distinct rating pairs."""
     return ratings.repeat_ratings_report(read_hr(spark, folder))
 
 
 def unrated_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster employees without any rating row."""
     return ratings.unrated_employees(read_hr(spark, folder))
 
 
 def pay_by_manager_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean active pay per manager rating."""
     return ratings.pay_by_manager_rating(read_hr(spark, folder))
 
 
 def rating_gap_by_role_location(spark: SparkSession,
                                 folder: str) -> DataFrame:
+    """Share of ratings with self above manager per role and location."""
     return ratings.rating_gap_by_role_location(read_hr(spark, folder))
 
 
@@ -290,37 +351,45 @@ def _findings(spark, folder, out_dir, name, build) -> DataFrame:
 
 def check_columns(spark: SparkSession, folder: str,
                   out_dir: str | None = None) -> DataFrame:
+    """Missing required values and over-long text; written to a
+    findings table."""
     return _findings(spark, folder, out_dir, "check_columns",
                      quality.check_columns)
 
 
 def check_unique(spark: SparkSession, folder: str,
                  out_dir: str | None = None) -> DataFrame:
+    """Rows sharing a key or dimension name; written to a findings table."""
     return _findings(spark, folder, out_dir, "check_unique",
                      quality.check_unique)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str,
                        out_dir: str | None = None) -> DataFrame:
+    """References without a parent row; written to a findings table."""
     return _findings(spark, folder, out_dir, "check_foreign_keys",
                      quality.check_foreign_keys)
 
 
 def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings outside 1 to 5."""
     return quality.check_rating_range(read_hr(spark, folder))
 
 
 def data_quality_summary(spark: SparkSession, folder: str,
                          out_dir: str | None = None) -> DataFrame:
+    """All four checks in one job: findings and their counts, written."""
     out = _out(spark, "data_quality_summary", folder, out_dir)
     return loads.data_quality(read_hr(spark, folder), out)
 
 
 def namesake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Names held by two or more employees."""
     return quality.namesake_report(read_hr(spark, folder))
 
 
 def status_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees whose status and exit date disagree."""
     return quality.status_date_conflicts(read_hr(spark, folder))
 
 
@@ -328,11 +397,14 @@ def status_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_employees(spark: SparkSession, folder: str,
                    out_dir: str | None = None) -> DataFrame:
+    """Typed employees from raw rows, with a quarantine of
+    refusals; written."""
     out = _out(spark, "load_employees", folder, out_dir)
     return loads.load_employees(read_hr(spark, folder), out)
 
 
 def load_employees_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw employee rows the load refuses, one row per reason."""
     hr = read_hr(spark, folder)
     return ingest.load_employees_rejects(hr.raw_employees, hr.job_roles,
                                          hr.locations)
@@ -340,22 +412,27 @@ def load_employees_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, folder: str,
                  out_dir: str | None = None) -> DataFrame:
+    """Typed ratings from raw rows, with a quarantine of refusals; written."""
     out = _out(spark, "load_ratings", folder, out_dir)
     return loads.load_ratings(read_hr(spark, folder), out)
 
 
 def load_ratings_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating rows the load refuses, one row per reason."""
     hr = read_hr(spark, folder)
     return ingest.load_ratings_rejects(hr.raw_ratings, hr.employees)
 
 
 def load_benchmarks(spark: SparkSession, folder: str,
                     out_dir: str | None = None) -> DataFrame:
+    """Typed benchmarks from raw rows, with a quarantine of
+    refusals; written."""
     out = _out(spark, "load_benchmarks", folder, out_dir)
     return loads.load_benchmarks(read_hr(spark, folder), out)
 
 
 def load_benchmarks_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw benchmark rows the load refuses, one row per reason."""
     hr = read_hr(spark, folder)
     return ingest.load_benchmarks_rejects(hr.raw_benchmarks, hr.job_roles,
                                           hr.locations)
@@ -363,23 +440,27 @@ def load_benchmarks_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_hires(spark: SparkSession, folder: str,
                      out_dir: str | None = None) -> DataFrame:
+    """Existing employees plus accepted raw rows as new hires; written."""
     out = _out(spark, "append_new_hires", folder, out_dir)
     return loads.append_new_hires(read_hr(spark, folder), out)
 
 
 def append_new_ratings(spark: SparkSession, folder: str,
                        out_dir: str | None = None) -> DataFrame:
+    """Existing ratings plus accepted raw rating rows; written."""
     out = _out(spark, "append_new_ratings", folder, out_dir)
     return loads.append_new_ratings(read_hr(spark, folder), out)
 
 
 def build_location_dimension(spark: SparkSession, folder: str,
                              out_dir: str | None = None) -> DataFrame:
+    """A location dimension from raw location spellings; written."""
     out = _out(spark, "build_location_dimension", folder, out_dir)
     return loads.build_location_dimension(read_hr(spark, folder), out)
 
 
 def unknown_dimension_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw role and location spellings that match no dimension row."""
     hr = read_hr(spark, folder)
     return ingest.unknown_dimension_names(hr.raw_employees, hr.raw_benchmarks,
                                           hr.job_roles, hr.locations)
@@ -430,11 +511,13 @@ def stream_load_ratings(spark: SparkSession, folder: str,
 
 def dashboard_refresh(spark: SparkSession, folder: str,
                       out_dir: str | None = None) -> DataFrame:
+    """Every dashboard output for the standard parameters, written."""
     out = _out(spark, "dashboard_refresh", folder, out_dir)
     return dashboard.dashboard_refresh(read_hr(spark, folder), out)
 
 
 def hr_snapshot_refresh(spark: SparkSession, folder: str,
                         out_dir: str | None = None) -> DataFrame:
+    """The nightly run: appends, validation and every report, written."""
     out = _out(spark, "hr_snapshot_refresh", folder, out_dir)
     return snapshot.hr_snapshot_refresh(read_hr(spark, folder), out)
