@@ -15,9 +15,14 @@ TABLE_NAMES = tuple(SCHEMAS)
 
 
 def scan_table(spark: SparkSession, name: str, path: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one HR table at ``path`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+               fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read one HR table at ``path`` with its declared schema, in any file
+    format Spark reads (``parquet``, ``orc``, ``csv``, ``json``); ``options``
+    go to the reader, such as ``header="true"`` for CSV. Names carry leading
+    and trailing spaces that matter, so CSV copies should be written and read
+    with ``ignoreLeadingWhiteSpace`` and ``ignoreTrailingWhiteSpace`` off."""
+    return (spark.read.schema(SCHEMAS[name]).format(fmt).options(**options)
+            .load(path))
 
 
 def table_path(folder: str, name: str) -> str:

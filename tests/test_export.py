@@ -30,3 +30,17 @@ def test_csv_bytes_and_read_back(spark):
     assert back['E "7", Jr'].Current_Compensation == ""
     export.write_csv(rows.limit(1), path, single_file=True)
     assert export.read_csv_text(spark, path).count() == 1
+
+
+def test_tables_read_back_from_csv_with_declared_schema(spark, small_dir):
+    from paylens.sources.tables import scan_table, table_path
+    employees = scan_table(spark, "employees",
+                           table_path(small_dir, "employees"))
+    path = os.path.join(tempfile.mkdtemp(prefix="paylens-scan-"), "emp")
+    keep = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+    employees.write.options(**keep).csv(path)
+    back = scan_table(spark, "employees", path, "csv", **keep)
+    assert back.schema == employees.schema
+    assert back.exceptAll(employees).count() == 0
+    assert employees.exceptAll(back).count() == 0
