@@ -134,6 +134,11 @@ def turnover_by_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.turnover_by_band(read_hr(spark, folder))
 
 
+def leaver_pay_gap_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Leavers' mean pay against active staff's per experience band."""
+    return reports.leaver_pay_gap_by_band(read_hr(spark, folder))
+
+
 def band_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Head count and mean pay per band and status of the all-status cohort."""
     hr = read_hr(spark, folder)

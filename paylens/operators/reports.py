@@ -409,3 +409,41 @@ JOIN locations l USING (location_id)
 WHERE e.active
 GROUP BY 1, 2
 """
+
+
+def leaver_pay_gap_by_band(hr: HRTables) -> DataFrame:
+    """Whether people leave from below their band's pay: per experience band
+    (null its own group) on the roster, active head count and mean pay,
+    leavers (inactive with a recorded exit) and their mean pay, and the gap
+    (leavers' mean minus active mean; null when either is missing)."""
+    pay = F.col("current_comp_inr")
+    active = F.col("active")
+    leaver = ~F.col("active") & F.col("last_working_day").isNotNull()
+    grouped = (roster(hr)
+               .groupBy(F.col("years_of_experience").alias("experience_band"))
+               .agg(count_where(active).alias("active_employees"),
+                    exact_mean(F.when(active, pay)).alias("active_avg_pay"),
+                    count_where(leaver).alias("leavers"),
+                    exact_mean(F.when(leaver, pay)).alias("leaver_avg_pay")))
+    return grouped.withColumn(
+        "pay_gap", F.col("leaver_avg_pay") - F.col("active_avg_pay"))
+
+
+LEAVER_PAY_GAP_BY_BAND_SQL = """
+WITH g AS (
+  SELECT e.years_of_experience AS experience_band,
+         count(*) FILTER (WHERE e.active) AS active_employees,
+         sum(e.current_comp_inr) FILTER (WHERE e.active)::DOUBLE
+           / count(e.current_comp_inr) FILTER (WHERE e.active)
+           AS active_avg_pay,
+         count(*) FILTER (WHERE NOT e.active
+                          AND e.last_working_day IS NOT NULL) AS leavers,
+         sum(e.current_comp_inr) FILTER (WHERE NOT e.active
+             AND e.last_working_day IS NOT NULL)::DOUBLE
+           / count(e.current_comp_inr) FILTER (WHERE NOT e.active
+             AND e.last_working_day IS NOT NULL) AS leaver_avg_pay
+  FROM employees e JOIN job_roles r USING (role_id)
+  JOIN locations l USING (location_id)
+  GROUP BY 1)
+SELECT *, leaver_avg_pay - active_avg_pay AS pay_gap FROM g
+"""

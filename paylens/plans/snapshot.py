@@ -29,6 +29,8 @@ REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
     "pay_range_by_role_location": reports.pay_range_by_role_location,
     "exits_by_month": reports.exits_by_month,
     "unlisted_bands": reports.unlisted_bands,
+    "turnover_by_band": reports.turnover_by_band,
+    "leaver_pay_gap_by_band": reports.leaver_pay_gap_by_band,
     "industry_gap": market.industry_gap,
     "compa_ratio": market.compa_ratio,
     "benchmark_coverage": market.benchmark_coverage,

@@ -37,6 +37,8 @@ CASES = [
     ("list_locations", jobs.list_locations, reports.LIST_LOCATIONS_SQL),
     ("unlisted_bands", jobs.unlisted_bands, reports.UNLISTED_BANDS_SQL),
     ("turnover_by_band", jobs.turnover_by_band, reports.TURNOVER_BY_BAND_SQL),
+    ("leaver_pay_gap_by_band", jobs.leaver_pay_gap_by_band,
+     reports.LEAVER_PAY_GAP_BY_BAND_SQL),
     ("band_status_profile", jobs.band_status_profile,
      reports.BAND_STATUS_PROFILE_SQL),
     ("band_profile", jobs.band_profile, reports.BAND_PROFILE_SQL),
