@@ -29,24 +29,6 @@ def names_equal(left: str | Column, right: str | Column) -> Column:
     return folded(left) == folded(right)
 
 
-def resolve_names(values: DataFrame, value_col: str, dim: DataFrame,
-                  dim_name_col: str, dim_id_col: str) -> DataFrame:
-    """Resolve distinct names against a dimension.
-
-    Returns one row per distinct non-null ``value_col`` with ``matches`` (how
-    many dimension rows carry an equal name) and ``match_id`` (the smallest
-    matching id). Only distinct names meet the collated comparison.
-    """
-    names = (values.select(F.col(value_col).alias("_name"))
-             .where(F.col("_name").isNotNull()).distinct())
-    dim_names = dim.select(F.col(dim_name_col).alias("_dim_name"),
-                           F.col(dim_id_col).alias("_dim_id"))
-    return (names.join(dim_names, names_equal("_name", "_dim_name"), "left")
-            .groupBy("_name")
-            .agg(F.count("_dim_id").alias("matches"),
-                 F.min("_dim_id").alias("match_id")))
-
-
 # Largest resolved-spelling table that is broadcast; beyond it the lookup
 # is a shuffle join.
 MAX_BROADCAST_SPELLINGS = 250_000
@@ -101,13 +83,6 @@ def attach_matches(df: DataFrame, lookups) -> DataFrame:
     return out
 
 
-def attach_match(df: DataFrame, column: str, dim: DataFrame, dim_name_col: str,
-                 dim_id_col: str, prefix: str) -> DataFrame:
-    """``attach_matches`` for a single name column."""
-    return attach_matches(df, [(column, dim, dim_name_col, dim_id_col,
-                                prefix)])
-
-
 def fold_sql(expr: str) -> str:
     """DuckDB text of the same comparison key, for reference SQL in tests:
     lower case with accents removed (``ø`` has no decomposition, so it is
