@@ -72,7 +72,8 @@ def table_root(spark: SparkSession) -> str:
 
 def source_tag(folder: str) -> str:
     """A short, stable name for an input folder, to keep outputs apart."""
-    base = os.path.basename(folder.rstrip("/")) or "root"
+    folder = folder.rstrip("/") or "/"
+    base = os.path.basename(folder) or "root"
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:8]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
     return f"{safe}-{digest}"
