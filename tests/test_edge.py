@@ -186,3 +186,32 @@ def test_with_ratings_by_id_keeps_one_row_per_rating(hr):
     left = roster.roster(hr).select("employee_id", "name")
     merged = roster.with_ratings(left, roster.rating_gap(hr), "employee_id")
     assert merged.count() == 7
+
+
+def test_bonus_report_column_and_kind_case(hr):
+    eligible = benefits.benefit_eligible(seven_rows(hr))
+    impact = benefits.financial_impact(
+        benefits.benefit_percent(eligible, "BONUS"), "Bonus")
+    report = benefits.financial_report(impact, "bonus")
+    assert report.columns == ["position", "Metric", "Bonus_Scenario"]
+    assert ({tuple(r) for r in benefits.benefit_cost(hr, "BONUS").collect()}
+            == {tuple(r) for r in benefits.benefit_cost(hr).collect()})
+
+
+def test_per_name_raise_table_with_a_repeated_name_fails(spark, hr):
+    from pyspark.errors import PySparkException
+    table = spark.createDataFrame([("E1", 5.0), ("E1", 7.0)],
+                                  "name string, percent double")
+    raised = raises.raise_by_employee(seven_rows(hr), table)
+    with pytest.raises(PySparkException):
+        raised.collect()
+
+
+def test_per_name_raise_applies_to_namesakes(spark, hr):
+    table = spark.createDataFrame([("Twin", 10.0)],
+                                  "name string, percent double")
+    rows = {(r.name, r.current_compensation): r.updated_compensation
+            for r in raises.raise_by_employee(seven_rows(hr), table)
+            .collect()}
+    assert rows[("Twin", 200.0)] == 220.0 and rows[("Twin", 300.0)] == 330.0
+    assert rows[("E1", 100.75)] == 100.75
