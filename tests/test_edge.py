@@ -215,3 +215,29 @@ def test_per_name_raise_applies_to_namesakes(spark, hr):
             .collect()}
     assert rows[("Twin", 200.0)] == 220.0 and rows[("Twin", 300.0)] == 330.0
     assert rows[("E1", 100.75)] == 100.75
+
+
+def test_status_date_conflicts(hr):
+    from paylens.operators import quality
+    rows = {r.employee_id: r.issue
+            for r in quality.status_date_conflicts(hr).collect()}
+    assert rows == {5: "inactive_without_exit"}
+
+
+def test_unrated_employees(hr):
+    from paylens.operators import ratings
+    assert sorted(r.employee_id for r in
+                  ratings.unrated_employees(hr).collect()) == [5, 6, 7]
+
+
+def test_latest_rating_and_repeats(spark):
+    from paylens.operators import ratings
+    from tests.fixtures import RATINGS
+    hr = edge_tables(spark, employee_ratings=RATINGS + [(9, 1, 3, 3),
+                                                        (8, 1, 5, 4)])
+    latest = {r.employee_id: (r.rating_id, r.self_rating_l3q)
+              for r in ratings.latest_rating_per_employee(hr).collect()}
+    assert latest[1] == (9, 3) and latest[2] == (2, 4)
+    repeats = {r.employee_id: (r.rating_count, r.distinct_pairs)
+               for r in ratings.repeat_ratings_report(hr).collect()}
+    assert repeats == {1: (3, 2)}
