@@ -4,6 +4,7 @@ dimensions broadcast, filters and column pruning reaching the Parquet scan."""
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
@@ -13,12 +14,17 @@ from paylens import jobs
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "PythonUDF")
 
-PLANNED = ["turnover_rates", "dashboard_cohort", "raise_active",
-           "raise_cost_grid", "industry_gap", "compa_ratio",
-           "load_employees_rejects", "load_ratings_rejects",
-           "unknown_dimension_names", "rating_gap_by_role_location",
-           "pay_by_manager_rating", "financial_report", "benchmark_long",
-           "roster_with_ratings_by_id", "distinct_filter_values"]
+# Jobs that only read: their plans are checked without running them.
+WRITING = {"check_columns", "check_unique", "check_foreign_keys",
+           "data_quality_summary", "load_employees", "load_ratings",
+           "load_benchmarks", "append_new_hires", "append_new_ratings",
+           "build_location_dimension", "export_roster_csv",
+           "stream_load_employees", "stream_load_ratings",
+           "dashboard_refresh", "hr_snapshot_refresh"}
+PLANNED = sorted(name for name, fn in inspect.getmembers(jobs,
+                                                         inspect.isfunction)
+                 if fn.__module__ == jobs.__name__
+                 and not name.startswith("_") and name not in WRITING)
 
 
 def plan_text(df) -> str:
