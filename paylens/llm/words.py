@@ -9,6 +9,7 @@ taken after lower-casing A-Z only.
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def held_out(doc_id: Column) -> Column:
 def text_slices(texts: pa.Array, max_bytes: int):
     """Row ranges ``(first, end)`` of an Arrow text column that hold at most
     ``max_bytes`` of text each; a longer text forms a range of its own."""
-    sizes = pa.compute.binary_length(texts).fill_null(0).to_pylist()
+    sizes = pc.binary_length(texts).fill_null(0).to_pylist()
     first, total = 0, 0
     for row, size in enumerate(sizes):
         if total and total + size > max_bytes:
