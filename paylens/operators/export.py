@@ -59,7 +59,9 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     out = rows.toDF(*CSV_HEADER)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # Without a comment mark the writer would quote fields that start with #.
+    out.write.mode("overwrite").options(**CSV_OPTIONS, comment="\u0001").csv(
+        path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -139,29 +139,33 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.select("seq", F.explode("reasons").alias("reason"))
 
 
-def _number(rows: DataFrame, id_col: str, start, in_order: bool):
+def _number(rows: DataFrame, id_col: str, start, in_order: bool,
+            stored: bool):
     if in_order:
-        return number_in_order(rows, id_col, start)
+        return number_in_order(rows, id_col, start, stored)
     return assign_dense_ids(rows, "seq", id_col, start)
 
 
 def number_employees(rows: DataFrame, start=0,
-                     in_order: bool = False) -> DataFrame:
+                     in_order: bool = False,
+                     stored: bool = False) -> DataFrame:
     """Employee ids ``start + 1 ...`` by ``seq``. ``in_order`` says the rows
     still have the partitioning and order of ``check_employee_rows``."""
-    return _number(rows, "employee_id", start, in_order).select(
+    return _number(rows, "employee_id", start, in_order, stored).select(
         "employee_id", "seq", *EMPLOYEE_COLUMNS[1:])
 
 
 def number_ratings(rows: DataFrame, start=0,
-                   in_order: bool = False) -> DataFrame:
-    return _number(rows, "rating_id", start, in_order).select(
+                   in_order: bool = False,
+                   stored: bool = False) -> DataFrame:
+    return _number(rows, "rating_id", start, in_order, stored).select(
         "rating_id", "seq", *RATING_COLUMNS[1:])
 
 
 def number_benchmarks(rows: DataFrame, start=0,
-                      in_order: bool = False) -> DataFrame:
-    numbered = _number(rows, "benchmark_id", start, in_order)
+                      in_order: bool = False,
+                      stored: bool = False) -> DataFrame:
+    numbered = _number(rows, "benchmark_id", start, in_order, stored)
     return numbered.select(F.col("benchmark_id").cast("int"), "seq",
                            *BENCHMARK_COLUMNS[1:])
 

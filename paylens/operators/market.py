@@ -180,15 +180,17 @@ def benchmark_coverage(hr: HRTables) -> DataFrame:
                   count_where(F.col("active")).alias("active_employees")))
     bench = (hr.industry_benchmarks.groupBy("role_id", "location_id")
              .agg(F.count(F.lit(1)).alias("benchmark_rows"),
-                  F.count_distinct("average_compensation_inr")
-                  .alias("distinct_amounts")))
+                  F.collect_set("average_compensation_inr")
+                  .alias("amounts")))
     joined = staff.join(bench, ["role_id", "location_id"], "left")
+    # Ids that share a name are one pair, with the amounts of all of them.
     per_pair = (joined.groupBy("role_name", "location_name")
                 .agg(F.sum("employees").alias("employees"),
                      F.sum("active_employees").alias("active_employees"),
                      F.coalesce(F.sum("benchmark_rows"), F.lit(0))
                      .alias("benchmark_rows"),
-                     F.coalesce(F.max("distinct_amounts"), F.lit(0))
+                     F.size(F.array_distinct(F.flatten(
+                         F.collect_list("amounts")))).cast("long")
                      .alias("distinct_amounts")))
     status = (F.when(F.col("distinct_amounts") == 0, F.lit("missing"))
               .when(F.col("distinct_amounts") >= 2, F.lit("conflicting"))

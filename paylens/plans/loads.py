@@ -23,7 +23,7 @@ def load_employees(hr: HRTables, out: str) -> DataFrame:
                                          hr.locations).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/employees_quarantine")
     return write_table(ingest.number_employees(ingest.accepted(checked),
-                                               in_order=True),
+                                               in_order=True, stored=True),
                        f"{out}/employees")
 
 
@@ -33,7 +33,7 @@ def load_ratings(hr: HRTables, out: str) -> DataFrame:
                                        ).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/ratings_quarantine")
     return write_table(ingest.number_ratings(ingest.accepted(checked),
-                                             in_order=True),
+                                             in_order=True, stored=True),
                        f"{out}/employee_ratings")
 
 
@@ -43,18 +43,20 @@ def load_benchmarks(hr: HRTables, out: str) -> DataFrame:
                                           hr.locations).checkpoint(eager=True)
     write_table(ingest.rejected(checked), f"{out}/benchmarks_quarantine")
     return write_table(ingest.number_benchmarks(ingest.accepted(checked),
-                                                in_order=True),
+                                                in_order=True, stored=True),
                        f"{out}/industry_benchmarks")
 
 
 def _append(spark: SparkSession, existing: DataFrame, columns: list[str],
             id_col: str, raw: DataFrame, check, number, table: str,
             quarantine: str) -> DataFrame:
-    if not path_exists(spark, table):
+    # The first copy of the existing rows is complete only with its success
+    # marker; what an interrupted run left is written again.
+    first_copy = f"{table}/load_batch=b0-initial"
+    if not path_exists(spark, f"{first_copy}/_SUCCESS"):
         (existing.select(*columns)
          .withColumn("source_seq", F.lit(None).cast("long"))
-         .withColumn("load_batch", F.lit("b0-initial"))
-         .write.partitionBy("load_batch").mode("append").parquet(table))
+         .write.mode("overwrite").parquet(first_copy))
     current = spark.read.parquet(table)
     loaded = (current.where(F.col("source_seq").isNotNull())
               .select(F.col("source_seq").alias("seq")))
@@ -62,7 +64,7 @@ def _append(spark: SparkSession, existing: DataFrame, columns: list[str],
     # are numbered without another shuffle.
     fresh = check(raw.join(loaded, "seq", "left_anti")).checkpoint(eager=True)
     start = current.agg(F.max(id_col)).first()[0] or 0
-    new_rows = number(ingest.accepted(fresh), start, True)
+    new_rows = number(ingest.accepted(fresh), start, True, True)
     (new_rows.select(*columns, F.col("seq").alias("source_seq"),
                      F.lit(batch_label()).alias("load_batch"))
      .write.partitionBy("load_batch").mode("append").parquet(table))
@@ -91,6 +93,18 @@ def append_new_ratings(hr: HRTables, out: str) -> DataFrame:
                    f"{out}/ratings_quarantine")
 
 
+def append_benchmarks(hr: HRTables, out: str) -> DataFrame:
+    """Existing market benchmarks plus accepted raw rows. A pair of role and
+    location may then have several amounts, which ``benchmark_coverage``
+    reports as conflicting."""
+    return _append(hr.spark, hr.industry_benchmarks, ingest.BENCHMARK_COLUMNS,
+                   "benchmark_id", hr.raw_benchmarks,
+                   lambda raw: ingest.check_benchmark_rows(
+                       raw, hr.job_roles, hr.locations),
+                   ingest.number_benchmarks, f"{out}/industry_benchmarks",
+                   f"{out}/benchmarks_quarantine")
+
+
 def build_location_dimension(hr: HRTables, out: str) -> DataFrame:
     return write_table(ingest.build_location_dimension(hr.raw_employees),
                        f"{out}/locations")

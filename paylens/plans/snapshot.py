@@ -1,8 +1,7 @@
 """The nightly refresh: load raw inserts, validate, rebuild reports.
 
-1. Raw employee and rating rows are appended to the roster and ratings as
-   new rows (a rerun adds nothing); raw benchmark rows replace the market
-   table when any of them is accepted.
+1. Accepted raw employee, rating and benchmark rows are appended to their
+   tables; existing rows stay and a rerun adds nothing.
 2. The merged tables are checked by all four quality checks in one job.
 3. Every report table is rebuilt from the merged tables and written.
 """
@@ -13,11 +12,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paylens.operators import market, quality, ratings, reports
 from paylens.plans import loads
-from paylens.plans.storage import table_counts, write_table, write_tables
+from paylens.plans.storage import table_counts, write_tables
 from paylens.sources.tables import HRTables
 
 REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
@@ -33,6 +31,7 @@ REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
     "leaver_pay_gap_by_band": reports.leaver_pay_gap_by_band,
     "industry_gap": market.industry_gap,
     "compa_ratio": market.compa_ratio,
+    "compa_ratio_by_rating": market.compa_ratio_by_rating,
     "benchmark_coverage": market.benchmark_coverage,
     "approx_pay_quantiles": market.approx_pay_quantiles,
     "rating_gap_by_role_location": ratings.rating_gap_by_role_location,
@@ -54,16 +53,9 @@ def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=3) as pool:
         hires = pool.submit(loads.append_new_hires, hr, tables)
         rated = pool.submit(loads.append_new_ratings, hr, tables)
-        market = pool.submit(loads.load_benchmarks, hr, f"{out}/market_load")
+        priced = pool.submit(loads.append_benchmarks, hr, tables)
         employees, rating_rows = hires.result(), rated.result()
-        fresh_market = market.result()
-    has_market = fresh_market.select("benchmark_id").limit(1).count() > 0
-    benchmarks = (fresh_market.select(*[c for c in fresh_market.columns
-                                        if c != "seq"])
-                  if has_market else hr.industry_benchmarks)
-    benchmarks = write_table(benchmarks.select(
-        "benchmark_id", "role_id", "location_id",
-        F.col("average_compensation_inr")), f"{tables}/industry_benchmarks")
+        benchmarks = priced.result()
     merged = hr.replace(employees=employees, employee_ratings=rating_rows,
                         industry_benchmarks=benchmarks)
     paths = {"employees": f"{tables}/employees",

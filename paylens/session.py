@@ -66,7 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def table_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables when no folder is given."""
+    """Folder under which jobs write their tables when no folder is given.
+
+    Raises when ``spark.sql.warehouse.dir`` was not set: Spark's default is a
+    folder that only one machine can see.
+    """
+    if not spark.sparkContext.getConf().get("spark.sql.warehouse.dir"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at "
+                           "shared storage or pass an output folder")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
