@@ -41,7 +41,7 @@ class FMIndex:
         n = len(text)
         self.depth = depth
         rank, width = text.astype(np.int64), 1
-        at_depth = np.zeros(n, np.int64)
+        at_depth = None
         while True:
             # Ranks by the first ``width`` words; two overlapping ranks order
             # by the first ``depth`` words once they reach that far.
@@ -56,6 +56,8 @@ class FMIndex:
             width *= 2
             if new[-1] == n - 1:
                 break
+        if at_depth is None:  # fewer words already tell all suffixes apart
+            at_depth = rank
         self.suffixes = order
         before = text[order - 1]
         n_bits = max(1, int(text.max()).bit_length())

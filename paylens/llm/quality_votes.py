@@ -29,7 +29,7 @@ BUCKETS = 1 << 11
 DIMENSIONS = 48
 NEIGHBOURS = 15
 MAX_EXAMPLES = 5000
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 THRESHOLD = 0.3
 
 

@@ -19,6 +19,8 @@ instead, so no shard gathers a frequent passage's surroundings.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -37,6 +39,8 @@ MAP_BITS = 1 << 27
 # Stretches per shard; one takes about 27 words.
 SHARD_STRETCHES = 60_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Room for a word's place in its document.
+PLACE_BITS = np.uint64((1 << 30) - 1)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -49,16 +53,22 @@ def anchored(words: list[bytes]):
     n_windows = len(words) - WINDOW + 1
     if n_windows < 1:
         return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64,
-                         len(words))
+    # 32 bits per word are enough: unequal anchors that collide cost time only.
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     n_grams = len(words) - ANCHOR_WORDS + 1
     grams = np.zeros(n_grams, np.uint64)
     for place in range(ANCHOR_WORDS):
         grams = (grams ^ hashes[place:place + n_grams]) * MIXER
         grams ^= grams >> np.uint64(29)
-    inside = WINDOW - ANCHOR_WORDS + 1
-    at = np.arange(n_windows) + np.lib.stride_tricks.sliding_window_view(
-        grams, inside).argmin(axis=1)
+    # The smallest hash in each window, with its place in the low bits; the
+    # minimum over a range comes from two overlapping ranges of half its size.
+    smallest = (grams & ~PLACE_BITS) | np.arange(n_grams, dtype=np.uint64)
+    width, inside = 1, WINDOW - ANCHOR_WORDS + 1
+    while width < inside:
+        step = min(width, inside - width)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        width += step
+    at = (smallest & PLACE_BITS).astype(np.int64)
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     return grams[at[first]], first, np.append(first[1:], n_windows)
 

@@ -24,8 +24,8 @@ from .words import text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-SLICE_BYTES = 1 << 22
-CACHED_PIECES = 400_000
+SLICE_BYTES = 1 << 20
+CACHED_PIECES = 100_000
 
 PARQUET_LAYOUT = {
     "compression": "zstd",
@@ -59,8 +59,14 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
+        self.line = int.from_bytes(self._ids(["\n"])[0], "little")
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(encoded.ids, "<u4").tobytes() for encoded in
+                self.tokenizer.encode_batch_fast(
+                    texts, add_special_tokens=False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
         pieces = []
@@ -75,11 +81,19 @@ class PieceEncoder:
         if len(known) > CACHED_PIECES:
             known.clear()
         new = {piece for own in pieces for piece in own if piece not in known}
-        extra = {}
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(
-                list(new), add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            (known if len(piece) < 40 else extra)[piece] = ids
+        # Words are encoded together, one per line, and parted at the line
+        # breaks; what holds other white space or special tokens, alone.
+        words = [piece for piece in new
+                 if len(piece) < 40 and piece.isprintable() and piece.strip()
+                 and " " not in piece[1:]]
+        alone = list(new.difference(words))
+        extra = dict(zip(alone, self._ids(alone)))
+        joined = self._ids(["\n".join(words)])[0]
+        breaks = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == self.line)
+        starts = np.append(0, breaks + 4).tolist()
+        for piece, start, end in zip(words, starts,
+                                     [*breaks.tolist(), len(joined)]):
+            known[piece] = joined[start:end]
         return [b"".join([known[piece] if piece in known else extra[piece]
                           for piece in own]) for own in pieces]
 
