@@ -36,30 +36,44 @@ PARQUET_LAYOUT = {
     "parquet.page.row.count.limit": "2000",
 }
 
-# Space with white space on both sides: the only place where cutting a text
-# before a space could change how a byte-level tokenizer splits it.
-INNER_SPACE = re.compile(r"\s \s")
+# White space of which a byte-level tokenizer makes pieces longer than one
+# character; elsewhere it parts a text at every single one.
+LONG_SPACE = re.compile(r"\s{3}|\s\s\Z")
+LONGEST_CACHED = 40
+# How byte-level models write a space.
+SPACE_LETTER = "\u0120"
 
 # Encoders by tokenizer definition; a worker process keeps its own.
 _encoders: dict[str, PieceEncoder] = {}
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of frequent pieces.
+    """Encodes texts word by word and remembers the ids of words.
 
-    A byte-level tokenizer never joins a space to the word before it, so a
-    text can be cut before every single space. Texts that hold longer runs of
-    white space or special tokens are encoded in one piece.
+    A byte-level tokenizer never joins a space or line break to the word
+    before it, so a text can be cut before each of them. Texts that hold longer
+    runs of white space or special tokens are encoded in one piece.
+
+    A remembered word that starts with a line break stands for itself; any
+    other stands for a space and the word.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # The same model for a list of words that need no further splitting.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = CharDelimiterSplit("\n")
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.opens_word[[number for token, number in vocabulary.items()
+                         if token.startswith(SPACE_LETTER)]] = True
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
-        self.line = int.from_bytes(self._ids(["\n"])[0], "little")
+        self.space, self.line = self._ids([" ", "\n"])
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -67,35 +81,55 @@ class PieceEncoder:
                 self.tokenizer.encode_batch_fast(
                     texts, add_special_tokens=False)]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of ASCII letters. With the space before it, such a
+        word is one unit of the model, which writes the space as a letter."""
+        encoded = self.letters.encode_batch_fast(
+            ["\n".join([SPACE_LETTER + word for word in words])],
+            add_special_tokens=False)[0]
+        numbers = np.array(encoded.ids, "<u4")
+        ids = numbers.tobytes()
+        starts = (4 * np.flatnonzero(self.opens_word[numbers])).tolist()
+        for word, start, end in zip(words, starts, [*starts[1:], len(ids)]):
+            self.known[word] = ids[start:end]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode printable words together, one per line, and part the ids at
+        the line breaks."""
+        ids = self._ids(["".join([word if word[0] == "\n" else "\n " + word
+                                  for word in words])])[0]
+        line = int.from_bytes(self.line, "little")
+        starts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == line)
+                  ).tolist()
+        for word, start, end in zip(words, starts, [*starts[1:], len(ids)]):
+            self.known[word] = ids[start if word[0] == "\n" else start + 4:end]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        pieces = []
-        for text in texts:
-            if INNER_SPACE.search(text) or any(
-                    token in text for token in self.special):
-                pieces.append([text])
-            else:
-                first, *rest = text.split(" ")
-                pieces.append([first, *[" " + piece for piece in rest]])
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
         known = self.known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = {piece for own in pieces for piece in own if piece not in known}
-        # Words are encoded together, one per line, and parted at the line
-        # breaks; what holds other white space or special tokens, alone.
-        words = [piece for piece in new
-                 if len(piece) < 40 and piece.isprintable() and piece.strip()
-                 and " " not in piece[1:]]
-        alone = list(new.difference(words))
-        extra = dict(zip(alone, self._ids(alone)))
-        joined = self._ids(["\n".join(words)])[0]
-        breaks = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == self.line)
-        starts = np.append(0, breaks + 4).tolist()
-        for piece, start, end in zip(words, starts,
-                                     [*breaks.tolist(), len(joined)]):
-            known[piece] = joined[start:end]
-        return [b"".join([known[piece] if piece in known else extra[piece]
-                          for piece in own]) for own in pieces]
+        known.update({"": self.space, "\n": self.line})
+        # The first word counts as the start of a line, whose break is dropped.
+        split = [None if LONG_SPACE.search("\n" + text)
+                 or any(token in text for token in self.special)
+                 else ("\n" + text).replace("\n", " \n")[1:].split(" ")
+                 for text in texts]
+        new = set().union(*filter(None, split)).difference(known)
+        plain = [word for word in new if len(word) < LONGEST_CACHED
+                 and word.removeprefix("\n").isprintable()]
+        letters = [word for word in plain if word.isascii() and word.isalpha()]
+        self._learn_letters(letters)
+        self._learn(list(set(plain).difference(letters)))
+        alone = list(new.difference(plain))
+        known.update(zip(alone, self._ids(
+            [word if word[0] == "\n" else " " + word for word in alone])))
+        encoded = [self._ids([text])[0] if words is None
+                   else b"".join(map(known.__getitem__, words))[len(self.line):]
+                   for text, words in zip(texts, split)]
+        for word in alone:
+            del known[word]
+        return encoded
 
 
 def encode_documents(docs: DataFrame, definition: str,

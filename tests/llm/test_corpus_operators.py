@@ -183,6 +183,22 @@ def test_tokens_equal_the_library(spark, odd_texts, tmp_path):
         start += len(ids)
 
 
+def test_remembered_words_encode_like_whole_texts():
+    """Made-up texts with runs of white space, marks and special tokens."""
+    encoder = token_files.PieceEncoder(token_files.tokenizer_definition())
+    parts = ["a", "b'c", "Ab", "12", ".", "\u00e9", "x" * 45, " ", " ", " ",
+             "  ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u00ad",
+             "\u2028", "<|endoftext|>"]
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(parts, k=choose.randrange(10)))
+             for _ in range(5000)]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids
+             for text in texts]
+    for _ in range(2):  # with new and with remembered words
+        assert [np.frombuffer(ids, "<u4").tolist()
+                for ids in encoder.encode(texts)] == whole
+
+
 def test_language_and_quality_on_held_out_rows(spark, small_dir):
     lang = {row.doc_id: row.lang for row in spark.read.parquet(
         os.path.join(small_dir, "documents.parquet")).collect()}
