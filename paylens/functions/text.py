@@ -62,6 +62,14 @@ def rupees_lakh(col: str | Column) -> Column:
     return F.concat(F.lit("₹"), fixed(_c(col) / 1e5, 2), F.lit(" L"))
 
 
+def rupees_grouped(col: str | Column) -> Column:
+    """'₹1,234,567' from a decimal: whole rupees (ties to even) in groups of
+    three digits; the minus of a negative amount follows the sign."""
+    whole = F.bround(_c(col), 0)
+    return F.concat(F.lit("₹"), F.call_function(
+        "format_number", whole, F.lit("#,##0")))
+
+
 def percent_text(col: str | Column, places: int) -> Column:
     """'12.5%' with ``places`` decimals."""
     return F.concat(fixed(col, places), F.lit("%"))

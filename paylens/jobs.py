@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import (benefits, export, ingest, market, quality,
-                               raises, ratings, reports, roster)
+from paylens.operators import (benefits, export, ingest, market, peers,
+                               quality, raises, ratings, reports, roster,
+                               scenarios)
 from paylens.plans import dashboard, loads, snapshot
 from paylens.session import (checkpoint_root, job_output_dir, new_run_id,
                              source_tag)
@@ -192,6 +193,23 @@ def pay_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return raises.pay_kpis(_raised(spark, folder))
 
 
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The five headline figures at +10% as card texts."""
+    return raises.kpi_cards(_raised(spark, folder))
+
+
+def individual_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """Raises by employee name and fixed grants over the whole roster, every
+    figure of the scenario as a row."""
+    cohort = roster.dashboard_cohort(read_hr(spark, folder), "all", ())
+    return scenarios.individual_scenario(cohort)
+
+
+def peer_pay_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active employee's pay position among peers."""
+    return peers.peer_pay_position(read_hr(spark, folder))
+
+
 def location_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current and raised pay per location for the cohort at +10%."""
     return raises.location_pay(_raised(spark, folder))
@@ -255,6 +273,14 @@ def compa_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return market.compa_ratio(read_hr(spark, folder))
 
 
+def raise_to_market(spark: SparkSession, folder: str,
+                    out_dir: str | None = None) -> DataFrame:
+    """Cost of lifting active staff to the market amount; the raises are
+    written per employee."""
+    return loads.raise_to_market(read_hr(spark, folder), _out(
+        spark, "raise_to_market", folder, out_dir))
+
+
 def compa_ratio_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean compa-ratio and below-market count per manager rating."""
     return market.compa_ratio_by_rating(read_hr(spark, folder))

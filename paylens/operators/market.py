@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.numeric import count_where, exact_mean
+from paylens.functions.numeric import count_where, exact_mean, percent_of
 from paylens.functions.text import millions, millions_label
 from paylens.operators.ratings import latest_rating_per_employee
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES,
@@ -171,6 +171,47 @@ WHERE e.active AND e.current_comp_inr IS NOT NULL
 """
 
 
+def market_raises(rated: DataFrame) -> DataFrame:
+    """The ``compa_ratio`` rows paid below the market amount, with the raise
+    that lifts them exactly to it."""
+    return (rated.where(F.col("current_comp_inr") < F.col("benchmark"))
+            .select("employee_id", "current_comp_inr",
+                    F.col("benchmark").alias("raised_comp_inr")))
+
+
+def market_raise_cost(rated: DataFrame) -> DataFrame:
+    """What ``market_raises`` cost per role and location, beside the pay of
+    all ``compa_ratio`` rows there."""
+    missing = F.greatest(F.col("benchmark") - F.col("current_comp_inr"),
+                         F.lit(0).cast("decimal(16,2)"))
+    return (rated.groupBy("role_name", "location_name")
+            .agg(F.count(F.lit(1)).alias("employees"),
+                 count_where(F.col("current_comp_inr") < F.col("benchmark"))
+                 .alias("raised_employees"),
+                 F.sum("current_comp_inr").cast("decimal(25,2)")
+                 .alias("total_current"),
+                 F.sum(missing).cast("decimal(25,2)")
+                 .alias("additional_cost"))
+            .withColumn("percent_increase", percent_of(
+                F.col("additional_cost").cast("double"),
+                F.col("total_current").cast("double"))))
+
+
+RAISE_TO_MARKET_SQL = f"""
+SELECT role_name, location_name, count(*) AS employees,
+       count(*) FILTER (current_comp_inr < benchmark) AS raised_employees,
+       sum(current_comp_inr)::DECIMAL(25,2) AS total_current,
+       coalesce(sum(benchmark - current_comp_inr)
+                FILTER (current_comp_inr < benchmark), 0)::DECIMAL(25,2)
+         AS additional_cost,
+       CASE WHEN sum(current_comp_inr) = 0 THEN 0 ELSE
+         coalesce(sum(benchmark - current_comp_inr)
+                  FILTER (current_comp_inr < benchmark), 0)::DOUBLE
+         / sum(current_comp_inr)::DOUBLE * 100 END AS percent_increase
+FROM ({COMPA_RATIO_SQL}) GROUP BY role_name, location_name
+"""
+
+
 def benchmark_coverage(hr: HRTables) -> DataFrame:
     """Per staffed role and location: head counts, benchmark rows, distinct
     amounts and a status of ok, missing or conflicting."""

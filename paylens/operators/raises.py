@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numeric import (sum_or_zero, uplift_double,
                                        uplift_exact)
+from paylens.functions.text import rupees_grouped
 from paylens.operators.roster import DASHBOARD_COHORT_SQL, roster
 from paylens.sources.tables import HRTables
 
@@ -142,6 +143,41 @@ def pay_kpis(raised: DataFrame) -> DataFrame:
                         - F.col("total_current")))
 
 
+def kpi_cards(raised: DataFrame) -> DataFrame:
+    """The five headline figures as card texts: ``position``, ``Metric``,
+    ``Value`` and ``Delta``, the change that the raise brings.
+
+    Pay has two decimal places, so it is summed as exact decimals and rounded
+    only when written. An empty cohort has totals of 0 and no means.
+    """
+    current = F.col("current_compensation").cast("decimal(17,2)")
+    updated = F.col("updated_compensation").cast("decimal(17,2)")
+    sums = raised.agg(F.count(F.lit(1)).alias("n"),
+                      sum_or_zero(current).alias("current"),
+                      sum_or_zero(updated).alias("updated"),
+                      F.count(current).alias("n_paid"))
+
+    def mean(total):
+        return F.try_divide(total, F.col("n_paid").cast("decimal(12,0)"))
+
+    none = F.lit(None).cast("string")
+    change = F.col("updated") - F.col("current")
+    cards = [("Total Employees", F.col("n").cast("string"), none),
+             ("Total Current Compensation", rupees_grouped("current"), none),
+             ("Total Updated Compensation", rupees_grouped("updated"),
+              rupees_grouped(change)),
+             ("Avg. Current Compensation",
+              rupees_grouped(mean(F.col("current"))), none),
+             ("Avg. Updated Compensation",
+              rupees_grouped(mean(F.col("updated"))),
+              rupees_grouped(mean(change)))]
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(position).alias("position"),
+                 F.lit(metric).alias("Metric"), value.alias("Value"),
+                 delta.alias("Delta"))
+        for position, (metric, value, delta) in enumerate(cards, start=1)])))
+
+
 def location_pay(raised: DataFrame) -> DataFrame:
     """Mean current and raised pay per location."""
     return raised.groupBy("location").agg(

@@ -26,9 +26,13 @@ class DashboardParams:
     band: str | None = None
     percent: float = 10
     location_percents: Mapping[str, float] | None = None
+    # Raises per employee as a (name, percent) table; replaces the other two.
+    name_percents: DataFrame | None = None
     benefit_kind: str = "stock"
     benefit_percents: Mapping[str, float] = field(
         default_factory=lambda: dict(benefits.DEFAULT_PERCENTS))
+    # Fixed amounts per role; they replace the percents.
+    benefit_amounts: Mapping[str, float] | None = None
     benefit_role: str | None = None
     benefit_location: str | None = None
     vesting_years: float = 2
@@ -43,7 +47,9 @@ def dashboard_refresh(hr: HRTables, out: str,
     p = params or DashboardParams()
     cohort = write_table(dashboard_cohort(hr, p.status, p.roles, p.locations,
                                           p.band), f"{out}/cohort")
-    if p.location_percents is not None:
+    if p.name_percents is not None:
+        raised = raises.raise_by_employee(cohort, p.name_percents)
+    elif p.location_percents is not None:
         raised = raises.raise_by_location(cohort, p.location_percents)
     else:
         raised = raises.raise_cohort(cohort, p.percent)
@@ -55,8 +61,11 @@ def dashboard_refresh(hr: HRTables, out: str,
     versus = market.cohort_vs_industry(cohort, gap, p.roles, p.locations)
     eligible = benefits.benefit_eligible(cohort, p.benefit_role,
                                          p.benefit_location)
-    revised = benefits.benefit_percent(eligible, p.benefit_kind,
-                                       p.benefit_percents)
+    if p.benefit_amounts is not None:
+        revised = benefits.benefit_fixed(eligible, p.benefit_amounts)
+    else:
+        revised = benefits.benefit_percent(eligible, p.benefit_kind,
+                                           p.benefit_percents)
     impact = benefits.financial_impact(revised, p.benefit_kind,
                                        p.vesting_years, p.revenue)
     outputs: dict[str, DataFrame] = {
@@ -72,7 +81,8 @@ def dashboard_refresh(hr: HRTables, out: str,
         "financial_report": benefits.financial_report(impact,
                                                       p.benefit_kind),
         "export_rows": export.export_rows(
-            raised, p.location_percents is not None or p.percent != 0),
+            raised, p.name_percents is not None
+            or p.location_percents is not None or p.percent != 0),
     }
     paths = {"cohort": f"{out}/cohort", "raised": f"{out}/raised"}
     report_paths = {name: f"{out}/{name}" for name in outputs}

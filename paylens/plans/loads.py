@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import ingest, quality
+from paylens.operators import ingest, market, quality
 from paylens.plans.storage import batch_label, write_table
 from paylens.session import path_exists
 from paylens.sources.tables import HRTables
@@ -105,6 +105,14 @@ def append_benchmarks(hr: HRTables, out: str) -> DataFrame:
                    f"{out}/benchmarks_quarantine")
 
 
+def raise_to_market(hr: HRTables, out: str) -> DataFrame:
+    """Write the raises that lift active staff to the market amount; return
+    their cost per role and location."""
+    rated = market.compa_ratio(hr)
+    write_table(market.market_raises(rated), f"{out}/market_raises")
+    return market.market_raise_cost(rated)
+
+
 def build_location_dimension(hr: HRTables, out: str) -> DataFrame:
     return write_table(ingest.build_location_dimension(hr.raw_employees),
                        f"{out}/locations")

@@ -8,8 +8,8 @@ import os
 import pytest
 
 from paylens import jobs
-from paylens.operators import (benefits, export, ingest, market, quality,
-                               raises, ratings, reports, roster)
+from paylens.operators import (benefits, export, ingest, market, peers,
+                               quality, raises, ratings, reports, roster)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     ("cohort_vs_industry", jobs.cohort_vs_industry,
      market.COHORT_VS_INDUSTRY_SQL),
     ("benchmark_long", jobs.benchmark_long, market.BENCHMARK_LONG_SQL),
+    ("peer_pay_position", jobs.peer_pay_position,
+     peers.PEER_PAY_POSITION_SQL),
+    ("raise_to_market", jobs.raise_to_market, market.RAISE_TO_MARKET_SQL),
     ("compa_ratio", jobs.compa_ratio, market.COMPA_RATIO_SQL),
     ("compa_ratio_by_rating", jobs.compa_ratio_by_rating,
      market.COMPA_RATIO_BY_RATING_SQL),
