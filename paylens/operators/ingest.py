@@ -58,6 +58,11 @@ def in_seq_order(df: DataFrame) -> DataFrame:
             .sortWithinPartitions("seq"))
 
 
+def _unique(df: DataFrame, ordered: bool) -> DataFrame:
+    """One row per ``seq``; in order only where rows will be numbered."""
+    return in_seq_order(df) if ordered else df.distinct()
+
+
 def _dimension_lookups(roles: DataFrame, locations: DataFrame):
     return [("role_name", roles, "role_name", "role_id", "role"),
             ("location_name", locations, "location_name", "location_id",
@@ -70,10 +75,11 @@ def _reasons(*pairs) -> F.Column:
 
 
 def check_employee_rows(raw: DataFrame, roles: DataFrame,
-                        locations: DataFrame) -> DataFrame:
+                        locations: DataFrame,
+                        ordered: bool = True) -> DataFrame:
     """Typed employee columns plus ``reasons`` (empty when accepted)."""
-    df = in_seq_order(attach_matches(raw.select(*RAW_EMPLOYEE_FIELDS),
-                                     _dimension_lookups(roles, locations)))
+    df = _unique(attach_matches(raw.select(*RAW_EMPLOYEE_FIELDS),
+                                _dimension_lookups(roles, locations)), ordered)
     active, active_ok = parse_flag("active")
     pay, pay_ok = parse_money("current_comp_inr")
     exit_day, date_ok = parse_iso_date("last_working_day")
@@ -94,10 +100,12 @@ def check_employee_rows(raw: DataFrame, roles: DataFrame,
                      reasons.alias("reasons"))
 
 
-def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
+def check_rating_rows(raw: DataFrame, employees: DataFrame,
+                      ordered: bool = True) -> DataFrame:
     """Typed rating columns plus ``reasons`` (empty when accepted)."""
     lookup = [("name", employees, "name", "employee_id", "employee")]
-    df = in_seq_order(attach_matches(raw.select(*RAW_RATING_FIELDS), lookup))
+    df = _unique(attach_matches(raw.select(*RAW_RATING_FIELDS),
+                                lookup), ordered)
     hits = F.col("employee_matches")
     self_r, self_ok = parse_rating("self_rating_l3q")
     mgr_r, mgr_ok = parse_rating("manager_rating_l3q")
@@ -115,10 +123,11 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def check_benchmark_rows(raw: DataFrame, roles: DataFrame,
-                         locations: DataFrame) -> DataFrame:
+                         locations: DataFrame,
+                         ordered: bool = True) -> DataFrame:
     """Typed benchmark columns plus ``reasons`` (empty when accepted)."""
-    df = in_seq_order(attach_matches(raw.select(*RAW_BENCHMARK_FIELDS),
-                                     _dimension_lookups(roles, locations)))
+    df = _unique(attach_matches(raw.select(*RAW_BENCHMARK_FIELDS),
+                                _dimension_lookups(roles, locations)), ordered)
     amount, amount_ok = parse_money("average_compensation_inr")
     reasons = _reasons(
         ("unknown_role", F.col("role_matches") != 1),
@@ -179,7 +188,8 @@ def load_employees(raw: DataFrame, roles: DataFrame,
 
 def load_employees_rejects(raw: DataFrame, roles: DataFrame,
                            locations: DataFrame) -> DataFrame:
-    return rejected(check_employee_rows(raw, roles, locations))
+    return rejected(check_employee_rows(raw, roles, locations,
+                    ordered=False))
 
 
 def load_ratings(raw: DataFrame, employees: DataFrame) -> DataFrame:
@@ -189,7 +199,8 @@ def load_ratings(raw: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def load_ratings_rejects(raw: DataFrame, employees: DataFrame) -> DataFrame:
-    return rejected(check_rating_rows(raw, employees))
+    return rejected(check_rating_rows(raw, employees,
+                    ordered=False))
 
 
 def load_benchmarks(raw: DataFrame, roles: DataFrame,
@@ -201,7 +212,8 @@ def load_benchmarks(raw: DataFrame, roles: DataFrame,
 
 def load_benchmarks_rejects(raw: DataFrame, roles: DataFrame,
                             locations: DataFrame) -> DataFrame:
-    return rejected(check_benchmark_rows(raw, roles, locations))
+    return rejected(check_benchmark_rows(raw, roles, locations,
+                    ordered=False))
 
 
 def build_dimension(raw: DataFrame, name_col: str, id_col: str,
