@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import PLAIN_WORD_ANY_CASE
+from .words import PLAIN_WORD_ANY_CASE, map_texts
 
 WINDOW = 10
 MAX_ITEM_WORDS = 250_000
@@ -186,8 +186,9 @@ def find_items(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
                 names=["doc_id", "n_words", "n_hit", "items"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        match_batches, f"doc_id {doc_id}, n_words long, n_hit long, "
+    return map_texts(
+        docs.select("doc_id", "text"), match_batches,
+        f"doc_id {doc_id}, n_words long, n_hit long, "
         "items array<string>")
 
 
@@ -231,7 +232,7 @@ def remove_items(docs: DataFrame, automaton: ItemAutomaton,
             yield pa.RecordBatch.from_arrays(
                 columns, names=batch.schema.names).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(clean_batches, docs.schema)
+    return map_texts(docs, clean_batches, docs.schema)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .ngrams import hashed_ngrams
-from .words import held_out, text_slices
+from .words import held_out, map_texts, text_slices
 
 SIZES = (1, 2)
 BUCKETS = 1 << 11
@@ -86,11 +86,10 @@ def train(docs: DataFrame, labels: DataFrame,
                       F.col("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled", "label")
               .limit(max_examples))
-    examples = (docs.where("text != ''")
-                .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-                .select("label", "text")
-                .mapInArrow(_share_batches, "label int, shares binary")
-                .toArrow())
+    labelled = docs.where("text != ''").join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    examples = map_texts(labelled.select("label", "text"), _share_batches,
+                         "label int, shares binary").toArrow()
     if not examples.num_rows:
         return None
     shares = np.stack([np.frombuffer(row, np.float16) for row
@@ -152,7 +151,7 @@ def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     rows = docs.select(*kept)
     schema = StructType([*rows.schema.fields, StructField(name, DoubleType())])
-    return rows.mapInArrow(score_batches, schema)
+    return map_texts(rows, score_batches, schema)
 
 
 def train_on_labels(spark: SparkSession, folder: str) -> QualityModel | None:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .components import connected_components
-from .words import text_slices
+from .words import map_texts, text_slices
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -75,8 +75,9 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
                     names=["doc_id", "fingerprint"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        hash_batches, f"doc_id {doc_id}, fingerprint long")
+    return map_texts(
+        docs.select("doc_id", "text"), hash_batches,
+        f"doc_id {doc_id}, fingerprint long")
 
 
 def group_bits(bits: np.ndarray, n_parts: int) -> list[list[int]]:

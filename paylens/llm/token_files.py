@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_output_dir, new_run_id
-from .words import text_slices
+from .words import map_texts, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -172,12 +172,11 @@ def encode_documents(docs: DataFrame, definition: str,
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
-    return (docs.select("doc_id", text)
-            .repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "text")
-            .mapInArrow(encode_batches,
-                        f"doc_id {doc_id}, part long, part_start long, "
-                        "n_tokens long, tokens array<int>"))
+    ordered = (docs.select("doc_id", text).repartitionByRange("doc_id")
+               .sortWithinPartitions("doc_id", "text"))
+    return map_texts(ordered, encode_batches,
+                     f"doc_id {doc_id}, part long, part_start long, "
+                     "n_tokens long, tokens array<int>")
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str,

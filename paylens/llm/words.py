@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +23,21 @@ LOWER_ASCII = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 LABEL_FOLDS = 5
 
+# Texts that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(texts: DataFrame, function, schema) -> DataFrame:
+    """``texts.mapInArrow(function, schema)`` with small batches.
+
+    Spark's own limit of 64 MB a batch counts several times per task: while
+    the batch is filled, in the worker, and for the batches that come back.
+    The lower limit is set on the session and stays in force there.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch",
+                                str(BATCH_BYTES))
+    return texts.mapInArrow(function, schema)
+
 
 def spaced_word_count(text: Column) -> Column:
     """Number of spaced words of a text; 0 for null."""
