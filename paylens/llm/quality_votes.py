@@ -92,13 +92,20 @@ def train(docs: DataFrame, labels: DataFrame,
                          "label int, shares binary").toArrow()
     if not examples.num_rows:
         return None
-    shares = np.stack([np.frombuffer(row, np.float16) for row
-                       in examples.column("shares").to_pylist()])
-    order = np.lexsort(shares.T[:8])  # the same model however rows arrive
-    shares = shares[order].astype(np.float32)
+    rows = [np.frombuffer(row.as_buffer(), np.float16)
+            for row in examples.column("shares")]
+    # The same model however rows arrive.
+    order = np.lexsort(np.stack([row[:8] for row in rows], axis=1))
+    own_labels = examples.column("label").to_numpy()[order].astype(np.float32)
+    # The one large array of the training; it is changed in place.
+    weighted = np.stack([rows[row] for row in order], dtype=np.float32)
+    del rows, examples
     # Terms found in every document tell little, as in any tf-idf weighting.
-    rarity = np.log((1 + len(shares)) / (1 + (shares > 0).sum(axis=0))) + 0.3
-    weighted = _unit(shares * rarity)
+    rarity = np.log((1 + len(weighted)) / (
+        1 + np.count_nonzero(weighted, axis=0))) + 0.3
+    weighted *= rarity
+    weighted /= np.maximum(np.sqrt(np.einsum(
+        "ij,ij->i", weighted, weighted)), 1e-9)[:, None]
     random = np.random.default_rng(7)
     basis = random.standard_normal(
         (min(DIMENSIONS + 10, *weighted.shape), weighted.shape[0]),
@@ -112,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame,
     return QualityModel(
         (rarity[:, None] * axes).astype(np.float32),
         _unit(weighted @ axes).astype(np.float32),
-        examples.column("label").to_numpy()[order].astype(np.float32))
+        own_labels)
 
 
 def vote(model: QualityModel, texts: list[str]) -> np.ndarray:
