@@ -29,9 +29,18 @@ def names_equal(left: str | Column, right: str | Column) -> Column:
     return folded(left) == folded(right)
 
 
-# Largest resolved-spelling table that is broadcast; beyond it the lookup
-# is a shuffle join.
-MAX_BROADCAST_SPELLINGS = 250_000
+# Bytes that a resolved spelling takes in a broadcast besides its text.
+SPELLING_OVERHEAD = 64
+
+
+def fits_broadcast(hits: DataFrame) -> bool:
+    """Whether the resolved spellings stay within the session's
+    ``spark.sql.autoBroadcastJoinThreshold``, by their measured size."""
+    limit = (hits.sparkSession._jsparkSession.sessionState().conf()
+             .autoBroadcastJoinThreshold())
+    size = hits.agg(F.sum(F.octet_length("_name")
+                          + F.lit(SPELLING_OVERHEAD))).first()[0]
+    return (size or 0) <= limit
 
 
 def attach_matches(df: DataFrame, lookups) -> DataFrame:
@@ -44,8 +53,8 @@ def attach_matches(df: DataFrame, lookups) -> DataFrame:
 
     All lookups share one pass over ``df``: the distinct spellings of every
     column are resolved together, materialized once in the checkpoint folder
-    and counted. When there are at most ``MAX_BROADCAST_SPELLINGS`` of them
-    they are broadcast, so the big table is joined without being shuffled.
+    and measured. Within Spark's size limit for broadcasts they are broadcast,
+    so the big table is joined without being shuffled.
     """
     cells = F.array(*[F.struct(F.lit(i).alias("_lookup"),
                                F.col(column).alias("_name"))
@@ -68,7 +77,7 @@ def attach_matches(df: DataFrame, lookups) -> DataFrame:
             .agg(F.coalesce(F.sum("_dim_rows"), F.lit(0)).alias("_matches"),
                  F.min("_dim_id").alias("_match_id"))
             .checkpoint(eager=True))
-    small = hits.count() <= MAX_BROADCAST_SPELLINGS
+    small = fits_broadcast(hits)
     out = df
     for i, (column, _dim, _name_col, _id_col, prefix) in enumerate(lookups):
         found = hits.where(F.col("_lookup") == i).select(
