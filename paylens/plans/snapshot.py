@@ -13,7 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from paylens.operators import market, quality, ratings, reports
+from paylens.operators import (benefits, market, quality, raises, ratings,
+                               reports)
 from paylens.plans import loads
 from paylens.plans.storage import table_counts, write_tables
 from paylens.sources.tables import HRTables
@@ -22,6 +23,9 @@ REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
     "turnover_rates": reports.turnover_rates,
     "experience_bands": reports.experience_bands,
     "status_summary": reports.status_summary,
+    "avg_pay_by_role": reports.avg_pay_by_role,
+    "benefit_cost": benefits.benefit_cost,
+    "raise_cost_grid": raises.raise_cost_grid,
     "band_by_role_location": reports.band_by_role_location,
     "payroll_by_role_location": reports.payroll_by_role_location,
     "pay_range_by_role_location": reports.pay_range_by_role_location,
