@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one per block element. The lengths of the lines
-are summed over a sliding window; the article starts where that sum surges and
-ends where it dives, and the text between is kept. Lines that page structure
-marks as something else (menus, notices, forms, comments) or that consist of
-links count as empty, so they neither start nor extend an article.
+are summed over a sliding window; running text starts where that sum surges and
+ends where it dives, and every such stretch is kept. Regions that page structure
+marks as something else (menus, notices, forms, comments) are left out before,
+so they do not part the text around them. Lines that consist of links count as
+empty. Where a page declares its main content, that is kept whole instead.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 # Lines per window, and the window sum that counts as running text.
 WINDOW = 3
 SURGE = 60
-# Length that a line gains where the page itself declares its main content.
-DECLARED = 1000
 
 TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z)
@@ -64,7 +63,6 @@ class Line:
     linked: int = 0
     declared: bool = False
     text: str = ""
-    weight: int = 0
 
 
 def _is_other(name: str, attributes: str, in_main: bool) -> bool:
@@ -77,7 +75,7 @@ def _is_other(name: str, attributes: str, in_main: bool) -> bool:
 
 
 def page_lines(page: str) -> list[Line]:
-    """The lines of a page. A region of other content becomes one empty line."""
+    """The lines of a page, without regions of other content."""
     lines, line = [], Line()
     skipped, depth = "", 0
     main = linked = at = 0
@@ -106,7 +104,6 @@ def page_lines(page: str) -> list[Line]:
         if not closing and name not in EMPTY and _is_other(
                 name, token["attributes"], main > 0):
             end_line()
-            end_line()
             skipped, depth = name, 1
         elif name in BLOCKS:
             if name in MAIN_CONTENT:
@@ -133,26 +130,25 @@ def extract_main_text(page: str | None) -> str:
     one space.
     """
     lines = page_lines(page or "")
-    any_declared = any(line.declared for line in lines)
     for line in lines:
         line.text = " ".join(html.unescape("".join(line.pieces)).split())
-        if line.text and any_declared:
-            line.weight = DECLARED + len(line.text) if line.declared else 0
-        elif 2 * line.linked < len(line.text):
-            line.weight = len(line.text)
-    best, best_weight, start = (0, 0), 0, None
-    for place in range(len(lines) + 1):
-        window = sum(line.weight for line in lines[place:place + WINDOW])
-        if window >= SURGE and start is None:
-            start = place
-        elif window < SURGE and start is not None:
-            weight = sum(line.weight for line in lines[start:place + WINDOW])
-            if weight > best_weight:
-                best, best_weight = (start, place + WINDOW), weight
-            start = None
-    if not best_weight:  # a page without running text: all of its own lines
-        best = (0, len(lines))
-    return "\n".join(line.text for line in lines[slice(*best)] if line.weight)
+    any_declared = any(line.declared for line in lines)
+    lines = [line for line in lines
+             if line.text and line.declared == any_declared]
+    if any_declared:
+        return "\n".join(line.text for line in lines)
+    weights = [len(line.text) if 2 * line.linked < len(line.text) else 0
+               for line in lines]
+    kept, running = set(), False
+    for place in range(len(lines)):
+        surges = sum(weights[place:place + WINDOW]) >= SURGE
+        if surges or running:  # the window of the dive still belongs to it
+            kept.update(range(place, min(place + WINDOW, len(lines))))
+        running = surges
+    if not kept:  # a page without running text: all of its own lines
+        kept = range(len(lines))
+    return "\n".join(lines[place].text for place in sorted(kept)
+                     if weights[place])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

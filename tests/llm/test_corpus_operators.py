@@ -228,3 +228,25 @@ def test_main_text_keeps_the_article_only():
     assert main_text.extract_main_text(None) == ""
     plain = re.sub("</?article>", "", page)
     assert "First bold line." in main_text.extract_main_text(plain)
+
+
+def test_main_text_keeps_all_parts_of_an_indented_article():
+    first, second = "First part. " * 9, "Second part. " * 5
+    parts = [first.strip(), "Heading", second.strip()]
+    page = f"""<body>
+      <article>
+        <p>{first}</p>
+
+        <aside>Advert</aside>
+
+        <h2>Heading</h2>
+
+        <p>{second}</p>
+      </article>
+    </body>"""
+    assert main_text.extract_main_text(page).split("\n") == parts
+    plain = re.sub("</?article>", "", page)
+    assert main_text.extract_main_text(plain).split("\n") == parts
+    links = "<p><a href='/'>Elsewhere</a></p>" * 6
+    parted = plain.replace("<aside>", f"{links}<aside>")
+    assert main_text.extract_main_text(parted).split("\n") == parts
