@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -40,9 +41,25 @@ EMPTY = frozenset("""
     area base br col embed hr img input link meta param source track
     wbr""".split())
 OTHER_CONTENT = frozenset("""
-    aside button dialog footer form head menu nav select""".split())
+    aside button dialog footer form menu nav select""".split())
 MAIN_CONTENT = frozenset(["article", "main"])
 
+# Elements whose end tag may be left out: the start tags that end them, and the
+# elements inside them in which those start tags belong to something else.
+SECTIONS = frozenset(["tbody", "tfoot", "thead"])
+LISTS = frozenset(["menu", "ol", "ul"])
+TABLE = frozenset(["table"])
+OPTIONAL_END = {
+    "p": (BLOCKS - {"option", "select"}, frozenset(["button"])),
+    "li": (frozenset(["li"]), LISTS),
+    **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt"]),
+                                   frozenset(["dl"]))),
+    "option": (frozenset(["optgroup", "option"]), frozenset()),
+    **dict.fromkeys(["td", "th"], (SECTIONS | {"td", "th", "tr"}, TABLE)),
+    "tr": (SECTIONS | {"tr"}, TABLE),
+    **dict.fromkeys(SECTIONS, (SECTIONS, TABLE)),
+}
+
 # Words in class, id or role that name something other than the article.
 OTHER_NAMES = frozenset("""
     ad ads advert advertisement advertising adverts alert banner breadcrumb
@@ -65,6 +82,35 @@ class Line:
     text: str = ""
 
 
+class SkippedElement:
+    """An element of other content, up to where HTML ends it."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self.next, self.holders = OPTIONAL_END.get(name, ((), (name,)))
+        self.held = 0
+        self.inside: Counter[str] = Counter()
+
+    def ended_by(self, name: str, closing: bool) -> bool:
+        """Whether this tag, the next one in the page, ends the element."""
+        if name in self.holders:
+            if closing and not self.held:
+                return True
+            self.held += -1 if closing else 1
+            return False
+        if self.held or self.name not in OPTIONAL_END:
+            return False
+        if name == self.name and closing or name in self.next and not closing:
+            return True
+        if name not in BLOCKS or name == "p":
+            return False
+        # The end tag of a block that began outside ends all within that block.
+        if closing and not self.inside[name]:
+            return True
+        self.inside[name] += -1 if closing else 1
+        return False
+
+
 def _is_other(name: str, attributes: str, in_main: bool) -> bool:
     if name in OTHER_CONTENT or (name == "header" and not in_main):
         return True
@@ -77,7 +123,7 @@ def _is_other(name: str, attributes: str, in_main: bool) -> bool:
 def page_lines(page: str) -> list[Line]:
     """The lines of a page, without regions of other content."""
     lines, line = [], Line()
-    skipped, depth = "", 0
+    skipped = None
     main = linked = at = 0
 
     def end_line():
@@ -96,15 +142,13 @@ def page_lines(page: str) -> list[Line]:
         if not name:
             continue
         if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
+            if not skipped.ended_by(name, closing):
+                continue
+            skipped = None
         if not closing and name not in EMPTY and _is_other(
                 name, token["attributes"], main > 0):
             end_line()
-            skipped, depth = name, 1
+            skipped = SkippedElement(name)
         elif name in BLOCKS:
             if name in MAIN_CONTENT:
                 end_line()

@@ -250,3 +250,19 @@ def test_main_text_keeps_all_parts_of_an_indented_article():
     links = "<p><a href='/'>Elsewhere</a></p>" * 6
     parted = plain.replace("<aside>", f"{links}<aside>")
     assert main_text.extract_main_text(parted).split("\n") == parts
+
+
+@pytest.mark.parametrize("page", [
+    "<p class=notice>Advert<p>Article",
+    "<p class=notice>Advert<div>Article</div>",
+    "<div><p class=notice>Advert</div>Article",
+    "<ul><li class=ad>Advert<ul><li>More<li>More</ul><li>Article</ul>",
+    "<ul><li class=ad><div>Advert</div>More</ul>Article",
+    "<dl><dt class=ad>Advert<dd>Article</dl>",
+    "<table><tr><td class=ad><table><tr><td>Advert</table><td>Article</table>",
+    "<table><tr class=ad><td>Advert<td>More<tr><td>Article</table>",
+    "<div class=ad><div>Advert</div><p>More</div><p>Article",
+    "<head><title>Title</title><body><p>Article",
+])
+def test_skipped_elements_end_without_their_end_tag(page):
+    assert main_text.extract_main_text(page) == "Article"
