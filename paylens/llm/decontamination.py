@@ -1,13 +1,14 @@
 """Benchmark items found in documents, and removed from them.
 
-All benchmark items go into one generalised suffix automaton over words. The
+Benchmark items go into a generalised suffix automaton over words. The
 words of a document are streamed through it; its state is the longest run of
 words up to here that also stands in some item. Where that run reaches the
 window length (or a whole shorter item), the document repeats the benchmark.
 
-Words compare as plain words: A-Z lower-cased, punctuation ignored. The
-automaton is broadcast; ``MAX_ITEM_WORDS`` is its size limit. Compare a larger
-benchmark in several runs, one per part of it.
+Words compare as plain words: A-Z lower-cased, punctuation ignored. The items
+are broadcast as text, in parts of at most ``MAX_PART_WORDS`` words. Workers
+build the automaton of one part at a time and match every document against all
+parts, so memory does not grow with the number of parts.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import PLAIN_WORD_ANY_CASE, map_texts
+from .words import map_texts
 
 WINDOW = 10
-MAX_ITEM_WORDS = 250_000
+MAX_PART_WORDS = 250_000
+# Texts matched against one part before the next one is built.
+GROUP_BYTES = 32 << 20
 # A document with more than this share of benchmark words is dropped whole.
 MAX_COVERAGE = 0.5
 
@@ -147,42 +150,114 @@ class ItemAutomaton:
         return spans, names
 
 
-def build_automaton(items: DataFrame, window: int = WINDOW) -> ItemAutomaton:
+def _words(text: str | None) -> list[bytes]:
+    return WORD_BYTES.findall((text or "").encode().lower())
+
+
+def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for first, end in sorted(spans):
+        if merged and merged[-1][1] >= first:
+            first, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((first, end))
+    return merged
+
+
+class PartedAutomaton:
+    """The automata of any number of items, built one at a time when used.
+
+    An item longer than a part is dealt to several; its pieces overlap, so
+    that each of its windows lies whole in one of them.
+    """
+
+    def __init__(self, items, window: int = WINDOW,
+                 part_words: int = MAX_PART_WORDS):
+        self.window = window
+        self.parts: list[list[tuple[str | None, bytes]]] = [[]]
+        self.built: tuple[int, ItemAutomaton | None] = (-1, None)
+        size, part_words = 0, max(part_words, window)
+        for name, text in items:
+            words = _words(text)
+            for first in range(0, max(1, len(words) - window + 1),
+                               part_words - window + 1):
+                piece = words[first:first + part_words]
+                if size + len(piece) > part_words:
+                    self.parts.append([])
+                    size = 0
+                self.parts[-1].append((name, b" ".join(piece)))
+                size += len(piece)
+
+    def _part(self, number: int) -> ItemAutomaton:
+        if self.built[0] != number:
+            self.built = (-1, None)  # frees the last one first
+            self.built = (number, ItemAutomaton(
+                [(name, words.split(b" ") if words else [])
+                 for name, words in self.parts[number]], self.window))
+        return self.built[1]
+
+    def matches(self, texts: list[str | None]):
+        """``(n_words, spans, names)`` per text, over all parts."""
+        found = [(0, [], set())] * len(texts)
+        # The part in memory comes first.
+        for number in sorted(range(len(self.parts)),
+                             key=lambda number: number != self.built[0]):
+            automaton = self._part(number)
+            for place, text in enumerate(texts):
+                words = _words(text)
+                spans, names = automaton.matches(words)
+                _, before, named = found[place]
+                found[place] = (len(words), _merge(before + spans)
+                                if before else spans, named | names)
+        return found
+
+    def match_batches(self, batches, column: str):
+        """Every batch with the matches of its texts in ``column``. With
+        several parts, batches are gathered so that each part serves many."""
+        limit = GROUP_BYTES if len(self.parts) > 1 else 0
+        group, size = [], 0
+
+        def matched():
+            texts = [text for batch in group
+                     for text in batch.column(column).to_pylist()]
+            found, at = self.matches(texts), 0
+            for batch in group:
+                yield batch, found[at:at + batch.num_rows]
+                at += batch.num_rows
+
+        for batch in batches:
+            group.append(batch)
+            size += batch.nbytes
+            if size >= limit:
+                yield from matched()
+                group, size = [], 0
+        if group:
+            yield from matched()
+
+
+def build_automaton(items: DataFrame, window: int = WINDOW,
+                    part_words: int = MAX_PART_WORDS) -> PartedAutomaton:
     """The automaton of ``items`` (``item_id``, ``text``). Items without words
     match nothing; items without an id mark words but are not named."""
-    words = F.regexp_count("text", F.lit(PLAIN_WORD_ANY_CASE))
-    total = items.agg(F.sum(words)).first()[0] or 0
-    if total > MAX_ITEM_WORDS:
-        raise ValueError(f"{total} benchmark words; the limit of one run is "
-                         f"{MAX_ITEM_WORDS}")
     rows = items.select(F.col("item_id").cast("string"), "text").where(
-        "text IS NOT NULL").collect()
-    return ItemAutomaton(
-        [(row.item_id, WORD_BYTES.findall(row.text.encode().lower()))
-         for row in sorted(rows, key=lambda row: (row.item_id or "", row.text))],
-        window)
+        "text IS NOT NULL").toLocalIterator()
+    return PartedAutomaton(rows, window, part_words)
 
 
-def find_items(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+def find_items(docs: DataFrame, automaton: PartedAutomaton) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hit`` words inside benchmark
     windows, ``n_items`` and ``items``, the sorted names of the items hit. A
     null text has no words."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def match_batches(batches):
-        automaton = shared.value
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = WORD_BYTES.findall((text.as_py() or "").encode().lower())
-                spans, names = automaton.matches(words)
-                rows.append((len(words), sum(end - first for first, end
-                                             in spans), sorted(names)))
-            counts, hits, names = zip(*rows) if rows else ((), (), ())
+        for batch, found in shared.value.match_batches(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.array(hits, pa.int64()),
-                 pa.array(names, pa.list_(pa.string()))],
+                [batch.column("doc_id"),
+                 pa.array([n_words for n_words, _, _ in found], pa.int64()),
+                 pa.array([sum(end - first for first, end in spans)
+                           for _, spans, _ in found], pa.int64()),
+                 pa.array([sorted(names) for _, _, names in found],
+                          pa.list_(pa.string()))],
                 names=["doc_id", "n_words", "n_hit", "items"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -192,19 +267,16 @@ def find_items(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
         "items array<string>")
 
 
-def cut_items(text: str, automaton: ItemAutomaton,
+def cut_spans(text: str | None, n_words: int, spans: list[tuple[int, int]],
               max_coverage: float = MAX_COVERAGE) -> str | None:
-    """``text`` without its benchmark spans; None if they cover more than
-    ``max_coverage`` of its words. Clean texts return unchanged."""
-    encoded = text.encode()
-    lowered = encoded.lower()
-    words = WORD_BYTES.findall(lowered)
-    spans, _ = automaton.matches(words)
+    """``text`` without the word ranges ``spans``; None if they cover more
+    than ``max_coverage`` of its words. Clean texts return unchanged."""
     if not spans:
         return text
-    if sum(end - first for first, end in spans) > max_coverage * len(words):
+    if sum(end - first for first, end in spans) > max_coverage * n_words:
         return None
-    places = [found.span() for found in WORD_BYTES.finditer(lowered)]
+    encoded = text.encode()
+    places = [found.span() for found in WORD_BYTES.finditer(encoded.lower())]
     kept, at = [], 0
     for first, end in spans:
         kept.append(encoded[at:places[first][0]])
@@ -212,7 +284,7 @@ def cut_items(text: str, automaton: ItemAutomaton,
     return b"".join([*kept, encoded[at:]]).decode()
 
 
-def remove_items(docs: DataFrame, automaton: ItemAutomaton,
+def remove_items(docs: DataFrame, automaton: PartedAutomaton,
                  max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """``docs`` with benchmark spans cut out of ``text``; documents that
     mostly repeat the benchmark are dropped. Other columns stay."""
@@ -220,13 +292,13 @@ def remove_items(docs: DataFrame, automaton: ItemAutomaton,
     place = docs.columns.index("text")
 
     def clean_batches(batches):
-        automaton = shared.value
-        for batch in batches:
-            texts = [None if text is None
-                     else cut_items(text, automaton, max_coverage)
-                     for text in batch.column(place).to_pylist()]
-            keep = [text is not None or not had.is_valid
-                    for text, had in zip(texts, batch.column(place))]
+        for batch, found in shared.value.match_batches(batches, "text"):
+            had = batch.column(place)
+            texts = [cut_spans(text, n_words, spans, max_coverage)
+                     for text, (n_words, spans, _)
+                     in zip(had.to_pylist(), found)]
+            keep = [text is not None or not before.is_valid
+                    for text, before in zip(texts, had)]
             columns = list(batch.columns)
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(

@@ -266,3 +266,30 @@ def test_main_text_keeps_all_parts_of_an_indented_article():
 ])
 def test_skipped_elements_end_without_their_end_tag(page):
     assert main_text.extract_main_text(page) == "Article"
+
+
+def test_a_benchmark_in_parts_matches_like_a_whole_one(spark):
+    pick = random.Random(7)
+
+    def text(most):
+        return " ".join(pick.choices("abc", k=pick.randrange(most)))
+
+    items = spark.createDataFrame([(place, text(40)) for place in range(9)],
+                                  "item_id long, text string")
+    docs = docs_frame(spark, [None, *[text(90) for _ in range(60)]])
+    whole = decontamination.build_automaton(items, 6)
+    parted = decontamination.build_automaton(items, 6, part_words=15)
+    assert len(whole.parts) == 1 and len(parted.parts) > 5
+    for operator in (decontamination.find_items, decontamination.remove_items):
+        assert (operator(docs, parted).collect()
+                == operator(docs, whole).collect())
+
+
+def test_a_benchmark_beyond_one_part_is_compared(spark):
+    passage = " ".join(f"q{place}" for place in range(12))
+    filler = " ".join(f"w{place}" for place in range(130_000))
+    items = spark.createDataFrame(
+        [(1, filler), (2, filler), (3, passage)], "item_id long, text string")
+    found = decontamination.find_items(
+        docs_frame(spark, [passage]), decontamination.build_automaton(items))
+    assert [(row.n_hit, row.items) for row in found.collect()] == [(12, ["3"])]
