@@ -3,8 +3,9 @@
 Two findings are combined. Fixed phrases are located word by word. Notices
 that were reworded, cut or extended are found by an exact set-similarity join
 between the lines of the documents and notice templates: a line matches when
-it holds at least ``CONTAINMENT`` of a template's distinct words. Everything
-runs on built-in expressions.
+it holds at least ``CONTAINMENT`` of a template's distinct words. Notices that
+are wrapped over several lines are found in overlapping runs of words that
+cross line breaks. Everything runs on built-in expressions.
 
 The join orders template words by how rare they are in the corpus. A line that
 matches must hold one of the template's rarest words (its prefix), so only
@@ -47,6 +48,20 @@ TEMPLATES = (
     ("public-domain", "released into the public domain"),
 )
 
+# Notices that exist in variants or share their wording with others: the notice
+# of which a label is a variant, and the word that tells the label apart.
+VARIANTS = {
+    "apache-2.0": ("apache", "apache"),
+    "cc-by-4.0": ("cc", "cc"),
+    "cc-by-nc-4.0": ("cc", "nc"),
+    "cc-by-sa-4.0": ("cc", "sa"),
+    "gpl-3.0": ("gnu", "gnu"),
+    "lgpl": ("gnu", "lesser"),
+    "mit": ("mit", "mit"),
+    "mpl-2.0": ("mozilla", "mozilla"),
+    "public-domain": ("domain", "domain"),
+}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -63,6 +78,17 @@ def _plain_words(text):
                                 F.lit(PLAIN_WORD), F.lit(0))
 
 
+def _runs(text, longest: int):
+    """Runs of ``3 * longest`` words that cross a line break, one starting
+    every ``longest`` words: a notice of twice that length lies whole in one."""
+    word = f"(?:{PLAIN_WORD_ANY_CASE}+{GAP[:-1]}*+)"
+    pattern = f"(?=({word}{{1,{3 * longest}}})){word}{{1,{longest}}}"
+    return F.when(F.contains(text, F.lit("\n")), F.filter(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(1)),
+        lambda run: F.contains(run, F.lit("\n")))).otherwise(
+        F.expr("CAST(array() AS ARRAY<STRING>)"))
+
+
 def template_words(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
     """Every distinct word of every template with its place in the global
     order, rarest in ``docs`` first: ``template``, ``label``, ``word``,
@@ -90,9 +116,9 @@ def template_words(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
 
 def matching_notices(docs: DataFrame, templates=TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``label``, ``score`` of the templates that lines of the
-    document contain; ``score`` is the share of the template's words. A line
-    that contains several templates is labelled by the one it holds most of
+    """``doc_id``, ``label``, ``score`` of the templates that the document
+    contains; ``score`` is the share of the template's words. A line that
+    contains several templates is labelled by the one it holds most of
     (several, if equal)."""
     spark = docs.sparkSession
     # At most one row per template word: small by construction.
@@ -101,26 +127,35 @@ def matching_notices(docs: DataFrame, templates=TEMPLATES,
               for row in rows}
     prefix = {row.word for row in rows
               if row.place <= row.n_template - needed[row.template]}
+    marked = {row.template for row in rows
+              if row.word == VARIANTS.get(row.label, ("", ""))[1]}
     ordered = F.broadcast(spark.createDataFrame(
-        [(*row, needed[row.template]) for row in rows],
+        [(*row, needed[row.template],
+          *((VARIANTS[row.label][0], row.word == VARIANTS[row.label][1])
+            if row.template in marked else (f"{row.template}", True)))
+         for row in rows],
         "template int, label string, word string, place int, "
-        "n_template long, needed int"))
+        "n_template long, needed int, notice string, tells boolean"))
+    longest = max(len(wording.split()) for _, wording in templates)
     has_prefix = _either(sorted(prefix))
     lines = (docs.where(F.col("text").rlike(has_prefix))
-             .select("doc_id", F.posexplode(F.split("text", "\n"))
+             .select("doc_id", F.posexplode(F.concat(
+                 F.split("text", "\n"), _runs(F.col("text"), longest)))
                      .alias("line", "block"))
              .where(F.col("block").rlike(has_prefix))
              .select("doc_id", "line",
+                     F.contains("block", F.lit("\n")).alias("crosses"),
                      F.array_distinct(_plain_words(F.col("block")))
                      .alias("words"))
              .where(F.size("words") >= min(needed.values())))
-    shared = (lines.select("doc_id", "line", F.size("words").alias("n_block"),
+    shared = (lines.select("doc_id", "line", "crosses", F.size("words").alias("n_block"),
                            F.explode("words").alias("word"))
               .join(ordered, "word")
               .where(F.col("n_block") >= F.col("needed"))
-              .groupBy("doc_id", "line", "template", "label", "n_template",
-                       "needed")
+              .groupBy("doc_id", "line", "crosses", "template", "label",
+                       "n_template", "needed", "notice")
               .agg(F.count_distinct("word").alias("overlap"),
+                   F.max("tells").alias("told"),
                    F.min("place").alias("first_place"))
               # The rarest shared word bounds how many can follow it.
               .where(F.col("n_template") - F.col("first_place")
@@ -128,8 +163,14 @@ def matching_notices(docs: DataFrame, templates=TEMPLATES,
               .where(F.col("overlap") >= F.col("needed")))
     scored = shared.withColumn("score", F.col("overlap") / F.col("n_template"))
     best = F.max("score").over(W.partitionBy("doc_id", "line"))
+    best_variant = F.max("score").over(
+        W.partitionBy("doc_id", "line", "notice"))
+    # A run may cut a notice in two, so what it lacks says nothing.
     return (scored.withColumn("best", best)
-            .where(F.col("score") == F.col("best"))
+            .withColumn("best_variant", best_variant)
+            .where((F.col("crosses") & F.col("told")
+                    & (F.col("score") == F.col("best_variant")))
+                   | (~F.col("crosses") & (F.col("score") == F.col("best"))))
             .groupBy("doc_id", "label").agg(F.max("score").alias("score")))
 
 

@@ -293,3 +293,19 @@ def test_a_benchmark_beyond_one_part_is_compared(spark):
     found = decontamination.find_items(
         docs_frame(spark, [passage]), decontamination.build_automaton(items))
     assert [(row.n_hit, row.items) for row in found.collect()] == [(12, ["3"])]
+
+
+def labels_by_text(spark, texts):
+    labels = {place: set() for place in range(len(texts))}
+    for row in licenses.matching_notices(docs_frame(spark, texts)).collect():
+        labels[row.doc_id].add(row.label)
+    return list(labels.values())
+
+
+def test_wrapped_notices_are_found(spark):
+    assert labels_by_text(spark, [
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that",
+        "one two\n" * 30 + "# Released\n# under\n# the\n# MIT\n# license",
+        "x\n" * 12 + "Licensed under the GNU General Public License version 3",
+    ]) == [{"bsd"}, {"mit"}, {"gpl-3.0"}]
