@@ -116,10 +116,14 @@ def template_words(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
 
 def matching_notices(docs: DataFrame, templates=TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``label``, ``score`` of the templates that the document
-    contains; ``score`` is the share of the template's words. A line that
-    contains several templates is labelled by the one it holds most of
-    (several, if equal)."""
+    """``doc_id``, ``label``, ``score`` of all templates that the document
+    contains; ``score`` is the share of the template's words.
+
+    Of the variants of one notice, a line is labelled by the one it holds most
+    of (several, if equal). A template without the word that tells it apart
+    counts only in a line that holds no other template to a larger share: its
+    words may be those of the other notice.
+    """
     spark = docs.sparkSession
     # At most one row per template word: small by construction.
     rows = template_words(docs, templates).collect()
@@ -168,8 +172,7 @@ def matching_notices(docs: DataFrame, templates=TEMPLATES,
     # A run may cut a notice in two, so what it lacks says nothing.
     return (scored.withColumn("best", best)
             .withColumn("best_variant", best_variant)
-            .where((F.col("crosses") & F.col("told")
-                    & (F.col("score") == F.col("best_variant")))
+            .where((F.col("told") & (F.col("score") == F.col("best_variant")))
                    | (~F.col("crosses") & (F.col("score") == F.col("best"))))
             .groupBy("doc_id", "label").agg(F.max("score").alias("score")))
 

@@ -309,3 +309,11 @@ def test_wrapped_notices_are_found(spark):
         "one two\n" * 30 + "# Released\n# under\n# the\n# MIT\n# license",
         "x\n" * 12 + "Licensed under the GNU General Public License version 3",
     ]) == [{"bsd"}, {"mit"}, {"gpl-3.0"}]
+
+
+def test_all_notices_of_a_line_are_found(spark):
+    assert labels_by_text(spark, [
+        "Licensed under the Apache License 2.0, also released under the MIT "
+        "License", "Released under the Apache License, version 2.0",
+        "Available under CC BY-NC 4.0"]) == [
+        {"apache-2.0", "mit"}, {"apache-2.0"}, {"cc-by-nc-4.0"}]
