@@ -5,7 +5,7 @@ needs, applies the operators with their standard parameters and returns a
 lazy DataFrame. Jobs that maintain tables also write them and return what
 they wrote, read back: into ``out_dir`` when given, where a rerun resumes
 from the tables already there (appends and stream loads add nothing twice),
-or else into a new run folder under ``spark.sql.warehouse.dir``.
+or else into a new run folder below the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
 """Session settings and shared storage locations.
 
-Jobs never choose a machine-local temporary folder. Lineage cuts and stream
-checkpoints go under the folder the cluster names in ``spark.checkpoint.dir``;
-tables written by jobs go under ``spark.sql.warehouse.dir`` unless the caller
-passes an output folder.
+Jobs never choose a machine-local temporary folder. Lineage cuts, stream
+checkpoints and the tables of jobs that were given no output folder all go
+under the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -68,13 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no folder is given.
 
-    Raises when ``spark.sql.warehouse.dir`` was not set: Spark's default is a
-    folder that only one machine can see.
+    It lies below ``checkpoint_root``, which every machine can see. Spark's
+    warehouse folder is no choice here: when unset, Spark makes it a folder of
+    one machine without saying so.
     """
-    if not spark.sparkContext.getConf().get("spark.sql.warehouse.dir"):
-        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at "
-                           "shared storage or pass an output folder")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{checkpoint_root(spark)}/tables"
 
 
 def source_tag(folder: str) -> str:

@@ -37,9 +37,7 @@ def spark(scratch_root) -> SparkSession:
                .appName("paylens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.warehouse.dir",
-                       os.path.join(scratch_root, "warehouse")))
+               .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(

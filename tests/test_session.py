@@ -21,6 +21,14 @@ def test_job_output_dir_prefers_given_folder(spark):
     assert default.endswith(f"/paylens/{source_tag('/in')}/job")
 
 
+def test_tables_go_to_shared_storage_before_and_after_a_read(spark,
+                                                             small_dir):
+    first = job_output_dir(spark, "job", "/in")
+    spark.read.parquet(f"{small_dir}/job_roles.parquet").count()
+    assert first == job_output_dir(spark, "job", "/in")
+    assert first.startswith(checkpoint_root(spark))
+
+
 def test_checkpoint_root_is_known(spark):
     assert checkpoint_root(spark)
 
