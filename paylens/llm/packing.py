@@ -14,6 +14,7 @@ How rare a token is, and how long a text usually is, is counted over all shards.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from dataclasses import dataclass
@@ -40,6 +41,8 @@ CACHED_WORDS = 500_000
 # The usual BM25 constants: how soon repeated terms stop to count, and how much
 # a text's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Terms in more than one of so many texts are common in an index.
+COMMON_SHARE = 16
 WORD_END = "</w>"
 # Its small form depends on the letters around it.
 SIGMA = "Σ"
@@ -61,12 +64,19 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
         from tokenizers.pre_tokenizers import (ByteLevel, CharDelimiterSplit,
                                                Sequence)
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # The same model for units that are parted by single spaces.
-        self.units = Tokenizer(self.tokenizer.model)
+        # The same model for units that are parted by single spaces. It meets
+        # each word once, so it need not remember any.
+        model = json.loads(definition)["model"]
+        model["merges"] = [tuple(pair.split(" ") if isinstance(pair, str)
+                                 else pair) for pair in model["merges"]]
+        self.units = Tokenizer(BPE(cache_capacity=0, **{
+            name: value for name, value in model.items()
+            if name != "type" and value is not None}))
         self.units.pre_tokenizer = Sequence([
             CharDelimiterSplit(" "),
             ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -176,9 +186,11 @@ class TermStatistics:
     mean_length: float
 
 
-def term_statistics(pieces: DataFrame) -> TermStatistics:
-    """Token statistics over all rows of ``pieces``. At most one row per entry
-    of the tokenizer's vocabulary reaches the driver."""
+def term_statistics(pieces: DataFrame, n_texts: int, n_tokens: int
+                    ) -> TermStatistics:
+    """Token statistics over all rows of ``pieces``, which are ``n_texts`` texts
+    of ``n_tokens`` tokens. At most one row per entry of the tokenizer's
+    vocabulary reaches the driver."""
     def count_terms(batches):
         counts = np.zeros(0, np.int64)
         for batch in batches:
@@ -193,16 +205,14 @@ def term_statistics(pieces: DataFrame) -> TermStatistics:
             [pa.array(terms), pa.array(counts[terms])],
             names=["term", "texts"])
 
-    n, tokens = pieces.agg(F.count(F.lit(1)), F.sum(
-        F.octet_length("ids") / 4)).first()
     rows = (pieces.select("ids").mapInArrow(count_terms,
                                             "term long, texts long")
             .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow())
     terms = rows.column("term").to_numpy()
     texts = np.zeros(1 + terms.max(initial=0))
     texts[terms] = rows.column("texts").to_numpy()
-    return TermStatistics(np.log1p((n - texts + 0.5) / (texts + 0.5)),
-                          (tokens or 0) / max(n, 1))
+    return TermStatistics(np.log1p((n_texts - texts + 0.5) / (texts + 0.5)),
+                          n_tokens / max(n_texts, 1))
 
 
 class ShardIndex:
@@ -219,22 +229,36 @@ class ShardIndex:
         weights = statistics.rarity[terms] * repeats * (SATURATION + 1) / (
             repeats + SATURATION * (1 - LENGTH_WEIGHT
                                     + LENGTH_WEIGHT * longer))
-        by_term = np.argsort(terms, kind="stable")
-        self.owners, self.weights = owners[by_term], weights[by_term]
-        self.first = np.searchsorted(terms[by_term], np.arange(size + 1))
         self.terms = np.split(terms, np.searchsorted(
             owners, np.arange(1, len(texts))))
         self.n_texts = len(texts)
+        # Terms of many texts have a row with a weight for every text, the
+        # others a list of the texts that hold them.
+        counts = np.bincount(terms, minlength=size)
+        common = np.flatnonzero(counts * COMMON_SHARE > len(texts))
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(texts)))
+        dense = self.row[terms] >= 0
+        self.rows[self.row[terms[dense]], owners[dense]] = weights[dense]
+        terms, owners, weights = terms[~dense], owners[~dense], weights[~dense]
+        by_term = np.argsort(terms, kind="stable")
+        self.owners, self.weights = owners[by_term], weights[by_term]
+        self.first = np.searchsorted(terms[by_term], np.arange(size + 1))
 
     def similarity(self, text: int) -> np.ndarray:
         """BM25 score of every text for the distinct terms of one of them."""
-        terms = self.terms[text]
-        spans = list(map(slice, self.first[terms].tolist(),
-                         self.first[terms + 1].tolist()))
-        return np.bincount(
-            np.concatenate([self.owners[span] for span in spans]),
-            np.concatenate([self.weights[span] for span in spans]),
-            self.n_texts)
+        rows = self.row[self.terms[text]]
+        rare = self.terms[text][rows < 0]
+        scores = self.rows[rows[rows >= 0]].sum(axis=0)
+        spans = list(map(slice, self.first[rare].tolist(),
+                         self.first[rare + 1].tolist()))
+        if spans:
+            scores += np.bincount(
+                np.concatenate([self.owners[span] for span in spans]),
+                np.concatenate([self.weights[span] for span in spans]),
+                self.n_texts)
+        return scores
 
 
 def best_first(scores: np.ndarray, lengths: np.ndarray, room: int
@@ -315,14 +339,14 @@ def pack(docs: DataFrame, definition: str, path: str, end_id: int = END_ID,
     texts have just the end id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    encode_pieces(docs, definition, end_id, window).write.option(
-        "compression", "zstd").parquet(path)
+    encode_pieces(docs, definition, end_id, window).write.parquet(path)
     pieces = spark.read.parquet(path)
-    full = F.octet_length("ids") == 4 * window
+    full = F.col("doc_tokens") - F.col("start") >= window
     rests = pieces.where(~full)
-    statistics = term_statistics(rests)
-    tokens = rests.agg(F.sum(F.octet_length("ids") / 4)).first()[0] or 0
-    n_shards = int(tokens // shard_tokens) + 1
+    n_texts, n_tokens = rests.agg(F.count(F.lit(1)), F.sum(
+        F.col("doc_tokens") - F.col("start"))).first()
+    n_shards = (n_tokens or 0) // shard_tokens + 1
+    statistics = term_statistics(rests, n_texts, n_tokens or 0)
     shared = spark.sparkContext.broadcast(statistics)
     names = ["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"]
     # Sequences of whole windows have even numbers, those of shards odd ones.
