@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import (benefits, export, ingest, market, peers,
-                               quality, raises, ratings, reports, roster,
-                               scenarios)
-from paylens.plans import dashboard, loads, snapshot
+from paylens.operators import (benefits, deliveries, export, ingest, market,
+                               peers, quality, raises, ratings, reports,
+                               roster, scenarios)
+from paylens.plans import clean_tables, dashboard, loads, snapshot
 from paylens.session import (checkpoint_root, job_output_dir, new_run_id,
                              source_tag)
 from paylens.sources.tables import read_hr, table_path
@@ -414,6 +414,14 @@ def data_quality_summary(spark: SparkSession, folder: str,
     return loads.data_quality(read_hr(spark, folder), out)
 
 
+def build_clean_tables(spark: SparkSession, folder: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """Clean tables that reports can trust and quarantine tables; returns the
+    quarantined rows."""
+    out = _out(spark, "build_clean_tables", folder, out_dir)
+    return clean_tables.build_clean_tables(read_hr(spark, folder), out)
+
+
 def namesake_report(spark: SparkSession, folder: str) -> DataFrame:
     """Names held by two or more employees."""
     return quality.namesake_report(read_hr(spark, folder))
@@ -483,6 +491,18 @@ def append_new_ratings(spark: SparkSession, folder: str,
     return loads.append_new_ratings(read_hr(spark, folder), out)
 
 
+def hold_possible_rehires(spark: SparkSession, folder: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Incoming employees whose name is on the roster, for review; written."""
+    out = _out(spark, "hold_possible_rehires", folder, out_dir)
+    return loads.hold_possible_rehires(read_hr(spark, folder), out)
+
+
+def load_report_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows delivered, repeated, accepted and refused per day of receipt."""
+    return deliveries.load_report_by_day(read_hr(spark, folder))
+
+
 def build_location_dimension(spark: SparkSession, folder: str,
                              out_dir: str | None = None) -> DataFrame:
     """A location dimension from raw location spellings; written."""

@@ -58,9 +58,16 @@ def in_seq_order(df: DataFrame) -> DataFrame:
             .sortWithinPartitions("seq"))
 
 
-def _unique(df: DataFrame, ordered: bool) -> DataFrame:
-    """One row per ``seq``; in order only where rows will be numbered."""
-    return in_seq_order(df) if ordered else df.distinct()
+def _unique(df: DataFrame, ordered: bool, earliest: str | None = None
+            ) -> DataFrame:
+    """One row per ``seq``; in order only where rows will be numbered. Copies
+    may differ in the column ``earliest``, of which the least value is kept."""
+    if earliest:
+        fields = [name for name in df.columns if name != earliest]
+        df = df.groupBy(*fields).agg(F.min(earliest).alias(earliest))
+    elif not ordered:
+        df = df.distinct()
+    return in_seq_order(df) if ordered else df
 
 
 def _dimension_lookups(roles: DataFrame, locations: DataFrame):
@@ -76,10 +83,15 @@ def _reasons(*pairs) -> F.Column:
 
 def check_employee_rows(raw: DataFrame, roles: DataFrame,
                         locations: DataFrame,
-                        ordered: bool = True) -> DataFrame:
-    """Typed employee columns plus ``reasons`` (empty when accepted)."""
-    df = _unique(attach_matches(raw.select(*RAW_EMPLOYEE_FIELDS),
-                                _dimension_lookups(roles, locations)), ordered)
+                        ordered: bool = True,
+                        earliest: str | None = None) -> DataFrame:
+    """Typed employee columns plus ``reasons`` (empty when accepted).
+    ``earliest`` names a further raw column to keep; a row delivered several
+    times keeps its least value."""
+    kept = [earliest] if earliest else []
+    df = _unique(attach_matches(raw.select(*RAW_EMPLOYEE_FIELDS, *kept),
+                                _dimension_lookups(roles, locations)),
+                 ordered, earliest)
     active, active_ok = parse_flag("active")
     pay, pay_ok = parse_money("current_comp_inr")
     exit_day, date_ok = parse_iso_date("last_working_day")
@@ -97,15 +109,19 @@ def check_employee_rows(raw: DataFrame, roles: DataFrame,
                      F.col("location_id").cast("int"), "years_of_experience",
                      active.alias("active"), pay.alias("current_comp_inr"),
                      exit_day.alias("last_working_day"),
-                     reasons.alias("reasons"))
+                     reasons.alias("reasons"), *kept)
 
 
 def check_rating_rows(raw: DataFrame, employees: DataFrame,
-                      ordered: bool = True) -> DataFrame:
-    """Typed rating columns plus ``reasons`` (empty when accepted)."""
+                      ordered: bool = True,
+                      earliest: str | None = None) -> DataFrame:
+    """Typed rating columns plus ``reasons`` (empty when accepted).
+    ``earliest`` names a further raw column to keep; a row delivered several
+    times keeps its least value."""
     lookup = [("name", employees, "name", "employee_id", "employee")]
-    df = _unique(attach_matches(raw.select(*RAW_RATING_FIELDS),
-                                lookup), ordered)
+    kept = [earliest] if earliest else []
+    df = _unique(attach_matches(raw.select(*RAW_RATING_FIELDS, *kept),
+                                lookup), ordered, earliest)
     hits = F.col("employee_matches")
     self_r, self_ok = parse_rating("self_rating_l3q")
     mgr_r, mgr_ok = parse_rating("manager_rating_l3q")
@@ -119,7 +135,7 @@ def check_rating_rows(raw: DataFrame, employees: DataFrame,
     return df.select("seq", "employee_id",
                      self_r.alias("self_rating_l3q"),
                      mgr_r.alias("manager_rating_l3q"),
-                     reasons.alias("reasons"))
+                     reasons.alias("reasons"), *kept)
 
 
 def check_benchmark_rows(raw: DataFrame, roles: DataFrame,

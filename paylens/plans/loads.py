@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import ingest, market, quality
+from paylens.operators import ingest, market, quality, rehires
 from paylens.plans.storage import batch_label, write_table
 from paylens.session import path_exists
 from paylens.sources.tables import HRTables
@@ -113,6 +113,12 @@ def raise_to_market(hr: HRTables, out: str) -> DataFrame:
     return market.market_raise_cost(rated)
 
 
+def hold_possible_rehires(hr: HRTables, out: str) -> DataFrame:
+    """Write the incoming rows to review before ``append_new_hires``."""
+    return write_table(rehires.possible_rehires(hr),
+                       f"{out}/possible_rehires")
+
+
 def build_location_dimension(hr: HRTables, out: str) -> DataFrame:
     return write_table(ingest.build_location_dimension(hr.raw_employees),
                        f"{out}/locations")

@@ -8,8 +8,10 @@ import os
 import pytest
 
 from paylens import jobs
-from paylens.operators import (benefits, export, ingest, market, peers,
-                               quality, raises, ratings, reports, roster)
+from paylens.operators import (benefits, deliveries, export, ingest, market,
+                               peers, quality, raises, ratings, rehires,
+                               reports, roster)
+from paylens.plans import clean_tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -118,6 +120,12 @@ CASES = [
      ingest.APPEND_NEW_RATINGS_SQL),
     ("build_location_dimension", jobs.build_location_dimension,
      ingest.BUILD_LOCATION_DIMENSION_SQL),
+    ("build_clean_tables", jobs.build_clean_tables,
+     clean_tables.CLEAN_TABLES_SQL),
+    ("hold_possible_rehires", jobs.hold_possible_rehires,
+     rehires.POSSIBLE_REHIRES_SQL),
+    ("load_report_by_day", jobs.load_report_by_day,
+     deliveries.LOAD_REPORT_BY_DAY_SQL),
     ("unknown_dimension_names", jobs.unknown_dimension_names,
      ingest.UNKNOWN_DIMENSION_NAMES_SQL),
 ]
