@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A cohort row may stand for several equal ones; this column then says how many.
+MULTIPLICITY = "cohort_rows"
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -62,6 +65,26 @@ def sum_or_zero(col: str | Column, dtype: str | None = None) -> Column:
     return out.cast(dtype) if dtype else out
 
 
+def multiplicity(df: DataFrame) -> Column:
+    """How many rows each row of ``df`` stands for; 1 unless it says so."""
+    return F.col(MULTIPLICITY) if MULTIPLICITY in df.columns else F.lit(1)
+
+
+def multiplied_rows(times: Column, cond: Column | None = None) -> Column:
+    """Number of rows, or of those where ``cond`` is true, each counted
+    ``times`` times."""
+    counted = times if cond is None else F.when(cond, times)
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("long")
+
+
+def multiplied_mean(col: str | Column, times: Column) -> Column:
+    """Mean of the non-null values, each counted ``times`` times, as a double.
+    The sum of a decimal column is exact."""
+    c = _c(col)
+    return F.try_divide(F.sum(c * times).cast("double"),
+                        F.sum(F.when(c.isNotNull(), times)))
+
+
 def percent_of(part: str | Column, whole: str | Column) -> Column:
     """``part / whole * 100``, or 0 when ``whole`` is 0."""
     w = _c(whole)

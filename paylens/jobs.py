@@ -143,13 +143,13 @@ def leaver_pay_gap_by_band(spark: SparkSession, folder: str) -> DataFrame:
 def band_status_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Head count and mean pay per band and status of the all-status cohort."""
     hr = read_hr(spark, folder)
-    return reports.band_status_profile(roster.dashboard_cohort(hr, "all"))
+    return reports.band_status_profile(roster.counted_cohort(hr, "all"))
 
 
 def band_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Head count and mean pay per band of the active cohort."""
     hr = read_hr(spark, folder)
-    return reports.band_profile(roster.dashboard_cohort(hr, "active"))
+    return reports.band_profile(roster.counted_cohort(hr, "active"))
 
 
 # Raises ------------------------------------------------------------------
@@ -170,6 +170,11 @@ def _raised(spark: SparkSession, folder: str) -> DataFrame:
                                10)
 
 
+def _raised_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return raises.raise_cohort(roster.counted_cohort(read_hr(spark, folder)),
+                               10)
+
+
 def raise_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """A 10% raise on the dashboard cohort in doubles rounded to cents."""
     return _raised(spark, folder)
@@ -190,18 +195,18 @@ def raise_by_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and means of current and raised pay for the cohort at +10%."""
-    return raises.pay_kpis(_raised(spark, folder))
+    return raises.pay_kpis(_raised_totals(spark, folder))
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The five headline figures at +10% as card texts."""
-    return raises.kpi_cards(_raised(spark, folder))
+    return raises.kpi_cards(_raised_totals(spark, folder))
 
 
 def individual_scenario(spark: SparkSession, folder: str) -> DataFrame:
     """Raises by employee name and fixed grants over the whole roster, every
     figure of the scenario as a row."""
-    cohort = roster.dashboard_cohort(read_hr(spark, folder), "all", ())
+    cohort = roster.counted_cohort(read_hr(spark, folder), "all", ())
     return scenarios.individual_scenario(cohort)
 
 
@@ -212,19 +217,18 @@ def peer_pay_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current and raised pay per location for the cohort at +10%."""
-    return raises.location_pay(_raised(spark, folder))
+    return raises.location_pay(_raised_totals(spark, folder))
 
 
 def location_pay_long(spark: SparkSession, folder: str) -> DataFrame:
     """Per-location current and raised means in long form."""
-    return raises.location_pay_long(raises.location_pay(_raised(spark,
-                                                                folder)))
+    return raises.location_pay_long(location_pay(spark, folder))
 
 
 def raise_cost_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Payroll, raised payroll and added cost per location, per-location
     raises."""
-    cohort = roster.dashboard_cohort(read_hr(spark, folder))
+    cohort = roster.counted_cohort(read_hr(spark, folder))
     return raises.raise_cost_by_location(raises.raise_by_location(cohort))
 
 
@@ -258,7 +262,7 @@ def industry_gap(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_vs_industry(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort mean pay beside the active mean and the benchmark."""
     hr = read_hr(spark, folder)
-    return market.cohort_vs_industry(roster.dashboard_cohort(hr),
+    return market.cohort_vs_industry(roster.counted_cohort(hr),
                                      market.industry_gap(hr))
 
 
@@ -308,6 +312,11 @@ def _eligible(spark: SparkSession, folder: str) -> DataFrame:
     return benefits.benefit_eligible(cohort)
 
 
+def _eligible_totals(spark: SparkSession, folder: str) -> DataFrame:
+    cohort = roster.counted_cohort(read_hr(spark, folder))
+    return benefits.benefit_eligible(cohort)
+
+
 def benefit_percent(spark: SparkSession, folder: str) -> DataFrame:
     """Revised pay of eligible cohort rows under a 10% bonus."""
     return benefits.benefit_percent(_eligible(spark, folder), "bonus")
@@ -320,11 +329,13 @@ def benefit_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 def benefit_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current and revised pay under the 10% bonus, as two rows."""
-    return benefits.benefit_averages(benefit_percent(spark, folder))
+    return benefits.benefit_averages(benefits.benefit_percent(
+        _eligible_totals(spark, folder), "bonus"))
 
 
 def _stock_impact(spark: SparkSession, folder: str) -> DataFrame:
-    revised = benefits.benefit_percent(_eligible(spark, folder), "stock")
+    revised = benefits.benefit_percent(_eligible_totals(spark, folder),
+                                       "stock")
     return benefits.financial_impact(revised, "stock", 2)
 
 
@@ -341,8 +352,8 @@ def financial_report(spark: SparkSession, folder: str) -> DataFrame:
 def benefit_scenarios_by_location(spark: SparkSession,
                                   folder: str) -> DataFrame:
     """Bonus and yearly stock cost per location for the eligible rows."""
-    return benefits.benefit_scenarios_by_location(_eligible(spark, folder),
-                                                  None, 2)
+    return benefits.benefit_scenarios_by_location(
+        _eligible_totals(spark, folder), None, 2)
 
 
 # Ratings -----------------------------------------------------------------

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, names_equal
-from paylens.functions.numeric import percent_of, sum_or_zero
+from paylens.functions.numeric import (MULTIPLICITY, multiplicity,
+                                       multiplied_mean, multiplied_rows,
+                                       percent_of, sum_or_zero)
 from paylens.functions.text import percent_text, rupees_crore, rupees_lakh
 from paylens.operators.roster import DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES
 from paylens.sources.tables import HRTables
@@ -36,6 +38,13 @@ def _kind(kind: str) -> str:
     return k
 
 
+def _revised(eligible: DataFrame, pay, revised) -> DataFrame:
+    kept = [name for name in eligible.columns if name == MULTIPLICITY]
+    return eligible.select("name", "role", "location",
+                           pay.alias("current_comp_inr"),
+                           revised.alias("revised_compensation"), *kept)
+
+
 def _role_lookup(values: Mapping[str, float]):
     if not values:
         return F.lit(0.0)
@@ -86,9 +95,7 @@ def benefit_percent(eligible: DataFrame, kind: str = "bonus",
     v = _role_lookup(DEFAULT_PERCENTS if percents is None else percents)
     pay = F.col("current_comp_inr").cast("double")
     revised = pay * (1 + v / 100) if k == "bonus" else pay + pay * v / 100
-    return eligible.select("name", "role", "location",
-                           pay.alias("current_comp_inr"),
-                           revised.alias("revised_compensation"))
+    return _revised(eligible, pay, revised)
 
 
 def benefit_fixed(eligible: DataFrame,
@@ -96,16 +103,16 @@ def benefit_fixed(eligible: DataFrame,
     """Revised pay under a fixed grant per role (bonus and stock alike)."""
     v = _role_lookup(DEFAULT_AMOUNTS if amounts is None else amounts)
     pay = F.col("current_comp_inr").cast("double")
-    return eligible.select("name", "role", "location",
-                           pay.alias("current_comp_inr"),
-                           (pay + v).alias("revised_compensation"))
+    return _revised(eligible, pay, pay + v)
 
 
 def benefit_averages(revised: DataFrame) -> DataFrame:
     """Mean current and revised pay as two chart rows; none when empty."""
-    row = revised.agg(F.count(F.lit(1)).alias("_n"),
-                      F.avg("current_comp_inr").alias("_cur"),
-                      F.avg("revised_compensation").alias("_rev"))
+    times = multiplicity(revised)
+    row = revised.agg(
+        multiplied_rows(times).alias("_n"),
+        multiplied_mean("current_comp_inr", times).alias("_cur"),
+        multiplied_mean("revised_compensation", times).alias("_rev"))
     pairs = F.array(
         F.struct(F.lit("Current Average").alias("Type"),
                  F.col("_cur").alias("Compensation")),
@@ -121,11 +128,13 @@ def financial_impact(revised: DataFrame, kind: str = "stock",
     k = _kind(kind)
     if vesting_years <= 0 or revenue <= 0:
         raise ValueError("vesting_years and revenue must be positive")
-    row = revised.agg(F.count(F.lit(1)).alias("num_employees"),
-                      sum_or_zero("current_comp_inr", "double")
-                      .alias("total_current"),
-                      sum_or_zero("revised_compensation", "double")
-                      .alias("total_updated"))
+    times = multiplicity(revised)
+    row = revised.agg(
+        multiplied_rows(times).alias("num_employees"),
+        sum_or_zero(F.col("current_comp_inr") * times, "double")
+        .alias("total_current"),
+        sum_or_zero(F.col("revised_compensation") * times, "double")
+        .alias("total_updated"))
     added = F.col("total_updated") - F.col("total_current")
     annual = added / float(vesting_years) if k == "stock" else added
     return (row.where(F.col("num_employees") > 0)
@@ -187,9 +196,10 @@ def benefit_scenarios_by_location(eligible: DataFrame,
     if vesting_years <= 0:
         raise ValueError("vesting_years must be positive")
     v = _role_lookup(DEFAULT_PERCENTS if percents is None else percents)
-    pay = F.col("current_comp_inr").cast("double")
+    times = multiplicity(eligible)
+    pay = F.col("current_comp_inr").cast("double") * times
     return (eligible.groupBy("location")
-            .agg(F.count(F.lit(1)).alias("employees"),
+            .agg(multiplied_rows(times).alias("employees"),
                  sum_or_zero(pay, "double").alias("total_current"),
                  sum_or_zero(pay * v, "double").alias("_weighted"))
             .select("location", "employees", "total_current",

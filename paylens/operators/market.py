@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.numeric import count_where, exact_mean, percent_of
+from paylens.functions.numeric import (count_where, multiplicity,
+                                       multiplied_mean, percent_of)
 from paylens.functions.text import millions, millions_label
 from paylens.operators.ratings import latest_rating_per_employee
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES,
@@ -76,7 +77,8 @@ GROUP BY r.role_name, l.location_name, b.average_compensation_inr
 def role_location_pay(cohort: DataFrame) -> DataFrame:
     """Mean pay (before any raise) per role and location of a cohort."""
     return (cohort.groupBy("role", "location")
-            .agg(exact_mean("current_comp_inr").alias("employee_avg_comp")))
+            .agg(multiplied_mean("current_comp_inr", multiplicity(cohort))
+                 .alias("employee_avg_comp")))
 
 
 def filter_benchmarks(gap: DataFrame, roles: Sequence[str] = (),

@@ -19,8 +19,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.numeric import (sum_or_zero, uplift_double,
-                                       uplift_exact)
+from paylens.functions.numeric import (multiplicity, multiplied_mean,
+                                       multiplied_rows, sum_or_zero,
+                                       uplift_double, uplift_exact)
 from paylens.functions.text import rupees_grouped
 from paylens.operators.roster import DASHBOARD_COHORT_SQL, roster
 from paylens.sources.tables import HRTables
@@ -132,11 +133,12 @@ def pay_kpis(raised: DataFrame) -> DataFrame:
     """Headline totals and means of current and raised pay; one row, also
     for an empty cohort."""
     cur, upd = F.col("current_compensation"), F.col("updated_compensation")
-    row = raised.agg(F.count(F.lit(1)).alias("total_employees"),
-                     sum_or_zero(cur, "double").alias("total_current"),
-                     sum_or_zero(upd, "double").alias("total_updated"),
-                     F.avg(cur).alias("avg_current"),
-                     F.avg(upd).alias("avg_updated"))
+    times = multiplicity(raised)
+    row = raised.agg(multiplied_rows(times).alias("total_employees"),
+                     sum_or_zero(cur * times, "double").alias("total_current"),
+                     sum_or_zero(upd * times, "double").alias("total_updated"),
+                     multiplied_mean(cur, times).alias("avg_current"),
+                     multiplied_mean(upd, times).alias("avg_updated"))
     return (row.withColumn("diff_avg", F.col("avg_updated")
                            - F.col("avg_current"))
             .withColumn("diff_total", F.col("total_updated")
@@ -152,10 +154,12 @@ def kpi_cards(raised: DataFrame) -> DataFrame:
     """
     current = F.col("current_compensation").cast("decimal(17,2)")
     updated = F.col("updated_compensation").cast("decimal(17,2)")
-    sums = raised.agg(F.count(F.lit(1)).alias("n"),
-                      sum_or_zero(current).alias("current"),
-                      sum_or_zero(updated).alias("updated"),
-                      F.count(current).alias("n_paid"))
+    times = multiplicity(raised)
+    sums = raised.agg(
+        multiplied_rows(times).alias("n"),
+        sum_or_zero(current * times, "decimal(27,2)").alias("current"),
+        sum_or_zero(updated * times, "decimal(27,2)").alias("updated"),
+        multiplied_rows(times, current.isNotNull()).alias("n_paid"))
 
     def mean(total):
         return F.try_divide(total, F.col("n_paid").cast("decimal(12,0)"))
@@ -180,9 +184,10 @@ def kpi_cards(raised: DataFrame) -> DataFrame:
 
 def location_pay(raised: DataFrame) -> DataFrame:
     """Mean current and raised pay per location."""
+    times = multiplicity(raised)
     return raised.groupBy("location").agg(
-        F.avg("current_compensation").alias("current_avg"),
-        F.avg("updated_compensation").alias("updated_avg"))
+        multiplied_mean("current_compensation", times).alias("current_avg"),
+        multiplied_mean("updated_compensation", times).alias("updated_avg"))
 
 
 def location_pay_long(wide: DataFrame) -> DataFrame:
@@ -193,11 +198,12 @@ def location_pay_long(wide: DataFrame) -> DataFrame:
 
 def raise_cost_by_location(raised: DataFrame) -> DataFrame:
     """Current payroll, raised payroll and added cost per location."""
+    times = multiplicity(raised)
     return (raised.groupBy("location")
-            .agg(F.count(F.lit(1)).alias("employees"),
-                 sum_or_zero("current_compensation", "double")
+            .agg(multiplied_rows(times).alias("employees"),
+                 sum_or_zero(F.col("current_compensation") * times, "double")
                  .alias("total_current"),
-                 sum_or_zero("updated_compensation", "double")
+                 sum_or_zero(F.col("updated_compensation") * times, "double")
                  .alias("total_updated"))
             .withColumn("additional_cost",
                         F.col("total_updated") - F.col("total_current")))

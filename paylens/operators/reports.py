@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, folded
-from paylens.functions.numeric import count_where, exact_mean, sum_or_zero
+from paylens.functions.numeric import (count_where, exact_mean, multiplicity,
+                                       multiplied_mean, multiplied_rows,
+                                       sum_or_zero)
 from paylens.functions.text import STANDARD_BANDS, status_label
 from paylens.operators.ids import assign_dense_ids
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, dashboard_cohort_sql,
@@ -275,18 +277,22 @@ def band_status_profile(cohort: DataFrame) -> DataFrame:
     missing band or status drop, as the dashboard's grouping does."""
     rows = cohort.where(F.col("years_of_experience").isNotNull()
                         & F.col("active").isNotNull())
+    times = multiplicity(rows)
     return (rows.groupBy("years_of_experience", "active")
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 exact_mean("current_comp_inr").alias("avg_compensation"))
+            .agg(multiplied_rows(times).alias("employee_count"),
+                 multiplied_mean("current_comp_inr", times)
+                 .alias("avg_compensation"))
             .withColumn("Status", status_label("active")))
 
 
 def band_profile(cohort: DataFrame) -> DataFrame:
     """Head count and mean pay per band of a single-status cohort."""
     rows = cohort.where(F.col("years_of_experience").isNotNull())
+    times = multiplicity(rows)
     return (rows.groupBy("years_of_experience")
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 exact_mean("current_comp_inr").alias("avg_compensation")))
+            .agg(multiplied_rows(times).alias("employee_count"),
+                 multiplied_mean("current_comp_inr", times)
+                 .alias("avg_compensation")))
 
 
 def unlisted_bands(hr: HRTables) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, names_equal
+from paylens.functions.numeric import MULTIPLICITY
 from paylens.functions.text import yes_no_greater
 from paylens.sources.tables import HRTables
 
@@ -146,6 +147,13 @@ def filter_band(df: DataFrame, band: str | None) -> DataFrame:
     return df.where(F.col("years_of_experience") == F.lit(band))
 
 
+def _cohort_staff(hr: HRTables, status: str | None, roles: Sequence[str],
+                  locations: Sequence[str], band: str | None) -> DataFrame:
+    staff = filter_employees(hr, None, None, include_inactive=True)
+    return filter_band(filter_members(filter_status(staff, status), roles,
+                                      locations), band)
+
+
 def dashboard_cohort(hr: HRTables, status: str | None = "active",
                      roles: Sequence[str] = ELIGIBLE_ROLES,
                      locations: Sequence[str] = (),
@@ -156,13 +164,33 @@ def dashboard_cohort(hr: HRTables, status: str | None = "active",
     The filters only test roster columns, so they are applied before the
     merge; the result is the same and the join sees fewer rows.
     """
-    left = filter_employees(hr, None, None, include_inactive=True)
-    left = filter_band(filter_members(filter_status(left, status), roles,
-                                      locations), band)
+    left = _cohort_staff(hr, status, roles, locations, band)
     return (merge_ratings_by_name(left, rating_gap(hr))
             .select(*ROSTER_COLUMNS, *RATING_COLUMNS))
 
 
+def counted_cohort(hr: HRTables, status: str | None = "active",
+                   roles: Sequence[str] = ELIGIBLE_ROLES,
+                   locations: Sequence[str] = (),
+                   band: str | None = None) -> DataFrame:
+    """``dashboard_cohort`` for totals that use no rating column.
+
+    The merge repeats an employee for every rating of that name, so a thousand
+    rated namesakes give a million rows. Here each employee is one row, and
+    ``cohort_rows`` says how many the merge would give. Cohort reports count it.
+    """
+    per_employee = hr.employee_ratings.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("_ratings"))
+    per_name = (per_employee
+                .join(hr.employees.select("employee_id", "name"),
+                      "employee_id")
+                .groupBy("name").agg(F.sum("_ratings").alias("_ratings")))
+    left = _cohort_staff(hr, status, roles, locations, band)
+    return left.join(per_name, "name", "left").select(
+        *ROSTER_COLUMNS,
+        F.coalesce("_ratings", F.lit(1)).alias(MULTIPLICITY))
+
+
 ROSTER_SQL = """
 SELECT e.*, r.role_name, l.location_name
 FROM employees e JOIN job_roles r USING (role_id)
