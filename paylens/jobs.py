@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.operators import (benefits, deliveries, export, ingest, market,
-                               peers, quality, raises, ratings, reports,
-                               roster, scenarios)
-from paylens.plans import clean_tables, dashboard, loads, snapshot
+from paylens.operators import (benefits, budget, deliveries, export, ingest,
+                               market, peers, quality, raises, ratings,
+                               reports, roster, scenarios)
+from paylens.plans import (clean_tables, dashboard, delivery_reports, loads,
+                           snapshot)
 from paylens.session import (checkpoint_root, job_output_dir, new_run_id,
                              source_tag)
 from paylens.sources.tables import read_hr, table_path
@@ -109,6 +110,11 @@ def exits_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exits_by_month(read_hr(spark, folder))
 
 
+def headcount_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count, exits and exit rate per role, location and month."""
+    return reports.headcount_by_month(read_hr(spark, folder))
+
+
 def distinct_filter_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct roles, locations, bands and names on the roster, for filter
     menus."""
@@ -285,6 +291,11 @@ def raise_to_market(spark: SparkSession, folder: str,
         spark, "raise_to_market", folder, out_dir))
 
 
+def raise_within_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Raises for those paid least against the market, for 1% of their pay."""
+    return budget.raise_within_budget(read_hr(spark, folder))
+
+
 def compa_ratio_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean compa-ratio and below-market count per manager rating."""
     return market.compa_ratio_by_rating(read_hr(spark, folder))
@@ -578,6 +589,15 @@ def dashboard_refresh(spark: SparkSession, folder: str,
     return dashboard.dashboard_refresh(read_hr(spark, folder), out)
 
 
+def refresh_reports_by_delivery(spark: SparkSession, folder: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Turnover and payroll after each month's delivery of new hires;
+    written."""
+    out = _out(spark, "refresh_reports_by_delivery", folder, out_dir)
+    return delivery_reports.refresh_reports_by_delivery(
+        read_hr(spark, folder), out)
+
+
 def hr_snapshot_refresh(spark: SparkSession, folder: str,
                         out_dir: str | None = None) -> DataFrame:
     """The nightly run: appends, validation and every report, written."""

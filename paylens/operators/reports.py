@@ -9,7 +9,7 @@ free-text labels are unbounded, use range-partitioned numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, folded
@@ -42,10 +42,15 @@ def turnover_by_pair(hr: HRTables) -> DataFrame:
     grouped = (roster(hr).groupBy("role_name", "location_name")
                .agg(F.count(F.lit(1)).alias("total_employees"),
                     count_where(~F.col("active")).alias("inactive_employees")))
+    return grouped.withColumn("turnover_percentage", turnover_percentage())
+
+
+def turnover_percentage() -> Column:
+    """``100 * inactive_employees / total_employees``, rounded half away from
+    zero to two places."""
     cents = F.expr("(inactive_employees * 20000 + total_employees)"
                    " div (2 * total_employees)")
-    pct = (cents.cast("decimal(7,0)") / F.lit(100)).cast("decimal(5,2)")
-    return grouped.withColumn("turnover_percentage", pct)
+    return (cents.cast("decimal(7,0)") / F.lit(100)).cast("decimal(5,2)")
 
 
 def filter_turnover(turnover: DataFrame, role: str | None = None,
@@ -223,6 +228,61 @@ GROUP BY 1, 2
 """
 
 
+def headcount_by_month(hr: HRTables) -> DataFrame:
+    """Head count, exits and exit rate per role, location and month.
+
+    Counts active staff and those who left on a known day; everybody counts from
+    the first month on. Months run without gaps from the first exit to the last.
+    The roster is aggregated first, so the windows see one row per role,
+    location and month at most.
+    """
+    left = ~F.col("active") & F.col("last_working_day").isNotNull()
+    exit_month = F.when(left, F.trunc("last_working_day", "month"))
+    cells = (roster(hr).where(F.col("active") | left)
+             .groupBy("role_name", "location_name", exit_month.alias("month"))
+             .agg(F.count(F.lit(1)).alias("exits")))
+    everything = Window.partitionBy()
+    pairs = (cells.select("role_name", "location_name", "exits", F.sequence(
+        F.min("month").over(everything), F.max("month").over(everything),
+        F.expr("INTERVAL 1 MONTH")).alias("months"))
+        .groupBy("role_name", "location_name", "months")
+        .agg(F.sum("exits").alias("counted")))
+    calendar = pairs.select("role_name", "location_name", "counted",
+                            F.explode("months").alias("month"))
+    keys = ["role_name", "location_name", "month"]
+    so_far = F.sum("exits").over(Window.partitionBy(*keys[:2])
+                                 .orderBy("month"))
+    return (calendar.join(cells, keys, "left")
+            .withColumn("exits", F.coalesce("exits", F.lit(0)))
+            .withColumn("closing", F.col("counted") - so_far)
+            .withColumn("opening", F.col("closing") + F.col("exits"))
+            .select("month", "role_name", "location_name", "opening", "exits",
+                    "closing", F.try_divide(100 * F.col("exits"), "opening")
+                    .alias("exit_rate")))
+
+
+HEADCOUNT_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT r.role_name, l.location_name,
+         CASE WHEN NOT e.active
+              THEN CAST(date_trunc('month', last_working_day) AS DATE) END AS m
+  FROM employees e JOIN job_roles r USING (role_id)
+  JOIN locations l USING (location_id)
+  WHERE e.active OR (NOT e.active AND last_working_day IS NOT NULL)),
+months AS (SELECT CAST(unnest(generate_series(min(m), max(m),
+                                              INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM c),
+g AS (
+  SELECT month, role_name, location_name,
+         count(*) FILTER (m IS NULL OR m >= month) AS opening,
+         count(*) FILTER (m = month) AS exits
+  FROM months, c GROUP BY ALL)
+SELECT *, opening - exits AS closing,
+       CASE WHEN opening > 0 THEN 100 * exits / opening END AS exit_rate
+FROM g
+"""
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Sorted distinct non-null values of one column present in ``df``."""
     return (df.select(column).where(F.col(column).isNotNull()).distinct()

@@ -1,4 +1,4 @@
-"""Deliveries of raw rows: possible rehires and the report by day. All rows are
+"""Deliveries of raw rows, and head counts by month. All rows are
 made up for the tests."""
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from paylens.operators.deliveries import load_report_by_day
 from paylens.operators.rehires import possible_rehires
+from paylens.operators.reports import headcount_by_month
+from paylens.plans.delivery_reports import refresh_reports_by_delivery
 from paylens.sources.schemas import SCHEMAS
 from paylens.sources.tables import read_hr
 from tests.fixtures import EMPLOYEES, D, edge_tables
@@ -77,3 +79,34 @@ def test_days_follow_utc_in_any_session_zone(spark):
         assert load_report_by_day(hr).first().received_day == day
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_later_delivery_continues_the_reports(spark, small_dir, tmp_path):
+    hr = read_hr(spark, small_dir)
+    whole = refresh_reports_by_delivery(hr, str(tmp_path / "whole"))
+    early = hr.replace(raw_employees=hr.raw_employees.where(
+        F.month("received_at") <= 5))
+    refresh_reports_by_delivery(early, str(tmp_path / "steps"))
+    # The roster is gone by then, and the early rows are delivered again.
+    later = hr.replace(employees=hr.employees.where("false"))
+    steps = refresh_reports_by_delivery(later, str(tmp_path / "steps"))
+    again = refresh_reports_by_delivery(later, str(tmp_path / "steps"))
+    expected = sorted(map(repr, whole.collect()))
+    assert sorted(map(repr, steps.collect())) == expected
+    assert sorted(map(repr, again.collect())) == expected
+
+
+def test_head_counts_carry_over_from_month_to_month(spark):
+    day = dt.date
+    staff = [(1, "A", 1, 1, None, True, None, day(2024, 2, 1)),
+             (2, "B", 1, 1, None, False, None, day(2024, 1, 31)),
+             (3, "C", 1, 1, None, False, None, day(2024, 4, 1)),
+             (4, "D", 1, 1, None, False, None, None),
+             (5, "E", 3, 2, None, False, None, day(2024, 2, 9)),
+             (6, "F", 3, 2, None, None, None, day(2025, 2, 9))]
+    found = headcount_by_month(edge_tables(spark, employees=staff)).orderBy(
+        "role_name", "month").collect()
+    assert [tuple(row)[3:] for row in found] == [
+        (3, 1, 2, 100 / 3), (2, 0, 2, 0.0), (2, 0, 2, 0.0), (2, 1, 1, 50.0),
+        (1, 0, 1, 0.0), (1, 1, 0, 100.0), (0, 0, 0, None), (0, 0, 0, None)]
+    assert headcount_by_month(edge_tables(spark, employees=[])).count() == 0

@@ -11,7 +11,7 @@ from paylens import jobs
 from paylens.operators import (benefits, deliveries, export, ingest, market,
                                peers, quality, raises, ratings, rehires,
                                reports, roster)
-from paylens.plans import clean_tables
+from paylens.plans import clean_tables, delivery_reports
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -120,6 +120,10 @@ CASES = [
      ingest.APPEND_NEW_RATINGS_SQL),
     ("build_location_dimension", jobs.build_location_dimension,
      ingest.BUILD_LOCATION_DIMENSION_SQL),
+    ("headcount_by_month", jobs.headcount_by_month,
+     reports.HEADCOUNT_BY_MONTH_SQL),
+    ("refresh_reports_by_delivery", jobs.refresh_reports_by_delivery,
+     delivery_reports.REPORTS_BY_DELIVERY_SQL),
     ("build_clean_tables", jobs.build_clean_tables,
      clean_tables.CLEAN_TABLES_SQL),
     ("hold_possible_rehires", jobs.hold_possible_rehires,

@@ -19,7 +19,8 @@ WRITING = {"check_columns", "check_unique", "check_foreign_keys",
            "data_quality_summary", "load_employees", "load_ratings",
            "load_benchmarks", "append_new_hires", "append_new_ratings",
            "build_location_dimension", "build_clean_tables",
-           "hold_possible_rehires", "export_roster_csv",
+           "hold_possible_rehires", "refresh_reports_by_delivery",
+           "export_roster_csv",
            "stream_load_employees", "stream_load_ratings",
            "dashboard_refresh", "hr_snapshot_refresh"}
 PLANNED = sorted(name for name, fn in inspect.getmembers(jobs,
