@@ -5,7 +5,8 @@ are summed over a sliding window; running text starts where that sum surges and
 ends where it dives, and every such stretch is kept. Regions that page structure
 marks as something else (menus, notices, forms, comments) are left out before,
 so they do not part the text around them. Lines that consist of links count as
-empty. Where a page declares its main content, that is kept whole instead.
+empty. Where a page declares its main content, lines there weigh more, enough to
+count as running text by themselves, and lines elsewhere weigh nothing.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 WINDOW = 3
 SURGE = 60
 
-TOKEN = re.compile(r"""
+# Quotes hold a value only right after an equals sign.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*+"""
+TOKEN = re.compile(rf"""
     <!--.*?(?:-->|\Z)
   | <(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)\b
-    (?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
-  | <(?P<close>/?)(?P<name>[a-z][^\s/>]*)
-    (?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)(?:>|\Z)
+    {ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)
+  | <(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES})(?:>|\Z)
   | <[!?/][^>]*(?:>|\Z)
     """, re.VERBOSE | re.IGNORECASE | re.DOTALL)
 
@@ -43,6 +45,8 @@ EMPTY = frozenset("""
 OTHER_CONTENT = frozenset("""
     aside button dialog footer form menu nav select""".split())
 MAIN_CONTENT = frozenset(["article", "main"])
+# A form that holds one of these before it ends is the page's frame.
+FRAMED = re.compile(r"<(?:article|main|h1|/form)\b", re.IGNORECASE)
 
 # Elements whose end tag may be left out: the start tags that end them, and the
 # elements inside them in which those start tags belong to something else.
@@ -68,6 +72,12 @@ OTHER_NAMES = frozenset("""
     navigation newsletter notice notices pagination popup promo promoted
     promotion related reply replies respond share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
+# Names of the article's own parts when they stand inside it.
+OWN_PARTS = frozenset(["header", "masthead"])
+# A reader comment may be an article of its own.
+COMMENT_NAMES = frozenset(["comment", "comments", "replies", "reply"])
+# "has-sidebar" and "no-menu" describe an element that holds other content.
+DESCRIBED = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*
     (?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.VERBOSE | re.IGNORECASE)
 
@@ -114,10 +124,19 @@ class SkippedElement:
 def _is_other(name: str, attributes: str, in_main: bool) -> bool:
     if name in OTHER_CONTENT or (name == "header" and not in_main):
         return True
-    if not attributes or name in ("html", "body") or name in MAIN_CONTENT:
+    if not attributes or name in ("html", "body", "main"):
         return False
-    return any(word in OTHER_NAMES for found in NAMED.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(found).lower()))
+    others = (COMMENT_NAMES if name == "article" else
+              OTHER_NAMES - OWN_PARTS if in_main else OTHER_NAMES)
+    return any(word in others for found in NAMED.findall(attributes)
+               for word in re.split(r"[^a-z]+", DESCRIBED.sub(
+                   "", "".join(found).lower())))
+
+
+def _is_frame(page: str, start: int) -> bool:
+    """Whether the form that starts here holds the page's content."""
+    found = FRAMED.search(page, start)
+    return bool(found) and not found[0].startswith("</")
 
 
 def page_lines(page: str) -> list[Line]:
@@ -146,7 +165,8 @@ def page_lines(page: str) -> list[Line]:
                 continue
             skipped = None
         if not closing and name not in EMPTY and _is_other(
-                name, token["attributes"], main > 0):
+                name, token["attributes"], main > 0) and not (
+                name == "form" and _is_frame(page, at)):
             end_line()
             skipped = SkippedElement(name)
         elif name in BLOCKS:
@@ -176,13 +196,15 @@ def extract_main_text(page: str | None) -> str:
     lines = page_lines(page or "")
     for line in lines:
         line.text = " ".join(html.unescape("".join(line.pieces)).split())
-    any_declared = any(line.declared for line in lines)
-    lines = [line for line in lines
-             if line.text and line.declared == any_declared]
-    if any_declared:
-        return "\n".join(line.text for line in lines)
-    weights = [len(line.text) if 2 * line.linked < len(line.text) else 0
-               for line in lines]
+    lines = [line for line in lines if line.text]
+    declares = any(line.declared for line in lines)
+
+    def weight(line: Line) -> int:
+        if declares:
+            return SURGE + len(line.text) if line.declared else 0
+        return len(line.text) if 2 * line.linked < len(line.text) else 0
+
+    weights = [weight(line) for line in lines]
     kept, running = set(), False
     for place in range(len(lines)):
         surges = sum(weights[place:place + WINDOW]) >= SURGE

@@ -268,6 +268,20 @@ def test_skipped_elements_end_without_their_end_tag(page):
     assert main_text.extract_main_text(page) == "Article"
 
 
+@pytest.mark.parametrize("page", [
+    '<article><header class="entry-header"><h1>Article</h1></header></article>',
+    '<div class="content has-sidebar"><p>Article</div>',
+    '<form action="/"><nav>Menu</nav><main>Article</main></form>',
+    "<main></main><p>Article",
+    '<main>Article<article class="comment">Nice post</article></main>',
+    "<p title=it's>Article</p><p class='ad'>Buy</p>",
+    '<p title="a > b" data-x=\'"\'>Article',
+    "<form><label>Your name</label></form><p>Article",
+])
+def test_pages_keep_their_article_whatever_surrounds_it(page):
+    assert main_text.extract_main_text(page) == "Article"
+
+
 def test_a_benchmark_in_parts_matches_like_a_whole_one(spark):
     pick = random.Random(7)
 
