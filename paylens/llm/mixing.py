@@ -9,7 +9,9 @@ chances: short fragments are picked less often.
 
 Only one row per source and rank bin is ever ordered as a whole, so a source
 that holds most of the corpus costs no more than partial sums. The decision
-for a document then depends on its own columns and its source's row alone.
+for a document then depends on its own columns and its source's row alone. Rows
+with the same id rank equally; where the quota ends among them, each is taken by
+its own draw.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ MAX_COPIES = 3
 # Texts much shorter than this are sampled less often.
 SHORT_WORDS = 100
 RANK_BINS = 4096
+# Bytes that a source's row takes in a broadcast besides its name.
+ROW_BYTES = 200
 SEED = 11
 
 
@@ -88,8 +92,8 @@ def plan_mix(sizes: DataFrame, weights=WEIGHTS,
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``. The result adds to
     ``source_targets`` the ``whole`` copies of every document, ``part`` (the
-    scale of inclusion chances) and the last sampled document's ``cut_rank``
-    and ``cut_id``.
+    scale of inclusion chances), the last sampled document's ``cut_rank`` and
+    ``cut_id``, and ``cut_share``, the share of the rows with that id to take.
     """
     size, target = F.col("source_size"), F.col("target")
     shares = F.when(size > 0, target / size).otherwise(0.0)
@@ -116,12 +120,19 @@ def plan_mix(sizes: DataFrame, weights=WEIGHTS,
     same = (F.col("source").eqNullSafe(F.col("cut_source"))
             & (F.col("bin") == F.col("cut_bin")))
     order = W.partitionBy("source").orderBy("rank", "doc_id")
-    # A document is taken if the quota reaches at least its middle.
-    cuts = (ranked.join(last, same)
-            .withColumn("middle", F.col("before") - F.col("size") / 2
-                        + F.sum("size").over(order))
-            .where(F.col("middle") <= F.col("quota"))
-            .groupBy("source").agg(F.max(F.struct("rank", "doc_id"))
+    # Rows of one id first become one row. It is taken if the quota reaches at
+    # least its middle; of several rows, the share that fits is.
+    cuts = (ranked.join(small_broadcast(last, "cut_source"), same)
+            .groupBy("source", "quota", "before", "rank", "doc_id")
+            .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"))
+            .withColumn("room", F.col("quota") - F.col("before")
+                        + F.col("size") - F.sum("size").over(order))
+            .withColumn("share", F.when(
+                F.col("rows") == 1,
+                (F.col("room") >= F.col("size") / 2).cast("double"))
+                .otherwise(F.least(F.lit(1.0), F.col("room") / F.col("size"))))
+            .where("share > 0")
+            .groupBy("source").agg(F.max(F.struct("rank", "doc_id", "share"))
                                    .alias("cut")))
     starts = last.select("cut_source", (F.col("cut_bin") / RANK_BINS)
                          .alias("bin_start"))
@@ -133,12 +144,26 @@ def plan_mix(sizes: DataFrame, weights=WEIGHTS,
                   "left")
             .select("source", "source_size", "target", "whole", "part",
                     F.coalesce("cut.rank", "bin_start", F.lit(-1.0))
-                    .alias("cut_rank"), F.col("cut.doc_id").alias("cut_id")))
+                    .alias("cut_rank"), F.col("cut.doc_id").alias("cut_id"),
+                    F.coalesce("cut.share", F.lit(0.0)).alias("cut_share")))
+
+
+def small_broadcast(sources: DataFrame, name: str) -> DataFrame:
+    """``sources``, stored, and marked for broadcast if its measured size is
+    within the session's limit. Documents then stay where they are, however
+    many one source holds."""
+    stored = sources.checkpoint()
+    limit = (sources.sparkSession._jsparkSession.sessionState().conf()
+             .autoBroadcastJoinThreshold())
+    size = stored.agg(F.sum(F.coalesce(F.octet_length(name), F.lit(0))
+                            + ROW_BYTES)).first()[0]
+    return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
 def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Attach each document's source row; a null source is a source too."""
-    named = sources.withColumnRenamed("source", "named_source")
+    named = small_broadcast(sources, "source").withColumnRenamed(
+        "source", "named_source")
     return docs.join(named, F.col("source").eqNullSafe(F.col("named_source")),
                      "left").drop("named_source")
 
@@ -147,10 +172,14 @@ def copies() -> Column:
     """How often the mix takes a document that carries its ``size`` and its
     source's row."""
     rank = _rank()
+    tied = rank == F.col("cut_rank")
+    # Null ids sort first.
+    before = F.coalesce(F.col("doc_id") < F.col("cut_id"),
+                        F.col("doc_id").isNull() & F.col("cut_id").isNotNull())
+    last = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (
+        F.rand(SEED) < F.col("cut_share"))
     sampled = (F.col("size") > 0) & (
-        (rank < F.col("cut_rank"))
-        | ((rank == F.col("cut_rank"))
-           & F.coalesce(F.col("doc_id") <= F.col("cut_id"), F.lit(False))))
+        (rank < F.col("cut_rank")) | (tied & (before | last)))
     return F.col("whole") + sampled.cast("long")
 
 
@@ -167,10 +196,12 @@ def mix(docs: DataFrame, weights=WEIGHTS,
     """``docs`` with every document repeated as often as the mix takes it.
     Documents without words follow their source's whole copies."""
     sources = plan_mix(word_sizes(docs), weights, max_copies)
-    sized = docs.withColumn("size", spaced_word_count(F.col("text")))
+    # Documents travel as one column, so none of theirs can clash.
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source",
+                        spaced_word_count(F.col("text")).alias("size"))
     return with_source(sized, sources).withColumn("copies", copies()).where(
-        "copies > 0").withColumn("copy", F.explode(F.sequence(
-            F.lit(1), F.col("copies")))).select(*docs.columns)
+        "copies > 0").select("document", F.explode(F.sequence(
+            F.lit(1), F.col("copies"))).alias("copy")).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,11 +232,30 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
 
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a
-    smaller id."""
-    groups = near_duplicates(docs, size, max_distance)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of every group of near-duplicates: the one
+    with the smallest id. Rows are told apart by id and text, so a different
+    text under a repeated id stays, and null ids come last."""
+    named = docs.withColumn("_text_key", F.xxhash64("text"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   "_text_key")
+    groups = near_duplicates(named.select(row.alias("doc_id"), "text"), size,
+                             max_distance)
+    first = F.col("doc_id") == F.col("component_id")
+
+    def same(rows: DataFrame):
+        return (named["doc_id"].eqNullSafe(rows["key.doc_id"])
+                & (named["_text_key"] == rows["key._text_key"]))
+
+    surplus = groups.where(~first).select(F.col("doc_id").alias("key"))
+    kept = named.join(surplus, same(surplus), "left_anti")
+    # The first row of a group may itself be there several times.
+    copied = (groups.where(first).groupBy(F.col("doc_id").alias("key")).count()
+              .where("count > 1").checkpoint())
+    if not copied.isEmpty():
+        kept = kept.join(copied, same(copied), "left_anti").union(
+            kept.join(copied, same(copied), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

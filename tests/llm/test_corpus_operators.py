@@ -166,6 +166,57 @@ def test_mix_meets_targets_and_repeats(spark):
         assert row.target <= 3 * row.source_size
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    copied = "one two three four five six seven eight nine ten"
+    own = "a text of its own that nothing else is like, under a used id"
+    rows = [(1, copied, 1), (5, copied, 2), (5, own, 3), (7, "x y z", 4),
+            (7, "x y z", 5), (None, copied, 6), (None, "q r s", 7),
+            (None, "q r s", 8), (9, None, 9), (8, "", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.schema == docs.schema
+    assert sorted(((row.doc_id, row.text) for row in kept.collect()),
+                  key=str) == sorted([(1, copied), (5, own), (7, "x y z"),
+                                      (None, "q r s"), (8, "")], key=str)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_mix_meets_targets_when_rows_share_an_id(spark, doc_id):
+    rows = [(doc_id, "word " * 100, "a", "size", 1.5) for _ in range(400)]
+    rows += [(place, "word " * 100, "b", "size", 2.5) for place in range(400)]
+    # Two further columns are named like columns of the mix itself.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, "
+                                 "source string, size string, target double")
+    mixed = mixing.mix(docs)
+    assert mixed.schema == docs.schema
+    taken = {row.source: 100 * row["count"] for row in
+             mixed.groupBy("source").count().collect()}
+    for row in mixing.source_targets(mixing.word_sizes(docs)).collect():
+        assert abs(taken[row.source] - row.target) < 0.1 * row.target
+
+
+def test_mix_takes_as_many_words_as_the_targets_by_plain_rule(spark):
+    sizes = {"a": 900, "b": 300, "c": 60, None: 140}
+    docs = docs_frame(spark, ["w " * size for size in sizes.values()],
+                      sources=dict(enumerate(sizes)))
+    # Weights 5, 2, 1, 5 in name order, null last; targets stop at threefold.
+    left, weights, targets = 1400.0, dict(zip("abc", (5, 2, 1))), {}
+    weights[None] = 5
+    while weights:
+        level = left / sum(weights.values())
+        full = [name for name in weights
+                if level * weights[name] > 3 * sizes[name]]
+        for name in full or list(weights):
+            targets[name] = (3.0 * sizes[name] if full
+                             else level * weights[name])
+        for name in full or list(weights):
+            left -= targets[name]
+            del weights[name]
+    found = {row.source: row.target for row in
+             mixing.source_targets(mixing.word_sizes(docs)).collect()}
+    assert found == pytest.approx(targets)
+
+
 def test_tokens_equal_the_library(spark, odd_texts, tmp_path):
     from tokenizers import Tokenizer
 
