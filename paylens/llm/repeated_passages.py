@@ -13,8 +13,12 @@ backward search and learns where each window occurs first. The documents then
 compare their own places with those.
 
 Copies of a stretch are combined before the shuffle. An anchor that holds more
-than a ``1 / HOT_SHARE`` part of all stretches is dealt out by whole windows
-instead, so no shard gathers a frequent passage's surroundings.
+than a ``1 / HOT_SHARE`` part of all stretches, or more than a shard should, is
+dealt out by whole windows instead, so no shard gathers a frequent passage's
+surroundings.
+
+Documents are told apart by id and a hash of their text, so rows that share an id
+keep their own texts. Equal rows count as one document.
 """
 
 from __future__ import annotations
@@ -118,7 +122,8 @@ class Candidates:
 
 def find_candidates(docs: DataFrame) -> tuple[Candidates, int]:
     """The candidates and the number of their stretches. What reaches the
-    driver is the bit map and at most ``HOT_SHARE`` anchors."""
+    driver is the bit map, at most ``HOT_SHARE`` anchors and one more for every
+    ``SHARD_STRETCHES`` stretches (8 bytes for about 10 MB of text)."""
     counts = count_anchors(docs).checkpoint()
     again = counts.where("n > 1")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -130,19 +135,20 @@ def find_candidates(docs: DataFrame) -> tuple[Candidates, int]:
             .alias("bits")).toLocalIterator():
         own = np.frombuffer(row.bits, np.uint8)
         repeated[(row.part - 1) * len(own):row.part * len(own)] = own
-    hot = again.where(F.col("n") * HOT_SHARE > total).where("n > 100")
+    hot = again.where((F.col("n") > SHARD_STRETCHES) | (
+        (F.col("n") * HOT_SHARE > total) & (F.col("n") > 100)))
     anchors = np.array([row.anchor for row in hot.select("anchor").collect()],
                        np.int64).view(np.uint64)
     return Candidates(repeated, anchors), n_stretches
 
 
 def first_places(texts: list[bytes], doc_ids: np.ndarray,
-                 starts: np.ndarray):
+                 text_keys: np.ndarray, starts: np.ndarray):
     """Where the windows of distinct stretches occur first among them.
 
-    Returns rows ``(stretch, offset, n_windows, first_doc, first_start)``:
-    the windows from ``offset`` on occur first at ``first_doc``, from word
-    ``first_start`` on.
+    Returns rows ``(stretch, offset, n_windows, first_doc, first_key,
+    first_start)``: the windows from ``offset`` on occur first in the document
+    ``first_doc`` with the text ``first_key``, from word ``first_start`` on.
     """
     numbers: dict[bytes, int] = {}
     coded, lengths = [0], []
@@ -158,7 +164,7 @@ def first_places(texts: list[bytes], doc_ids: np.ndarray,
     # Order all word places by document and place in it.
     owner = np.repeat(np.arange(len(texts)), lengths + 1)
     place = np.arange(1, len(text)) - begins[owner] + starts[owner]
-    order = np.lexsort((place, doc_ids[owner]))
+    order = np.lexsort((place, text_keys[owner], doc_ids[owner]))
     rank = np.empty(len(text), np.int64)
     rank[0] = len(text)
     rank[1 + order] = np.arange(len(order))
@@ -168,39 +174,43 @@ def first_places(texts: list[bytes], doc_ids: np.ndarray,
              in index.match_classes(text, begins, begins + lengths)]
     who, offset, first = np.concatenate(found, axis=1)[
         :, np.lexsort(np.concatenate(found, axis=1)[1::-1])]
-    docs, places = doc_ids[owner[first]], place[first]
+    docs, keys = doc_ids[owner[first]], text_keys[owner[first]]
+    places = place[first]
     # Windows whose first places follow each other make one row.
     new = np.append(True, (who[1:] != who[:-1]) | (docs[1:] != docs[:-1])
+                    | (keys[1:] != keys[:-1])
                     | (places[1:] != places[:-1] + 1))
     at = np.flatnonzero(new)
     return (who[at], offset[at], np.diff(np.append(at, len(who))), docs[at],
-            places[at])
+            keys[at], places[at])
 
 
 def index_shard(batches):
     """First places of all windows of one shard's stretches."""
     seen: dict[int, tuple] = {}
     for batch in batches:
-        for digest, doc_id, start, text in zip(*[
+        for digest, *place, text in zip(*[
                 batch.column(name).to_pylist() for name
-                in ("digest", "doc_id", "start", "text")]):
+                in ("digest", "doc_id", "text_key", "start", "text")]):
             known = seen.get(digest)
-            if known is None or (doc_id, start) < known[:2]:
-                seen[digest] = (doc_id, start, text)
+            if known is None or place < known[0]:
+                seen[digest] = (place, text)
     if not seen:
         return
-    doc_ids, starts, texts = zip(*seen.values())
-    who, offset, n_windows, docs, places = first_places(
-        list(texts), np.array(doc_ids, np.int64), np.array(starts, np.int64))
+    found, texts = zip(*seen.values())
+    who, offset, n_windows, docs, keys, places = first_places(
+        list(texts), *np.array(found, np.int64).T)
     digests = np.array(list(seen), np.int64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(digests[who]), pa.array(offset), pa.array(n_windows),
-         pa.array(docs), pa.array(places)],
-        names=["digest", "offset", "n_windows", "first_doc", "first_start"])
+         pa.array(docs), pa.array(keys, pa.int32()), pa.array(places)],
+        names=["digest", "offset", "n_windows", "first_doc", "first_key",
+               "first_start"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ranges``: its word ranges that occurred earlier."""
+    """``doc_id``, ``text_key`` and ``ranges``, the document's word ranges that
+    occurred earlier, for documents with a ``text_key``."""
     candidates, n_stretches = find_candidates(docs)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(candidates)
@@ -210,51 +220,56 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         candidates = shared.value
         for batch in batches:
             seen = {}
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(),
-                                    batch.column("text")):
+            for doc_id, text_key, text in zip(
+                    batch.column("doc_id").to_pylist(),
+                    batch.column("text_key").to_pylist(),
+                    batch.column("text")):
                 for key, digest, start, own in candidates.stretches(
                         split_words(text.as_py())):
                     known = seen.get(digest)
-                    if known is None or (doc_id, start) < known[1:3]:
-                        seen[digest] = (key, doc_id, start, own)
-            keys, doc_ids, starts, texts = zip(*seen.values()) if seen else (
-                (), (), (), ())
+                    if known is None or (doc_id, text_key, start) < known[1:4]:
+                        seen[digest] = (key, doc_id, text_key, start, own)
+            keys, doc_ids, text_keys, starts, texts = zip(
+                *seen.values()) if seen else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(list(seen), pa.int64()),
-                 pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()),
-                 pa.array(texts, pa.binary())],
-                names=["key", "digest", "doc_id", "start", "text"])
+                 pa.array(doc_ids, pa.int64()), pa.array(text_keys, pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(texts, pa.binary())],
+                names=["key", "digest", "doc_id", "text_key", "start", "text"])
 
     def place_batches(batches):
         candidates = shared.value
         for batch in batches:
-            rows = [(digest, doc_id, start) for doc_id, text in zip(
-                batch.column("doc_id").to_pylist(), batch.column("text"))
-                for _, digest, start, _ in candidates.stretches(
-                    split_words(text.as_py()))]
-            digests, doc_ids, starts = zip(*rows) if rows else ((), (), ())
+            rows = [(digest, doc_id, text_key, start)
+                    for doc_id, text_key, text in zip(
+                        batch.column("doc_id").to_pylist(),
+                        batch.column("text_key").to_pylist(),
+                        batch.column("text"))
+                    for _, digest, start, _ in candidates.stretches(
+                        split_words(text.as_py()))]
+            digests, doc_ids, text_keys, starts = (zip(*rows) if rows
+                                                   else ((),) * 4)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests, pa.int64()), pa.array(doc_ids, pa.int64()),
-                 pa.array(starts, pa.int64())],
-                names=["digest", "doc_id", "start"])
+                 pa.array(text_keys, pa.int32()), pa.array(starts, pa.int64())],
+                names=["digest", "doc_id", "text_key", "start"])
 
     named = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), "text")
+        F.col("doc_id").cast("long"), "text_key", "text")
     n_shards = max(context.defaultParallelism,
                    -(-n_stretches // SHARD_STRETCHES))
     firsts = named.mapInArrow(
-        stretch_batches, "key long, digest long, doc_id long, start long, "
-        "text binary").repartition(n_shards, "key").mapInArrow(
+        stretch_batches, "key long, digest long, doc_id long, text_key int, "
+        "start long, text binary").repartition(n_shards, "key").mapInArrow(
         index_shard, "digest long, offset long, n_windows long, "
-        "first_doc long, first_start long")
-    places = named.mapInArrow(place_batches,
-                              "digest long, doc_id long, start long")
+        "first_doc long, first_key int, first_start long")
+    places = named.mapInArrow(
+        place_batches, "digest long, doc_id long, text_key int, start long")
     begin = F.col("start") + F.col("offset")
-    later = (F.col("first_doc") < F.col("doc_id")) | (
-        (F.col("first_doc") == F.col("doc_id"))
-        & (F.col("first_start") < begin))
+    later = (F.struct("first_doc", "first_key", "first_start")
+             < F.struct("doc_id", "text_key", begin))
     return (places.join(firsts, "digest").where(later)
-            .groupBy("doc_id").agg(F.collect_list(F.struct(
+            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
                 begin.alias("begin"),
                 (begin + F.col("n_windows") + WINDOW - 1).alias("end")))
                 .alias("ranges")))
@@ -283,12 +298,14 @@ def keep_first(docs: DataFrame) -> DataFrame:
                  pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    ranges = repeated_ranges(docs).withColumnRenamed("doc_id", "found_in")
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
+    ranges = repeated_ranges(docs).withColumnsRenamed(
+        {"doc_id": "found_in", "text_key": "found_key"})
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     # The ranges are far smaller than the texts, which then need no sorting.
-    return docs.select("doc_id", "text").join(
-        ranges.hint("shuffle_hash"), F.col("doc_id") == F.col("found_in"),
-        "left").select("doc_id", "text", "ranges").mapInArrow(
+    return docs.join(
+        ranges.hint("shuffle_hash"), (F.col("doc_id") == F.col("found_in"))
+        & (F.col("text_key") == F.col("found_key")), "left").select("doc_id", "text", "ranges").mapInArrow(
         cut_batches, f"doc_id {doc_id}, n_words long, n_removed long, "
         "kept_text string")
 

@@ -84,6 +84,21 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
     assert {row.doc_id: row.kept_text for row in found.collect()} == expected
 
 
+def test_passages_are_removed_from_their_own_text_when_ids_repeat(spark):
+    passage = " ".join(f"p{at}" for at in range(30))
+    own = " ".join(f"u{at}" for at in range(30))
+    # Both rows of id 7 are equal, so neither is earlier than the other.
+    rows = [(1, passage), (5, own), (5, passage), (7, f"{own} x"),
+            (7, f"{own} x"), (8, "z " + " ".join(f"q{at}" for at in range(25))),
+            (None, passage)]
+    found = repeated_passages.keep_first(
+        spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(((row.doc_id, row.kept_text) for row in found.collect()),
+                  key=str) == sorted(
+        [(1, passage), (5, own), (5, ""), (7, "x"), (7, "x"), rows[5],
+         (None, passage)], key=str)
+
+
 def test_simhash_links_match_brute_force(spark, monkeypatch):
     pick = random.Random(5)
     values = {0, (1 << 64) - 1}
