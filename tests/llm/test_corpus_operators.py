@@ -281,6 +281,52 @@ def test_language_and_quality_on_held_out_rows(spark, small_dir):
     assert {row.lang_pred for row in found.collect()} == {"und"}
 
 
+def test_any_number_of_languages_is_scored_like_one_block(spark, monkeypatch):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [f"{a}{b}{a} {b}{b}{a} " * 4 for a in letters for b in letters
+             if a != b] * 2
+    langs = {place: f"l{place % 650:03}" for place in range(len(texts))}
+    docs = docs_frame(spark, [*texts, "abab " * 40_000, None], langs)
+    model = language.train(docs)
+    found = []
+    for block in (1000, 300):
+        monkeypatch.setattr(language, "BLOCK_LANGUAGES", block)
+        found.append(language.predict(docs, model).orderBy("doc_id").collect())
+    assert len(model.texts) == 650
+    for one, other in zip(*found):
+        assert one.lang_pred == other.lang_pred
+        assert abs(one.score - other.score) < 1e-9
+    assert sum(row.lang_pred == langs.get(row.doc_id)
+               for row in found[0]) == 1300
+    assert found[0][-1].lang_pred == "und" and found[0][-2].lang_pred != "und"
+
+
+def test_naive_bayes_equals_a_plain_computation(spark):
+    texts = ["aab abb", "bba", "ccd dcc c", "dd cd"]
+    langs = dict(enumerate(["x", "x", "y", "y"]))
+    docs = docs_frame(spark, texts, langs)
+    found = language.predict(docs, language.train(docs)).orderBy("doc_id")
+
+    def grams(text):
+        starts, ids = language.hashed_ngrams([text], language.SIZES,
+                                             language.BUCKETS)
+        return [of_size.tolist() for of_size in ids]
+
+    for text, row in zip(texts, found.collect()):
+        scores = {}
+        for lang in "xy":
+            own = [grams(t) for t, k in zip(texts, langs.values()) if k == lang]
+            scores[lang] = 0.5
+            for size, wanted in enumerate(grams(text)):
+                seen = [gram for of_text in own for gram in of_text[size]]
+                for gram in wanted:
+                    scores[lang] *= (seen.count(gram) + 0.5) / (
+                        len(seen) + 0.5 * language.BUCKETS)
+        best = max(scores, key=scores.get)
+        assert row.lang_pred == best
+        assert abs(row.score - scores[best] / sum(scores.values())) < 1e-4
+
+
 def test_main_text_keeps_the_article_only():
     page = """<html><head><title>t</title></head><body>
       <header>Site</header><div class="cookie notice">We use cookies</div>
