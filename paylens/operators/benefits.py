@@ -21,6 +21,7 @@ from paylens.functions.numeric import (MULTIPLICITY, multiplicity,
                                        percent_of, sum_or_zero)
 from paylens.functions.text import percent_text, rupees_crore, rupees_lakh
 from paylens.operators.roster import DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES
+from paylens.operators.staff_cells import as_cells, head_count, total_pay
 from paylens.sources.tables import HRTables
 
 # Grant rates of the database estimate, as fractions of payroll.
@@ -60,17 +61,17 @@ def benefit_cost(hr: HRTables, kind: str = "bonus") -> DataFrame:
     roles = hr.job_roles.where(
         names_equal("role_name", F.lit(ELIGIBLE_ROLES[0]))
         | names_equal("role_name", F.lit(ELIGIBLE_ROLES[1])))
-    staff = hr.employees.where(F.col("active")).join(roles, "role_id")
-    total = F.sum("current_comp_inr").cast("decimal(25,2)")
-    rate = GRANT_RATES.get((kind or "").strip().lower())
+    staff = as_cells(hr.employees.where(F.col("active"))).join(roles,
+                                                               "role_id")
+    rate = GRANT_RATES.get(kind)
     if rate is None:
         cost = F.lit(0).cast("decimal(25,2)")
     else:
         cost = F.round(F.col("total_current_comp") * F.lit(rate), 2).cast(
             "decimal(25,2)")
     return (staff.groupBy("role_name")
-            .agg(F.count(F.lit(1)).alias("num_employees"),
-                 total.alias("total_current_comp"))
+            .agg(head_count().alias("num_employees"),
+                 total_pay().alias("total_current_comp"))
             .withColumn("projected_additional_cost", cost))
 
 

@@ -19,6 +19,8 @@ from paylens.functions.text import millions, millions_label
 from paylens.operators.ratings import latest_rating_per_employee
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, ELIGIBLE_ROLES,
                                      roster)
+from paylens.operators.staff_cells import (as_cells, head_count, paid_count,
+                                           total_pay)
 from paylens.sources.tables import HRTables
 
 QUANTILE_ACCURACY = 10000
@@ -26,10 +28,9 @@ QUANTILE_ACCURACY = 10000
 
 def _pair_pay(hr: HRTables) -> DataFrame:
     """Sum and count of active pay per role and location id."""
-    active = hr.employees.where(F.col("active"))
+    active = as_cells(hr.employees.where(F.col("active")))
     return (active.groupBy("role_id", "location_id")
-            .agg(F.sum("current_comp_inr").alias("_pay_sum"),
-                 F.count("current_comp_inr").alias("_pay_n")))
+            .agg(total_pay().alias("_pay_sum"), paid_count().alias("_pay_n")))
 
 
 def industry_gap(hr: HRTables) -> DataFrame:
@@ -217,10 +218,10 @@ FROM ({COMPA_RATIO_SQL}) GROUP BY role_name, location_name
 def benchmark_coverage(hr: HRTables) -> DataFrame:
     """Per staffed role and location: head counts, benchmark rows, distinct
     amounts and a status of ok, missing or conflicting."""
-    staff = (roster(hr).groupBy("role_id", "location_id", "role_name",
-                                "location_name")
-             .agg(F.count(F.lit(1)).alias("employees"),
-                  count_where(F.col("active")).alias("active_employees")))
+    staff = (as_cells(roster(hr))
+             .groupBy("role_id", "location_id", "role_name", "location_name")
+             .agg(head_count().alias("employees"),
+                  head_count(F.col("active")).alias("active_employees")))
     bench = (hr.industry_benchmarks.groupBy("role_id", "location_id")
              .agg(F.count(F.lit(1)).alias("benchmark_rows"),
                   F.collect_set("average_compensation_inr")

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.collation import fold_sql, folded
-from paylens.functions.numeric import (count_where, exact_mean, multiplicity,
-                                       multiplied_mean, multiplied_rows,
-                                       sum_or_zero)
+from paylens.functions.numeric import (multiplicity, multiplied_mean,
+                                       multiplied_rows)
 from paylens.functions.text import STANDARD_BANDS, status_label
 from paylens.operators.ids import assign_dense_ids
 from paylens.operators.roster import (DASHBOARD_COHORT_SQL, dashboard_cohort_sql,
                                      roster)
+from paylens.operators.staff_cells import (as_cells, head_count, mean_pay,
+                                           paid_count, total_pay)
 from paylens.sources.tables import HRTables
 
 
@@ -39,9 +40,9 @@ def turnover_rates(hr: HRTables, role: str | None = None,
 
 def turnover_by_pair(hr: HRTables) -> DataFrame:
     """Totals, leavers and turnover percentage per role and location."""
-    grouped = (roster(hr).groupBy("role_name", "location_name")
-               .agg(F.count(F.lit(1)).alias("total_employees"),
-                    count_where(~F.col("active")).alias("inactive_employees")))
+    grouped = (as_cells(roster(hr)).groupBy("role_name", "location_name")
+               .agg(head_count().alias("total_employees"),
+                    head_count(~F.col("active")).alias("inactive_employees")))
     return grouped.withColumn("turnover_percentage", turnover_percentage())
 
 
@@ -114,9 +115,9 @@ def experience_bands(hr: HRTables) -> DataFrame:
     """Head count per experience band over all employees, in the standard
     band order; unlisted and missing bands come first, missing before any
     label, then labels in code-point order."""
-    counts = (hr.employees.groupBy(F.col("years_of_experience")
-                                   .alias("experience_band"))
-              .agg(F.count(F.lit(1)).alias("employee_count")))
+    counts = (as_cells(hr.employees)
+              .groupBy(F.col("years_of_experience").alias("experience_band"))
+              .agg(head_count().alias("employee_count")))
     return order_bands(counts)
 
 
@@ -137,8 +138,8 @@ FROM c
 def status_summary(hr: HRTables) -> DataFrame:
     """Head count per value of ``active``; unknown status is its own
     'Inactive' row."""
-    counts = hr.employees.groupBy("active").agg(
-        F.count(F.lit(1)).alias("count"))
+    counts = as_cells(hr.employees).groupBy("active").agg(
+        head_count().alias("count"))
     label = F.when(F.col("active"), F.lit("Active")).otherwise(
         F.lit("Inactive"))
     return counts.select(label.alias("status"), "count")
@@ -159,16 +160,16 @@ def avg_pay_by_role(hr: HRTables, location: str | None = "Harbor Point"
         df = roster(hr).where(F.lit(False))
     else:
         df = roster(hr, location_match=location)
-    return df.groupBy("role_name").agg(
-        exact_mean("current_comp_inr").alias("average_compensation"))
+    return as_cells(df).groupBy("role_name").agg(
+        mean_pay().alias("average_compensation"))
 
 
 def band_by_role_location(hr: HRTables) -> DataFrame:
     """Head count and active count per role, location and band label."""
-    return (roster(hr)
+    return (as_cells(roster(hr))
             .groupBy("role_name", "location_name", "years_of_experience")
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 count_where(F.col("active")).alias("active_count")))
+            .agg(head_count().alias("employee_count"),
+                 head_count(F.col("active")).alias("active_count")))
 
 
 BAND_BY_ROLE_LOCATION_SQL = """
@@ -184,16 +185,16 @@ GROUP BY 1, 2, 3
 def payroll_by_role_location(hr: HRTables) -> DataFrame:
     """Head count, active and unknown-status staff, payroll totals, mean pay
     and missing pay per role and location."""
-    pay = F.col("current_comp_inr")
-    return (roster(hr).groupBy("role_name", "location_name")
-            .agg(F.count(F.lit(1)).alias("employees"),
-                 count_where(F.col("active")).alias("active_employees"),
-                 count_where(F.col("active").isNull()).alias("unknown_status"),
-                 sum_or_zero(pay, "decimal(25,2)").alias("total_pay"),
-                 sum_or_zero(F.when(F.col("active"), pay), "decimal(25,2)")
+    active, nothing = F.col("active"), F.lit(0).cast("decimal(25,2)")
+    return (as_cells(roster(hr)).groupBy("role_name", "location_name")
+            .agg(head_count().alias("employees"),
+                 head_count(active).alias("active_employees"),
+                 head_count(active.isNull()).alias("unknown_status"),
+                 F.coalesce(total_pay(), nothing).alias("total_pay"),
+                 F.coalesce(total_pay(active), nothing)
                  .alias("active_total_pay"),
-                 exact_mean(pay).alias("avg_pay"),
-                 count_where(pay.isNull()).alias("missing_pay")))
+                 mean_pay().alias("avg_pay"),
+                 (head_count() - paid_count()).alias("missing_pay")))
 
 
 PAYROLL_BY_ROLE_LOCATION_SQL = """
@@ -215,9 +216,9 @@ def exits_by_month(hr: HRTables) -> DataFrame:
     """Recorded exits per calendar month and location id."""
     leavers = hr.employees.where(~F.col("active")
                                  & F.col("last_working_day").isNotNull())
-    return (leavers.groupBy(
+    return (as_cells(leavers).groupBy(
         F.trunc("last_working_day", "month").alias("exit_month"),
-        "location_id").agg(F.count(F.lit(1)).alias("exits")))
+        "location_id").agg(head_count().alias("exits")))
 
 
 EXITS_BY_MONTH_SQL = """
@@ -238,9 +239,9 @@ def headcount_by_month(hr: HRTables) -> DataFrame:
     """
     left = ~F.col("active") & F.col("last_working_day").isNotNull()
     exit_month = F.when(left, F.trunc("last_working_day", "month"))
-    cells = (roster(hr).where(F.col("active") | left)
+    cells = (as_cells(roster(hr)).where(F.col("active") | left)
              .groupBy("role_name", "location_name", exit_month.alias("month"))
-             .agg(F.count(F.lit(1)).alias("exits")))
+             .agg(head_count().alias("exits")))
     everything = Window.partitionBy()
     pairs = (cells.select("role_name", "location_name", "exits", F.sequence(
         F.min("month").over(everything), F.max("month").over(everything),
@@ -358,10 +359,10 @@ def band_profile(cohort: DataFrame) -> DataFrame:
 def unlisted_bands(hr: HRTables) -> DataFrame:
     """Band labels outside the standard list, with their head counts."""
     band = F.col("years_of_experience")
-    return (hr.employees
+    return (as_cells(hr.employees)
             .where(band.isNotNull() & ~band.isin(*STANDARD_BANDS))
             .groupBy(band.alias("band"))
-            .agg(F.count(F.lit(1)).alias("employee_count")))
+            .agg(head_count().alias("employee_count")))
 
 
 UNLISTED_BANDS_SQL = f"""
@@ -420,14 +421,12 @@ def turnover_by_band(hr: HRTables) -> DataFrame:
     """Head count, leavers and turnover percentage per experience band over
     the roster, in the standard band order (unlisted and missing bands
     first). Percentages round half away from zero, computed in integers."""
-    grouped = (roster(hr)
+    grouped = (as_cells(roster(hr))
                .groupBy(F.col("years_of_experience").alias("experience_band"))
-               .agg(F.count(F.lit(1)).alias("total_employees"),
-                    count_where(~F.col("active")).alias("inactive_employees")))
-    cents = F.expr("(inactive_employees * 20000 + total_employees)"
-                   " div (2 * total_employees)")
-    pct = (cents.cast("decimal(7,0)") / F.lit(100)).cast("decimal(5,2)")
-    return order_bands(grouped.withColumn("turnover_percentage", pct))
+               .agg(head_count().alias("total_employees"),
+                    head_count(~F.col("active")).alias("inactive_employees")))
+    return order_bands(grouped.withColumn("turnover_percentage",
+                                          turnover_percentage()))
 
 
 TURNOVER_BY_BAND_SQL = f"""
@@ -451,12 +450,12 @@ def pay_range_by_role_location(hr: HRTables) -> DataFrame:
     """Pay range of active staff per role and location, for setting pay
     bands: head count, lowest, highest and mean pay, and the spread (highest
     over lowest; null when the lowest is 0 or there is no pay)."""
-    pay = F.col("current_comp_inr")
-    grouped = (roster(hr).where(F.col("active"))
+    grouped = (as_cells(roster(hr)).where(F.col("active"))
                .groupBy("role_name", "location_name")
-               .agg(F.count(F.lit(1)).alias("employees"),
-                    F.min(pay).alias("min_pay"), F.max(pay).alias("max_pay"),
-                    exact_mean(pay).alias("avg_pay")))
+               .agg(head_count().alias("employees"),
+                    F.min("cell_lowest").alias("min_pay"),
+                    F.max("cell_highest").alias("max_pay"),
+                    mean_pay().alias("avg_pay")))
     spread = F.when(F.col("min_pay") != 0,
                     F.col("max_pay").cast("double")
                     / F.col("min_pay").cast("double"))
@@ -482,15 +481,14 @@ def leaver_pay_gap_by_band(hr: HRTables) -> DataFrame:
     (null its own group) on the roster, active head count and mean pay,
     leavers (inactive with a recorded exit) and their mean pay, and the gap
     (leavers' mean minus active mean; null when either is missing)."""
-    pay = F.col("current_comp_inr")
     active = F.col("active")
     leaver = ~F.col("active") & F.col("last_working_day").isNotNull()
-    grouped = (roster(hr)
+    grouped = (as_cells(roster(hr))
                .groupBy(F.col("years_of_experience").alias("experience_band"))
-               .agg(count_where(active).alias("active_employees"),
-                    exact_mean(F.when(active, pay)).alias("active_avg_pay"),
-                    count_where(leaver).alias("leavers"),
-                    exact_mean(F.when(leaver, pay)).alias("leaver_avg_pay")))
+               .agg(head_count(active).alias("active_employees"),
+                    mean_pay(active).alias("active_avg_pay"),
+                    head_count(leaver).alias("leavers"),
+                    mean_pay(leaver).alias("leaver_avg_pay")))
     return grouped.withColumn(
         "pay_gap", F.col("leaver_avg_pay") - F.col("active_avg_pay"))
 

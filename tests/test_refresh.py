@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from paylens.operators import quality, raises, reports, roster
+from paylens.operators.staff_cells import staff_cells
 from paylens.plans import dashboard, snapshot
 from paylens.sources.tables import read_hr
 from tests.oracle import normalized
@@ -80,6 +81,22 @@ def test_snapshot_refresh_rebuilds_from_merged_tables(spark, small_dir):
     assert again["employees"] == counts["employees"]
 
 
+@pytest.mark.parametrize("name", snapshot.COUNT_REPORTS)
+def test_reports_from_cells_equal_those_from_employees(small_cells, name):
+    hr, counted = small_cells
+    build = snapshot.COUNT_REPORTS[name]
+    assert build(hr).dtypes == build(counted).dtypes
+    same_rows(build(hr), build(counted))
+
+
+@pytest.fixture(scope="module")
+def small_cells(spark, small_dir):
+    hr = read_hr(spark, small_dir)
+    cells = staff_cells(hr.employees)
+    assert cells.count() < hr.employees.count()
+    return hr, hr.replace(employees=cells.checkpoint())
+
+
 @pytest.mark.parametrize("status", ["active", "inactive", "all"])
 def test_cohort_status_filters(spark, small_dir, status):
     hr = read_hr(spark, small_dir)
