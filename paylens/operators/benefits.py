@@ -56,14 +56,14 @@ def _role_lookup(values: Mapping[str, float]):
 
 def benefit_cost(hr: HRTables, kind: str = "bonus") -> DataFrame:
     """Added cost of a bonus (10%) or stock grant (15%) per eligible role,
-    over active staff, rounded half away from zero after summing. Any other
-    kind costs 0.00."""
+    over active staff, rounded half away from zero after summing. Case does not
+    count, spaces do. Any other kind costs 0.00."""
     roles = hr.job_roles.where(
         names_equal("role_name", F.lit(ELIGIBLE_ROLES[0]))
         | names_equal("role_name", F.lit(ELIGIBLE_ROLES[1])))
     staff = as_cells(hr.employees.where(F.col("active"))).join(roles,
                                                                "role_id")
-    rate = GRANT_RATES.get(kind)
+    rate = GRANT_RATES.get((kind or "").lower())
     if rate is None:
         cost = F.lit(0).cast("decimal(25,2)")
     else:

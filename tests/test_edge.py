@@ -196,6 +196,8 @@ def test_bonus_report_column_and_kind_case(hr):
     assert report.columns == ["position", "Metric", "Bonus_Scenario"]
     assert ({tuple(r) for r in benefits.benefit_cost(hr, "BONUS").collect()}
             == {tuple(r) for r in benefits.benefit_cost(hr).collect()})
+    assert {r.projected_additional_cost for r in
+            benefits.benefit_cost(hr, " bonus ").collect()} == {Decimal("0.00")}
 
 
 def test_per_name_raise_table_with_a_repeated_name_fails(spark, hr):
