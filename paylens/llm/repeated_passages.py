@@ -43,6 +43,7 @@ MAP_BITS = 1 << 27
 # Stretches per shard; one takes about 27 words.
 SHARD_STRETCHES = 60_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+NO_NUMBERS = np.zeros(0, np.int64)
 # Room for a word's place in its document.
 PLACE_BITS = np.uint64((1 << 30) - 1)
 
@@ -100,24 +101,39 @@ class Candidates:
     of anchors, ``hot`` the anchors that are dealt out by window."""
 
     def __init__(self, repeated: np.ndarray, hot: np.ndarray):
-        self.repeated, self.hot = repeated, hot
+        self.repeated = repeated
+        # In order, with an end that is no anchor.
+        self.hot, self.n_hot = np.append(np.sort(hot), np.uint64(0)), len(hot)
 
     def stretches(self, words: list[bytes]):
-        """``(key, digest, first, text)`` of a document's candidates: the key
-        decides on the shard, ``first`` is the first word's place."""
+        """``(keys, digests, starts, texts)`` of a document's candidates: the
+        key decides on the shard, the start is the first word's place."""
         anchors, firsts, ends = anchored(words)
         bits = anchors & np.uint64(MAP_BITS - 1)
         again = np.flatnonzero(self.repeated[bits >> np.uint64(3)]
                                >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-        hot = np.isin(anchors[again], self.hot).tolist()
-        for key, first, end, by_window in zip(
-                anchors[again].view(np.int64).tolist(), firsts[again].tolist(),
-                ends[again].tolist(), hot):
-            for start in range(first, end) if by_window else (first,):
-                stop = (start + 1 if by_window else end) + WINDOW - 1
-                text = b" ".join(words[start:stop])
-                digest = xxhash.xxh64_intdigest(text) - (1 << 63)
-                yield digest if by_window else key, digest, start, text
+        if not len(again):
+            return NO_NUMBERS, NO_NUMBERS, NO_NUMBERS, []
+        keys = anchors[again].view(np.int64)
+        starts, ends = firsts[again], ends[again]
+        place = np.searchsorted(self.hot[:self.n_hot], anchors[again])
+        hot = (self.hot[place] == anchors[again]) & (place < self.n_hot)
+        if hot.any():
+            # A hot anchor's stretch is dealt out as one piece per window.
+            pieces = np.where(hot, ends - starts, 1)
+            nth = np.arange(pieces.sum()) - np.repeat(
+                np.cumsum(pieces) - pieces, pieces)
+            keys, hot = np.repeat(keys, pieces), np.repeat(hot, pieces)
+            starts = np.repeat(starts, pieces) + nth
+            ends = np.where(hot, starts + 1, np.repeat(ends, pieces))
+        joined = b" ".join(words)
+        places = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
+        texts = list(map(joined.__getitem__, map(
+            slice, places[starts].tolist(),
+            (places[ends + WINDOW - 1] - 1).tolist())))
+        digests = (np.array(list(map(xxhash.xxh64_intdigest, texts)), np.uint64)
+                   ^ np.uint64(1 << 63)).view(np.int64)
+        return np.where(hot, digests, keys), digests, starts, texts
 
 
 def find_candidates(docs: DataFrame) -> tuple[Candidates, int]:
@@ -224,8 +240,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     batch.column("doc_id").to_pylist(),
                     batch.column("text_key").to_pylist(),
                     batch.column("text")):
-                for key, digest, start, own in candidates.stretches(
-                        split_words(text.as_py())):
+                keys, digests, starts, texts = candidates.stretches(
+                    split_words(text.as_py()))
+                for key, digest, start, own in zip(
+                        keys.tolist(), digests.tolist(), starts.tolist(),
+                        texts):
                     known = seen.get(digest)
                     if known is None or (doc_id, text_key, start) < known[1:4]:
                         seen[digest] = (key, doc_id, text_key, start, own)
@@ -240,18 +259,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def place_batches(batches):
         candidates = shared.value
         for batch in batches:
-            rows = [(digest, doc_id, text_key, start)
-                    for doc_id, text_key, text in zip(
-                        batch.column("doc_id").to_pylist(),
-                        batch.column("text_key").to_pylist(),
-                        batch.column("text"))
-                    for _, digest, start, _ in candidates.stretches(
-                        split_words(text.as_py()))]
-            digests, doc_ids, text_keys, starts = (zip(*rows) if rows
-                                                   else ((),) * 4)
+            found = [candidates.stretches(split_words(text.as_py()))[1:3]
+                     for text in batch.column("text")]
+            owner = pa.array(np.repeat(np.arange(len(found)), [
+                len(digests) for digests, _ in found]))
+            digests, starts = (np.concatenate([NO_NUMBERS, *column])
+                               for column in zip((NO_NUMBERS,) * 2, *found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.int64()), pa.array(doc_ids, pa.int64()),
-                 pa.array(text_keys, pa.int32()), pa.array(starts, pa.int64())],
+                [pa.array(digests), batch.column("doc_id").take(owner),
+                 batch.column("text_key").take(owner), pa.array(starts)],
                 names=["digest", "doc_id", "text_key", "start"])
 
     named = docs.where("doc_id IS NOT NULL").select(
