@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import (benefits, budget, deliveries, export, ingest,
                                market, peers, quality, raises, ratings,
-                               reports, roster, scenarios)
-from paylens.plans import (clean_tables, dashboard, delivery_reports, loads,
-                           snapshot)
+                               reports, roster, scenarios, suggestions)
+from paylens.plans import (clean_tables, dashboard, delivery_reports,
+                           explained_pay, loads, snapshot)
 from paylens.session import (checkpoint_root, job_output_dir, new_run_id,
                              source_tag)
 from paylens.sources.tables import read_hr, table_path
@@ -513,6 +513,19 @@ def append_new_ratings(spark: SparkSession, folder: str,
     return loads.append_new_ratings(read_hr(spark, folder), out)
 
 
+def explain_pay(spark: SparkSession, folder: str,
+                out_dir: str | None = None) -> DataFrame:
+    """Typical beside expected pay per role, location and band; writes the
+    factors."""
+    out = _out(spark, "explain_pay", folder, out_dir)
+    return explained_pay.explain_pay(read_hr(spark, folder), out)
+
+
+def suggest_rating_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster names for refused ratings whose name matches nobody."""
+    return suggestions.suggest_rating_names(read_hr(spark, folder))
+
+
 def hold_possible_rehires(spark: SparkSession, folder: str,
                           out_dir: str | None = None) -> DataFrame:
     """Incoming employees whose name is on the roster, for review; written."""

@@ -10,7 +10,7 @@ import pytest
 from paylens import jobs
 from paylens.operators import (benefits, deliveries, export, ingest, market,
                                peers, quality, raises, ratings, rehires,
-                               reports, roster)
+                               reports, roster, suggestions)
 from paylens.plans import clean_tables, delivery_reports
 from tests.oracle import assert_same_rows
 
@@ -128,6 +128,8 @@ CASES = [
      clean_tables.CLEAN_TABLES_SQL),
     ("hold_possible_rehires", jobs.hold_possible_rehires,
      rehires.POSSIBLE_REHIRES_SQL),
+    ("suggest_rating_names", jobs.suggest_rating_names,
+     suggestions.SUGGEST_RATING_NAMES_SQL),
     ("load_report_by_day", jobs.load_report_by_day,
      deliveries.LOAD_REPORT_BY_DAY_SQL),
     ("unknown_dimension_names", jobs.unknown_dimension_names,
