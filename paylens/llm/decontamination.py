@@ -56,11 +56,11 @@ class ItemAutomaton:
         for name, words in items:
             state = 0
             for place, word in enumerate(words, 1):
-                state = self.follow[state][word]
+                state = self.at_length(self.follow[state][word],
+                                       min(place, window))
                 if place >= window:
-                    self._own(self.at_length(state, window), name)
+                    self._own(state, name)
             if 0 < len(words) < window:
-                state = self.at_length(state, len(words))
                 self.short[state] = len(words)
                 self._own(state, name)
         self.reports = [1 << 60] * n_states
@@ -116,7 +116,10 @@ class ItemAutomaton:
 
     def matches(self, words: list[bytes]):
         """``(spans, names)``: merged (first, end) word ranges that repeat an
-        item's window, and the names of all items that own such a window."""
+        item's window, and the names of all items that own such a window.
+
+        A match is cut back to the window length after every word, so the links
+        walked for a word are few, however long its run goes on."""
         follow, link, longest = self.follow, self.link, self.longest
         reports, spans, names = self.reports, [], set()
         state = length = 0
@@ -130,12 +133,13 @@ class ItemAutomaton:
                 continue
             state = following
             length += 1
-            if length < reports[state]:
-                continue
             covered = 0
             if length >= self.window:
-                covered = self.window
-                names |= self.items[self.at_length(state, self.window)]
+                covered = length = self.window
+                state = self.at_length(state, length)
+                names |= self.items[state]
+            elif length < reports[state]:
+                continue
             end = state
             while end > 0:
                 short = self.short.get(end)

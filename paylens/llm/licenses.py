@@ -3,9 +3,10 @@
 Two findings are combined. Fixed phrases are located word by word. Notices
 that were reworded, cut or extended are found by an exact set-similarity join
 between the lines of the documents and notice templates: a line matches when
-it holds at least ``CONTAINMENT`` of a template's distinct words. Notices that
-are wrapped over several lines are found in overlapping runs of words that
-cross line breaks. Everything runs on built-in expressions.
+it holds at least ``CONTAINMENT`` of a template's distinct words close together
+(``SPREAD``). Notices that are wrapped over several lines are found in
+overlapping runs of words that cross line breaks. Everything runs on built-in
+expressions.
 
 The join orders template words by how rare they are in the corpus. A line that
 matches must hold one of the template's rarest words (its prefix), so only
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from .words import PLAIN_WORD, PLAIN_WORD_ANY_CASE
 
 CONTAINMENT = 0.8
+# The words that count stand no farther apart than this many template lengths.
+SPREAD = 2
 
 PHRASES = {
     "cc by": "cc-by",
@@ -116,8 +119,9 @@ def template_words(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
 
 def matching_notices(docs: DataFrame, templates=TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``label``, ``score`` of all templates that the document
-    contains; ``score`` is the share of the template's words.
+    """``doc_id``, ``text_hash``, ``label``, ``score`` of all templates that the
+    document contains; ``score`` is the share of the template's words. The hash
+    of the text keeps rows apart that share a ``doc_id``.
 
     Of the variants of one notice, a line is labelled by the one it holds most
     of (several, if equal). A template without the word that tells it apart
@@ -143,51 +147,61 @@ def matching_notices(docs: DataFrame, templates=TEMPLATES,
     longest = max(len(wording.split()) for _, wording in templates)
     has_prefix = _either(sorted(prefix))
     lines = (docs.where(F.col("text").rlike(has_prefix))
-             .select("doc_id", F.posexplode(F.concat(
-                 F.split("text", "\n"), _runs(F.col("text"), longest)))
+             .select("doc_id", F.xxhash64("text").alias("text_hash"),
+                     F.posexplode(F.concat(
+                         F.split("text", "\n"),
+                         _runs(F.col("text"), longest)))
                      .alias("line", "block"))
              .where(F.col("block").rlike(has_prefix))
-             .select("doc_id", "line",
+             .select("doc_id", "text_hash", "line",
                      F.contains("block", F.lit("\n")).alias("crosses"),
-                     F.array_distinct(_plain_words(F.col("block")))
-                     .alias("words"))
+                     _plain_words(F.col("block")).alias("words"))
              .where(F.size("words") >= min(needed.values())))
-    shared = (lines.select("doc_id", "line", "crosses", F.size("words").alias("n_block"),
-                           F.explode("words").alias("word"))
+    line = ["doc_id", "text_hash", "line"]
+    # The words of the template from here on, as far as the spread allows.
+    near = (W.partitionBy(*line, "template")
+            .orderBy(F.col("at") / F.col("n_template"))
+            .rangeBetween(0, SPREAD))
+    shared = (lines.select(*line, "crosses", F.size("words").alias("n_block"),
+                           F.posexplode("words").alias("at", "word"))
               .join(ordered, "word")
               .where(F.col("n_block") >= F.col("needed"))
-              .groupBy("doc_id", "line", "crosses", "template", "label",
-                       "n_template", "needed", "notice")
-              .agg(F.count_distinct("word").alias("overlap"),
-                   F.max("tells").alias("told"),
-                   F.min("place").alias("first_place"))
+              .select("*", F.size(F.collect_set("word").over(near))
+                      .alias("overlap"), F.max("tells").over(near)
+                      .alias("told"), F.min("place").over(near)
+                      .alias("first_place"))
               # The rarest shared word bounds how many can follow it.
               .where(F.col("n_template") - F.col("first_place")
                      >= F.col("needed"))
-              .where(F.col("overlap") >= F.col("needed")))
+              .where(F.col("overlap") >= F.col("needed"))
+              .groupBy(*line, "crosses", "template", "label", "n_template",
+                       "notice")
+              .agg(F.max("overlap").alias("overlap"),
+                   F.max("told").alias("told")))
     scored = shared.withColumn("score", F.col("overlap") / F.col("n_template"))
-    best = F.max("score").over(W.partitionBy("doc_id", "line"))
-    best_variant = F.max("score").over(
-        W.partitionBy("doc_id", "line", "notice"))
+    best = F.max("score").over(W.partitionBy(*line))
+    best_variant = F.max("score").over(W.partitionBy(*line, "notice"))
     # A run may cut a notice in two, so what it lacks says nothing.
     return (scored.withColumn("best", best)
             .withColumn("best_variant", best_variant)
             .where((F.col("told") & (F.col("score") == F.col("best_variant")))
                    | (~F.col("crosses") & (F.col("score") == F.col("best"))))
-            .groupBy("doc_id", "label").agg(F.max("score").alias("score")))
+            .groupBy("doc_id", "text_hash", "label")
+            .agg(F.max("score").alias("score")))
 
 
 def scan_phrases(docs: DataFrame, phrases=PHRASES) -> DataFrame:
     """Places where a phrase's words stand consecutively, per document:
-    ``n_words``, ``n_base`` places, ``first_word`` and ``last_word`` (smallest
-    and largest start, null without a place) and ``base_labels`` (array)."""
+    ``text_hash``, ``n_words``, ``n_base`` places, ``first_word`` and
+    ``last_word`` (smallest and largest start, null without a place) and
+    ``base_labels`` (array)."""
     # Only texts that hold a phrase are taken apart into words.
     words = F.when(F.col("text").rlike(_either(phrases)),
                    _plain_words(F.col("text")))
     found = docs.select(
-        "doc_id", F.coalesce(F.regexp_count(
-            "text", F.lit(PLAIN_WORD_ANY_CASE)), F.lit(0)).cast("long")
-        .alias("n_words"), words.alias("words"))
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.regexp_count("text", F.lit(PLAIN_WORD_ANY_CASE)), F.lit(0))
+        .cast("long").alias("n_words"), words.alias("words"))
     places = []
     for number, phrase in enumerate(phrases):
         same = " AND ".join(f"get(words, i + {k}) = '{word}'"
@@ -202,7 +216,8 @@ def scan_phrases(docs: DataFrame, phrases=PHRASES) -> DataFrame:
         for place, label in zip(places, phrases.values())]))
     starts = F.concat(*places)
     return found.select(
-        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        "doc_id", "text_hash", "n_words",
+        F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"),
         F.array_max(starts).cast("long").alias("last_word"),
         F.sort_array(F.array_distinct(labels)).alias("base_labels"))
@@ -212,16 +227,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Phrases, labels and the best template containment of every document.
 
     Null and empty texts have no words and no labels. Rows that share a
-    ``doc_id`` share the labels found by the join.
+    ``doc_id`` are labelled by their own text.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", "text")
-    notices = matching_notices(docs).groupBy("doc_id").agg(
-        F.collect_set("label").alias("found"), F.max("score").alias("best"))
-    notices = notices.withColumnRenamed("doc_id", "found_in")
+    notices = (matching_notices(docs)
+               .groupBy(F.col("doc_id").alias("found_in"), "text_hash")
+               .agg(F.collect_set("label").alias("found"),
+                    F.max("score").alias("best")))
     base = scan_phrases(docs)
-    joined = base.join(notices, F.col("doc_id").eqNullSafe(F.col("found_in")),
-                       "left")
+    joined = base.join(notices, F.col("doc_id").eqNullSafe(F.col("found_in"))
+                       & (base["text_hash"] == notices["text_hash"]), "left")
     every = F.concat("base_labels", F.coalesce(
         "found", F.expr("CAST(array() AS ARRAY<STRING>)")))
     return joined.select(

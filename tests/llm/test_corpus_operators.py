@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.llm import (decontamination, language, licenses, main_text,
                          mixing, quality_rules, quality_votes,
@@ -443,3 +444,29 @@ def test_all_notices_of_a_line_are_found(spark):
         "License", "Released under the Apache License, version 2.0",
         "Available under CC BY-NC 4.0"]) == [
         {"apache-2.0", "mit"}, {"apache-2.0"}, {"cc-by-nc-4.0"}]
+
+
+def test_words_scattered_over_a_long_line_are_no_notice(spark):
+    scattered = ["w"] * 400
+    for at, word in ((3, "released"), (90, "into"), (180, "the"),
+                     (270, "public"), (399, "domain")):
+        scattered[at] = word
+    line = " ".join(scattered)
+    assert labels_by_text(spark, [
+        line, f"{line} released into the public domain {line}"]) == [
+        set(), {"public-domain"}]
+
+
+def test_rows_that_share_an_id_are_labelled_by_their_own_text(spark, tmp_path):
+    texts = ["released under the MIT license", "plain text", None]
+    docs_frame(spark, texts).withColumn("doc_id", F.lit(7)).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = licenses.license_scan(spark, str(tmp_path)).collect()
+    assert sorted((row.n_words, row.labels) for row in found) == [
+        (0, ""), (2, ""), (5, "mit")]
+
+
+def test_long_runs_of_one_word_match_in_linear_time():
+    words = [b"a"] * 200_000
+    automaton = decontamination.ItemAutomaton([("1", words), ("2", [b"a"] * 3)])
+    assert automaton.matches(words) == ([(0, 200_000)], {"1", "2"})
