@@ -120,7 +120,7 @@ def suggest_rating_names(hr: HRTables) -> DataFrame:
                                       "rating_rows"), "left_text")
                  .join(roster.select(F.col("name").alias("suggested_name"),
                                      F.col("plain").alias("right_text")),
-                       "right_text"))
+                       "right_text").checkpoint())
     return (attach_matches(suggested, [
         ("suggested_name", hr.employees, "name", "employee_id", "employee")])
         .select("raw_name", "suggested_name", "edits", "rating_rows",
