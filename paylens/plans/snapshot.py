@@ -19,6 +19,7 @@ from paylens.operators import (benefits, market, quality, raises, ratings,
 from paylens.operators.staff_cells import staff_cells
 from paylens.plans import loads
 from paylens.plans.storage import table_counts, write_table, write_tables
+from paylens.session import bounded_tasks
 from paylens.sources.tables import HRTables
 
 # Reports that only add up employees and their pay.
@@ -54,6 +55,8 @@ STAFF_REPORTS: dict[str, Callable[[HRTables], DataFrame]] = {
     "status_date_conflicts": quality.status_date_conflicts,
 }
 REPORTS = COUNT_REPORTS | STAFF_REPORTS
+# The tables that grow with the staff.
+GROWING = ["employees", "employee_ratings", "raw_employees", "raw_ratings"]
 
 
 def report_frames(hr: HRTables, out: str) -> dict[str, DataFrame]:
@@ -68,6 +71,13 @@ def report_frames(hr: HRTables, out: str) -> dict[str, DataFrame]:
 def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
     """Run the nightly refresh under ``out``; return ``(output, rows)`` per
     written table."""
+    with bounded_tasks(hr.spark, sum(hr.table(name).count()
+                                     for name in GROWING)):
+        return table_counts(hr.spark, _refresh(hr, out))
+
+
+def _refresh(hr: HRTables, out: str) -> dict[str, str]:
+    """Write all tables of the refresh; return their paths by name."""
     tables = f"{out}/tables"
     # The three loads read only the inputs (ratings resolve against the
     # existing roster), so they run as concurrent jobs.
@@ -93,4 +103,4 @@ def hr_snapshot_refresh(hr: HRTables, out: str) -> DataFrame:
         checked.result()
         rebuilt.result()
     paths.update(report_paths)
-    return table_counts(hr.spark, paths)
+    return paths

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,38 @@ def build_session(app_name: str = "paylens", master: str | None = None,
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
+# Rows of the input for each shuffle partition, and what a task reads at most
+# after adaptive execution joined small partitions. Rows of few columns take up
+# to fifty times as much memory as in a compressed shuffle.
+ROWS_PER_PARTITION = 500_000
+PARTITION_SIZE = "16m"
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Run jobs over ``rows`` input rows with tasks whose size does not grow.
+
+    With a fixed number of shuffle partitions, each task sorts and groups a
+    fixed share of the input. Here larger inputs get more partitions instead.
+    The settings hold for the whole session until the block ends; a number of
+    partitions that is larger already and a partition size that the session
+    names itself are kept.
+    """
+    count, size = ("spark.sql.shuffle.partitions",
+                   "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {key: spark.conf.get(key, None) for key in (count, size)}
+    spark.conf.set(count, str(max(int(spark.conf.get(count)),
+                                  -(-rows // ROWS_PER_PARTITION))))
+    spark.conf.set(size, before[size] or PARTITION_SIZE)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.

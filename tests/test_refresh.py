@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from paylens import session
 from paylens.operators import quality, raises, reports, roster
 from paylens.operators.staff_cells import staff_cells
 from paylens.plans import dashboard, snapshot
@@ -81,6 +82,23 @@ def test_snapshot_refresh_rebuilds_from_merged_tables(spark, small_dir):
     assert again["employees"] == counts["employees"]
 
 
+def test_snapshot_refresh_deals_its_rows_to_bounded_tasks(
+        spark, small_dir, tmp_path, monkeypatch):
+    hr = read_hr(spark, small_dir)
+    rows = sum(table.count() for table in (
+        hr.employees, hr.employee_ratings, hr.raw_employees, hr.raw_ratings))
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", rows // 20)
+    used, write = [], snapshot.write_tables
+
+    def write_some(outputs, paths):
+        used.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write(outputs, paths)
+
+    monkeypatch.setattr(snapshot, "write_tables", write_some)
+    snapshot.hr_snapshot_refresh(hr, str(tmp_path))
+    assert used[0] >= 20
+
+
 @pytest.mark.parametrize("name", snapshot.COUNT_REPORTS)
 def test_reports_from_cells_equal_those_from_employees(small_cells, name):
     hr, counted = small_cells

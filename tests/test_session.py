@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from paylens import session
 from paylens.session import (checkpoint_root, job_output_dir, source_tag,
                              stream_source_path)
 
@@ -40,3 +43,17 @@ def test_stream_source_path_for_file_and_folder(spark):
         handle.write(b"x")
     assert stream_source_path(spark, folder) == folder
     assert stream_source_path(spark, path) == path[:-1] + "[t]"
+
+
+def test_larger_inputs_get_more_shuffle_partitions(spark):
+    count, size = ("spark.sql.shuffle.partitions",
+                   "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = spark.conf.get(count), spark.conf.get(size)
+    with pytest.raises(KeyError), session.bounded_tasks(
+            spark, 99 * session.ROWS_PER_PARTITION + 1):
+        assert spark.conf.get(count) == "100"
+        assert spark.conf.get(size) == session.PARTITION_SIZE
+        raise KeyError
+    assert (spark.conf.get(count), spark.conf.get(size)) == before
+    with session.bounded_tasks(spark, 1):
+        assert spark.conf.get(count) == before[0]
