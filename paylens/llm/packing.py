@@ -14,7 +14,6 @@ How rare a token is, and how long a text usually is, is counted over all shards.
 
 from __future__ import annotations
 
-import json
 import os
 import unicodedata
 from dataclasses import dataclass
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StructField, StructType)
 
 from ..session import job_output_dir, new_run_id
-from .token_files import tokenizer_definition
+from .token_files import (UNIT_BREAK, in_byte_letters, tokenizer_definition,
+                          uncached_model)
 from .words import map_texts, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -64,22 +64,12 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        from tokenizers.models import BPE
-        from tokenizers.pre_tokenizers import (ByteLevel, CharDelimiterSplit,
-                                               Sequence)
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # The same model for units that are parted by single spaces. It meets
-        # each word once, so it need not remember any.
-        model = json.loads(definition)["model"]
-        model["merges"] = [tuple(pair.split(" ") if isinstance(pair, str)
-                                 else pair) for pair in model["merges"]]
-        self.units = Tokenizer(BPE(cache_capacity=0, **{
-            name: value for name, value in model.items()
-            if name != "type" and value is not None}))
-        self.units.pre_tokenizer = Sequence([
-            CharDelimiterSplit(" "),
-            ByteLevel(add_prefix_space=False, use_regex=False)])
+        # The same model for a list of units that need no further splitting.
+        self.units = Tokenizer(uncached_model(definition))
+        self.units.pre_tokenizer = CharDelimiterSplit(UNIT_BREAK)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_unit = np.zeros(1 + max(vocabulary.values()), bool)
         self.ends_unit[[number for token, number in vocabulary.items()
@@ -93,31 +83,32 @@ class WordEncoder:
                 self.tokenizer.encode_batch_fast(
                     texts, add_special_tokens=False)]
 
-    def _learn_units(self, words: list[str], joined: str, units: int) -> None:
-        """Encode words that consist of ``units`` units each; ``joined`` holds
-        all units, parted by spaces."""
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters, each of which is one unit of the model."""
         if not words:
             return
         ids = np.array(self.units.encode_batch_fast(
-            [joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * (1 + np.flatnonzero(self.ends_unit[ids])[units - 1::units])
-        data, ends = ids.tobytes(), ends.tolist()
-        self.known.update(zip(words, map(data.__getitem__, map(
+            [in_byte_letters(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (1 + np.flatnonzero(self.ends_unit[ids]))).tolist()
+        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(
             slice, [0, *ends], ends))))
 
     def _learn(self, words: set[str]) -> None:
-        letters = [word for word in words if word.isalpha()]
-        self._learn_units(letters, " ".join(letters), 1)
-        others = words.difference(letters)
-        marked, units = [], []
-        for word in others:
+        letters = {word for word in words if word.isalpha()}
+        marked, alone = [], set()
+        for word in words.difference(letters):
             start = word.rstrip(punctuation)
             if start != word and start.isalpha():
-                marked.append(word)
-                units += [start, word[len(start):]]
-        self._learn_units(marked, " ".join(units), 2)
-        alone = list(others.difference(marked))
+                marked.append((word, start, word[len(start):]))
+                letters.add(start)
+                alone.add(word[len(start):])
+            else:
+                alone.add(word)
+        self._learn_letters(list(letters.difference(self.known)))
+        alone = list(alone.difference(self.known))
         self.known.update(zip(alone, self._ids(alone)))
+        for word, start, end in marked:
+            self.known[word] = self.known[start] + self.known[end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""

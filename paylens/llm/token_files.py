@@ -9,6 +9,7 @@ can fetch a few documents, or only the counts, without reading all ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -40,8 +41,41 @@ PARQUET_LAYOUT = {
 # character; elsewhere it parts a text at every single one.
 LONG_SPACE = re.compile(r"\s{3}|\s\s\Z")
 LONGEST_CACHED = 40
-# How byte-level models write a space.
-SPACE_LETTER = "\u0120"
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level models write each byte: as itself if it is a visible
+    Latin-1 character, else as one of the characters from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(256 + place) for place, byte in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+SPACE_LETTER, LINE_LETTER = BYTE_LETTERS[ord(" ")], BYTE_LETTERS[ord("\n")]
+# Parts the units of a text in byte letters.
+UNIT_BREAK = "\t"
+UNIT_LETTERS = {byte: letter for byte, letter in BYTE_LETTERS.items()
+                if byte != ord(UNIT_BREAK)}
+
+
+def in_byte_letters(units: list[str]) -> str:
+    """``units`` as a byte-level model writes them, parted by ``UNIT_BREAK``."""
+    return (UNIT_BREAK.join(units).encode("utf-8", "surrogatepass")
+            .decode("latin-1").translate(UNIT_LETTERS))
+
+
+def uncached_model(definition: str):
+    """The model of a tokenizer without its own memory of words, which costs
+    time where each word is met once."""
+    from tokenizers.models import BPE
+
+    model = json.loads(definition)["model"]
+    model["merges"] = [tuple(pair.split(" ") if isinstance(pair, str)
+                             else pair) for pair in model["merges"]]
+    return BPE(cache_capacity=0, **{
+        name: value for name, value in model.items()
+        if name != "type" and value is not None})
 
 # Encoders by tokenizer definition; a worker process keeps its own.
 _encoders: dict[str, PieceEncoder] = {}
