@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from .words import map_texts, text_slices
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SLICE_BYTES = 1 << 20
-CACHED_PIECES = 100_000
+CACHED_PIECES = 400_000
 
 PARQUET_LAYOUT = {
     "compression": "zstd",
@@ -39,8 +40,10 @@ PARQUET_LAYOUT = {
 
 # White space of which a byte-level tokenizer makes pieces longer than one
 # character; elsewhere it parts a text at every single one.
-LONG_SPACE = re.compile(r"\s{3}|\s\s\Z")
+LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 LONGEST_CACHED = 40
+# Letters before this character have long been letters for every library.
+LATER_LETTERS = "\u0530"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -77,6 +80,7 @@ def uncached_model(definition: str):
         name: value for name, value in model.items()
         if name != "type" and value is not None})
 
+
 # Encoders by tokenizer definition; a worker process keeps its own.
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -99,16 +103,18 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         # The same model for a list of words that need no further splitting.
-        self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = CharDelimiterSplit("\n")
+        self.letters = Tokenizer(uncached_model(definition))
+        self.letters.pre_tokenizer = CharDelimiterSplit(UNIT_BREAK)
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(1 + max(vocabulary.values()), bool)
         self.opens_word[[number for token, number in vocabulary.items()
-                         if token.startswith(SPACE_LETTER)]] = True
+                         if token.startswith(SPACE_LETTER)
+                         or token == LINE_LETTER]] = True
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
         self.space, self.line = self._ids([" ", "\n"])
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(encoded.ids, "<u4").tobytes() for encoded in
@@ -116,16 +122,38 @@ class PieceEncoder:
                     texts, add_special_tokens=False)]
 
     def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of ASCII letters. With the space before it, such a
-        word is one unit of the model, which writes the space as a letter."""
-        encoded = self.letters.encode_batch_fast(
-            ["\n".join([SPACE_LETTER + word for word in words])],
-            add_special_tokens=False)[0]
-        numbers = np.array(encoded.ids, "<u4")
+        """Encode words of letters. With the space before it, such a word is
+        one unit of the model; after a line break, break and word are two."""
+        if not words:
+            return
+        numbers = np.array(self.letters.encode_batch_fast([in_byte_letters([
+            "\n" + UNIT_BREAK + word[1:] if word[0] == "\n" else " " + word
+            for word in words])], add_special_tokens=False)[0].ids, "<u4")
         ids = numbers.tobytes()
         starts = (4 * np.flatnonzero(self.opens_word[numbers])).tolist()
-        for word, start, end in zip(words, starts, [*starts[1:], len(ids)]):
-            self.known[word] = ids[start:end]
+        self.known.update(zip(words, map(ids.__getitem__, map(
+            slice, starts, [*starts[1:], len(ids)]))))
+
+    def _learn_marked(self, words: list[str]) -> list[str]:
+        """Encode words of letters that punctuation marks may follow, which are
+        a unit of their own. Returns the other words."""
+        letters, marked, others = set(), [], []
+        for word in words:
+            start = word if word.isalpha() else word.rstrip(punctuation)
+            body = start[1:] if start[:1] == "\n" else start
+            if not body.isalpha() or not (body.isascii()
+                                          or max(body) < LATER_LETTERS):
+                others.append(word)
+                continue
+            letters.add(start)
+            if len(start) < len(word):
+                marked.append((word, start, word[len(start):]))
+        self._learn_letters(list(letters.difference(self.known)))
+        marks = list({end for _, _, end in marked}.difference(self.marks))
+        self.marks.update(zip(marks, self._ids(marks)))
+        for word, start, end in marked:
+            self.known[word] = self.known[start] + self.marks[end]
+        return others
 
     def _learn(self, words: list[str]) -> None:
         """Encode printable words together, one per line, and part the ids at
@@ -142,6 +170,7 @@ class PieceEncoder:
         """Little-endian 32-bit ids of every text."""
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
+            self.marks.clear()
         known = self.known
         known.update({"": self.space, "\n": self.line})
         # The first word counts as the start of a line, whose break is dropped.
@@ -152,9 +181,7 @@ class PieceEncoder:
         new = set().union(*filter(None, split)).difference(known)
         plain = [word for word in new if len(word) < LONGEST_CACHED
                  and word.removeprefix("\n").isprintable()]
-        letters = [word for word in plain if word.isascii() and word.isalpha()]
-        self._learn_letters(letters)
-        self._learn(list(set(plain).difference(letters)))
+        self._learn(self._learn_marked(plain))
         alone = list(new.difference(plain))
         known.update(zip(alone, self._ids(
             [word if word[0] == "\n" else " " + word for word in alone])))

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from paylens.llm.packing import WordEncoder
-from paylens.llm.token_files import tokenizer_definition
+from paylens.llm.token_files import PieceEncoder, tokenizer_definition
 
 
-@pytest.fixture(scope="module", params=[(WordEncoder, "word_bpe_49k.json")])
+@pytest.fixture(scope="module", params=[(PieceEncoder, "byte_bpe_50k.json"),
+                                        (WordEncoder, "word_bpe_49k.json")])
 def encoder(request):
     kind, name = request.param
     return kind(tokenizer_definition(
