@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ from .words import map_texts, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-SLICE_BYTES = 1 << 20
-CACHED_PIECES = 400_000
+SLICE_BYTES = 4 << 20
+CACHED_WORDS = 600_000
+CACHED_BYTES = 64 << 20
+CACHED_MARKS = 10_000
 
 PARQUET_LAYOUT = {
     "compression": "zstd",
@@ -40,10 +42,11 @@ PARQUET_LAYOUT = {
 
 # White space of which a byte-level tokenizer makes pieces longer than one
 # character; elsewhere it parts a text at every single one.
-LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
+LONG_SPACE = rf"(?:\A|[{SPACES}])[{SPACES}](?:[{SPACES}]|\z)"
 LONGEST_CACHED = 40
-# Letters before this character have long been letters for every library.
-LATER_LETTERS = "\u0530"
+# Letters before Armenian have long been letters for every library.
+OLD_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def _byte_letters() -> dict[int, str]:
@@ -58,14 +61,16 @@ BYTE_LETTERS = _byte_letters()
 SPACE_LETTER, LINE_LETTER = BYTE_LETTERS[ord(" ")], BYTE_LETTERS[ord("\n")]
 # Parts the units of a text in byte letters.
 UNIT_BREAK = "\t"
-UNIT_LETTERS = {byte: letter for byte, letter in BYTE_LETTERS.items()
-                if byte != ord(UNIT_BREAK)}
+UNIT_LETTERS = np.array([ord(BYTE_LETTERS.get(byte, chr(byte)))
+                         for byte in range(256)], "<u2")
+UNIT_LETTERS[ord(UNIT_BREAK)] = ord(UNIT_BREAK)
 
 
 def in_byte_letters(units: list[str]) -> str:
     """``units`` as a byte-level model writes them, parted by ``UNIT_BREAK``."""
-    return (UNIT_BREAK.join(units).encode("utf-8", "surrogatepass")
-            .decode("latin-1").translate(UNIT_LETTERS))
+    data = UNIT_BREAK.join(units).encode("utf-8", "surrogatepass")
+    return UNIT_LETTERS[np.frombuffer(data, np.uint8)].tobytes().decode(
+        "utf-16-le")
 
 
 def uncached_model(definition: str):
@@ -81,81 +86,193 @@ def uncached_model(definition: str):
         if name != "type" and value is not None})
 
 
-# Encoders by tokenizer definition; a worker process keeps its own.
-_encoders: dict[str, PieceEncoder] = {}
+def cut_ids(ids: np.ndarray, starts: np.ndarray) -> pa.LargeBinaryArray:
+    """Little-endian 32-bit ids as one value from each start to the next."""
+    stops = 4 * np.append(starts, len(ids)).astype(np.int64)
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(starts),
+        [None, pa.py_buffer(stops), pa.py_buffer(ids.astype("<u4"))])
+
 
+def split_marks(words: pa.LargeStringArray, letters: str
+                ) -> tuple[pa.LargeStringArray, pa.LargeStringArray]:
+    """Part words that match ``letters`` from the punctuation marks after them.
+    Other words stay whole, with an empty text for their marks."""
+    starts = pc.ascii_rtrim(words, characters=punctuation)
+    starts = pc.if_else(pc.match_substring_regex(starts, letters),
+                        starts, words)
+    cuts = np.repeat(np.frombuffer(words.buffers()[1], np.int64)[
+        words.offset:words.offset + len(words) + 1], 2)[:-1]
+    cuts[1::2] += pc.binary_length(starts).to_numpy()
+    halves = pa.Array.from_buffers(
+        pa.large_string(), 2 * len(words),
+        [None, pa.py_buffer(cuts), words.buffers()[2]])
+    return starts, halves.take(pa.array(np.arange(1, 2 * len(words), 2)))
 
-class PieceEncoder:
+
+class WordwiseEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    A byte-level tokenizer never joins a space or line break to the word
-    before it, so a text can be cut before each of them. Texts that hold longer
-    runs of white space or special tokens are encoded in one piece.
+    Each different word of a list of texts is looked up once. A word of letters
+    keeps its ids whatever punctuation marks follow it, as these are a unit of
+    their own. When too many words are remembered, those that were not met for
+    the longest time are forgotten.
 
-    A remembered word that starts with a line break stands for itself; any
-    other stands for a space and the word.
+    Subclasses say how a text is parted and how new words are encoded.
     """
 
+    # What words of letters look like.
+    letters: str
+    # Bytes of ids before those of a text's first word that are not the text's.
+    surplus = 0
+
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # The same model for a list of words that need no further splitting.
-        self.letters = Tokenizer(uncached_model(definition))
-        self.letters.pre_tokenizer = CharDelimiterSplit(UNIT_BREAK)
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(1 + max(vocabulary.values()), bool)
-        self.opens_word[[number for token, number in vocabulary.items()
-                         if token.startswith(SPACE_LETTER)
-                         or token == LINE_LETTER]] = True
+        # The same model for a list of units that need no further splitting.
+        self.units = Tokenizer(uncached_model(definition))
+        self.units.pre_tokenizer = CharDelimiterSplit(UNIT_BREAK)
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
-        self.space, self.line = self._ids([" ", "\n"])
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+        self.last_met, self.now = np.zeros(0, np.int64), 0
         self.marks: dict[str, bytes] = {}
 
+    def _parted(self, texts: list[str]) -> list[str | None]:
+        """Every text with a space between its words; None if it can only be
+        encoded as a whole."""
+        raise NotImplementedError
+
+    def _letter_ids(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Ids of words of letters."""
+        raise NotImplementedError
+
+    def _other_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of any words."""
+        raise NotImplementedError
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(encoded.ids, "<u4").tobytes() for encoded in
                 self.tokenizer.encode_batch_fast(
                     texts, add_special_tokens=False)]
 
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters. With the space before it, such a word is
-        one unit of the model; after a line break, break and word are two."""
-        if not words:
-            return
-        numbers = np.array(self.letters.encode_batch_fast([in_byte_letters([
-            "\n" + UNIT_BREAK + word[1:] if word[0] == "\n" else " " + word
-            for word in words])], add_special_tokens=False)[0].ids, "<u4")
-        ids = numbers.tobytes()
-        starts = (4 * np.flatnonzero(self.opens_word[numbers])).tolist()
-        self.known.update(zip(words, map(ids.__getitem__, map(
-            slice, starts, [*starts[1:], len(ids)]))))
-
-    def _learn_marked(self, words: list[str]) -> list[str]:
-        """Encode words of letters that punctuation marks may follow, which are
-        a unit of their own. Returns the other words."""
-        letters, marked, others = set(), [], []
-        for word in words:
-            start = word if word.isalpha() else word.rstrip(punctuation)
-            body = start[1:] if start[:1] == "\n" else start
-            if not body.isalpha() or not (body.isascii()
-                                          or max(body) < LATER_LETTERS):
-                others.append(word)
-                continue
-            letters.add(start)
-            if len(start) < len(word):
-                marked.append((word, start, word[len(start):]))
-        self._learn_letters(list(letters.difference(self.known)))
-        marks = list({end for _, _, end in marked}.difference(self.marks))
-        self.marks.update(zip(marks, self._ids(marks)))
-        for word, start, end in marked:
-            self.known[word] = self.known[start] + self.marks[end]
-        return others
-
-    def _learn(self, words: list[str]) -> None:
+    def _unit_ids(self, units: list[str]) -> np.ndarray:
+        return np.array(self.units.encode_batch_fast(
+            [in_byte_letters(units)], add_special_tokens=False)[0].ids, "<u4")
+
+    def _new_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        of_letters = pc.match_substring_regex(words, self.letters)
+        letters = words.filter(of_letters).to_numpy(False).tolist()
+        others = words.filter(pc.invert(of_letters)).to_pylist()
+        ids = pa.concat_arrays([
+            self._letter_ids(letters) if letters
+            else pa.array([], pa.large_binary()),
+            pa.array(self._other_ids(others), pa.large_binary())])
+        order = np.argsort(~of_letters.to_numpy(False), kind="stable")
+        return ids.take(pa.array(np.argsort(order)))
+
+    def _known_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Ids of words, of which new ones are encoded and remembered."""
+        before = len(self.known)
+        # Known words come first, so they keep their places.
+        places = pa.concat_arrays([self.known, words]).dictionary_encode()
+        known, met = places.dictionary, places.indices[before:]
+        ids = self.ids
+        if len(known) > before:
+            ids = pa.concat_arrays([ids, self._new_ids(known[before:])])
+        found = ids.take(met)
+        self.now += 1
+        last_met = np.pad(self.last_met, (0, len(known) - before))
+        last_met[met.to_numpy()] = self.now
+        if len(known) > CACHED_WORDS or known.nbytes + ids.nbytes > CACHED_BYTES:
+            short = np.flatnonzero(
+                pc.binary_length(known).to_numpy() < LONGEST_CACHED)
+            kept = short[np.argsort(-last_met[short], kind="stable")
+                         [:CACHED_WORDS * 2 // 3]]
+            known, ids = known.take(pa.array(kept)), ids.take(pa.array(kept))
+            last_met = last_met[kept]
+        self.known, self.ids, self.last_met = known, ids, last_met
+        return found
+
+    def _mark_ids(self, marks: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        places = marks.dictionary_encode()
+        different = places.dictionary.to_pylist()
+        if len(self.marks) > CACHED_MARKS:
+            self.marks = {}
+        new = [mark for mark in different if mark not in self.marks]
+        ids = self.marks | dict(zip(new, self._ids(new)))
+        self.marks.update((mark, ids[mark]) for mark in new
+                          if len(mark) < LONGEST_CACHED)
+        return pa.array(map(ids.__getitem__, different),
+                        pa.large_binary()).take(places.indices)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of every text."""
+        parted = self._parted(texts)
+        words = pc.split_pattern(pa.array(
+            [text or "" for text in parted], pa.large_string()), " ")
+        places = words.flatten().dictionary_encode()
+        starts, marks = split_marks(places.dictionary, self.letters)
+        ids = pc.binary_join_element_wise(
+            self._known_ids(starts), self._mark_ids(marks),
+            pa.scalar(b"", pa.large_binary())).take(places.indices)
+        stops = np.frombuffer(ids.buffers()[1], np.int64)[
+            words.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [self._ids([text])[0] if known is None
+                else data[first + self.surplus:stop].tobytes()
+                for text, known, first, stop
+                in zip(texts, parted, stops, stops[1:])]
+
+
+# Encoders by tokenizer definition; a worker process keeps its own.
+_encoders: dict[str, PieceEncoder] = {}
+
+
+class PieceEncoder(WordwiseEncoder):
+    """For byte-level tokenizers.
+
+    They never join a space or line break to the word before it, so a text can
+    be cut before each of them. Texts that hold longer runs of white space or
+    special tokens are encoded in one piece.
+
+    A word that starts with a line break stands for itself; any other stands
+    for a space and the word.
+    """
+
+    letters = rf"\A\n?[{OLD_LETTERS}]+\z"
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.opens_word[[number for token, number in vocabulary.items()
+                         if token.startswith(SPACE_LETTER)
+                         or token == LINE_LETTER]] = True
+        self.line = self._ids(["\n"])[0]
+        # The first word counts as the start of a line, whose break is dropped.
+        self.surplus = len(self.line)
+
+    def _parted(self, texts: list[str]) -> list[str | None]:
+        spaced = pc.match_substring_regex(
+            pa.array(texts, pa.large_string()), LONG_SPACE).to_pylist()
+        return [None if long or any(token in text for token in self.special)
+                else "\n" + text.replace("\n", " \n")
+                for text, long in zip(texts, spaced)]
+
+    def _letter_ids(self, words: list[str]) -> pa.LargeBinaryArray:
+        """With the space before it, a word of letters is one unit of the
+        model; after a line break, break and word are two."""
+        ids = self._unit_ids(["\n" + UNIT_BREAK + word[1:]
+                              if word[0] == "\n" else " " + word
+                              for word in words])
+        return cut_ids(ids, np.flatnonzero(self.opens_word[ids]))
+
+    def _line_ids(self, words: list[str]) -> list[bytes]:
         """Encode printable words together, one per line, and part the ids at
         the line breaks."""
         ids = self._ids(["".join([word if word[0] == "\n" else "\n " + word
@@ -163,34 +280,18 @@ class PieceEncoder:
         line = int.from_bytes(self.line, "little")
         starts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == line)
                   ).tolist()
-        for word, start, end in zip(words, starts, [*starts[1:], len(ids)]):
-            self.known[word] = ids[start if word[0] == "\n" else start + 4:end]
+        return [ids[start if word[0] == "\n" else start + 4:end] for
+                word, start, end in zip(words, starts, [*starts[1:], len(ids)])]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-            self.marks.clear()
-        known = self.known
-        known.update({"": self.space, "\n": self.line})
-        # The first word counts as the start of a line, whose break is dropped.
-        split = [None if LONG_SPACE.search("\n" + text)
-                 or any(token in text for token in self.special)
-                 else ("\n" + text).replace("\n", " \n")[1:].split(" ")
-                 for text in texts]
-        new = set().union(*filter(None, split)).difference(known)
-        plain = [word for word in new if len(word) < LONGEST_CACHED
+    def _other_ids(self, words: list[str]) -> list[bytes]:
+        plain = [word for word in words if word not in ("", "\n")
+                 and len(word) < LONGEST_CACHED
                  and word.removeprefix("\n").isprintable()]
-        self._learn(self._learn_marked(plain))
-        alone = list(new.difference(plain))
-        known.update(zip(alone, self._ids(
-            [word if word[0] == "\n" else " " + word for word in alone])))
-        encoded = [self._ids([text])[0] if words is None
-                   else b"".join(map(known.__getitem__, words))[len(self.line):]
-                   for text, words in zip(texts, split)]
-        for word in alone:
-            del known[word]
-        return encoded
+        ids = dict(zip(plain, self._line_ids(plain)))
+        alone = [word for word in words if word not in ids]
+        ids.update(zip(alone, self._ids(
+            [word if word[:1] == "\n" else " " + word for word in alone])))
+        return list(map(ids.__getitem__, words))
 
 
 def encode_documents(docs: DataFrame, definition: str,

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from paylens.llm import token_files
 from paylens.llm.packing import WordEncoder
 from paylens.llm.token_files import PieceEncoder, tokenizer_definition
 
@@ -42,3 +43,20 @@ def test_a_known_word_is_not_encoded_again_for_the_marks_after_it(encoder,
 
     monkeypatch.setattr(encoder, "_ids", only_empty)
     assert encoder.encode(["so tamóra, valdo"]) == [expected]
+
+
+def test_words_in_use_stay_known_while_others_are_forgotten(monkeypatch):
+    """All words are made up."""
+    encoder = PieceEncoder(tokenizer_definition())
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 60)
+    encode, encoded = encoder._letter_ids, []
+    monkeypatch.setattr(encoder, "_letter_ids", lambda words: (
+        encoded.extend(words), encode(words))[1])
+    pick = random.Random(6)
+    for _ in range(30):
+        text = "so velmira, torbenax " + " ".join(
+            "".join(pick.choices("bcdfgé", k=12)) for _ in range(10))
+        assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(
+            text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(encoder.known) <= 60
+    assert encoded.count("velmira") == encoded.count("torbenax") == 1
