@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import unicodedata
 from dataclasses import dataclass
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StructField, StructType)
 
 from ..session import job_output_dir, new_run_id
-from .token_files import (UNIT_BREAK, in_byte_letters, tokenizer_definition,
-                          uncached_model)
+from .token_files import WordwiseEncoder, cut_ids, tokenizer_definition
 from .words import map_texts, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,8 +34,7 @@ END_ID = 2
 WINDOW = 4096
 # Tokens that a shard's index covers, on average.
 SHARD_TOKENS = 1 << 20
-SLICE_BYTES = 1 << 20
-CACHED_WORDS = 500_000
+SLICE_BYTES = 4 << 20
 # The usual BM25 constants: how soon repeated terms stop to count, and how much
 # a text's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -51,79 +48,37 @@ SIGMA = "Σ"
 _encoders: dict[str, WordEncoder] = {}
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+class WordEncoder(WordwiseEncoder):
+    """For tokenizers that drop white space, lower-case letters and never join
+    what white space parts.
 
-    For tokenizers that drop white space, lower-case letters and never join
-    what white space parts. A word of letters is one unit of the model, and so
-    are the punctuation marks after it, so many new words are encoded together.
     Texts on which lower-casing depends on more than single letters, and those
     with special tokens, are left to the tokenizer as a whole.
     """
 
+    letters = r"\A\p{L}+\z"
+
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        # The same model for a list of units that need no further splitting.
-        self.units = Tokenizer(uncached_model(definition))
-        self.units.pre_tokenizer = CharDelimiterSplit(UNIT_BREAK)
+        super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_unit = np.zeros(1 + max(vocabulary.values()), bool)
         self.ends_unit[[number for token, number in vocabulary.items()
                         if token.endswith(WORD_END)]] = True
-        self.special = [token.content for token in
-                        self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(encoded.ids, "<u4").tobytes() for encoded in
-                self.tokenizer.encode_batch_fast(
-                    texts, add_special_tokens=False)]
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters, each of which is one unit of the model."""
-        if not words:
-            return
-        ids = np.array(self.units.encode_batch_fast(
-            [in_byte_letters(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * (1 + np.flatnonzero(self.ends_unit[ids]))).tolist()
-        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(
-            slice, [0, *ends], ends))))
-
-    def _learn(self, words: set[str]) -> None:
-        letters = {word for word in words if word.isalpha()}
-        marked, alone = [], set()
-        for word in words.difference(letters):
-            start = word.rstrip(punctuation)
-            if start != word and start.isalpha():
-                marked.append((word, start, word[len(start):]))
-                letters.add(start)
-                alone.add(word[len(start):])
-            else:
-                alone.add(word)
-        self._learn_letters(list(letters.difference(self.known)))
-        alone = list(alone.difference(self.known))
-        self.known.update(zip(alone, self._ids(alone)))
-        for word, start, end in marked:
-            self.known[word] = self.known[start] + self.known[end]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        split = [None if SIGMA in text
-                 or not unicodedata.is_normalized("NFC", text)
-                 or any(token in text for token in self.special)
-                 else text.lower().replace("\n", " ").split(" ")
-                 for text in texts]
-        self._learn(set().union(*filter(None, split)).difference(self.known))
-        find = self.known.__getitem__
-        return [self._ids([text])[0] if words is None
-                else b"".join(map(find, words))
-                for text, words in zip(texts, split)]
+
+    def _parted(self, texts: list[str]) -> list[str | None]:
+        return [None if SIGMA in text
+                or not unicodedata.is_normalized("NFC", text)
+                or any(token in text for token in self.special)
+                else text.lower().replace("\n", " ") for text in texts]
+
+    def _letter_ids(self, words: list[str]) -> pa.LargeBinaryArray:
+        """Each word of letters is one unit of the model."""
+        ids = self._unit_ids(words)
+        ends = np.flatnonzero(self.ends_unit[ids])
+        return cut_ids(ids, np.append(0, ends[:-1] + 1))
+
+    def _other_ids(self, words: list[str]) -> list[bytes]:
+        return self._ids(words)
 
 
 def encode_pieces(docs: DataFrame, definition: str, end_id: int = END_ID,

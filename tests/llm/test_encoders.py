@@ -45,9 +45,9 @@ def test_a_known_word_is_not_encoded_again_for_the_marks_after_it(encoder,
     assert encoder.encode(["so tamóra, valdo"]) == [expected]
 
 
-def test_words_in_use_stay_known_while_others_are_forgotten(monkeypatch):
+def test_words_in_use_stay_known_while_others_are_forgotten(encoder,
+                                                            monkeypatch):
     """All words are made up."""
-    encoder = PieceEncoder(tokenizer_definition())
     monkeypatch.setattr(token_files, "CACHED_WORDS", 60)
     encode, encoded = encoder._letter_ids, []
     monkeypatch.setattr(encoder, "_letter_ids", lambda words: (
